@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SENTINEL_DATE = dt.date(1, 1, 1)
+SENTINEL_TEXT = "0001-01-01"
 OPEN_END = dt.date(9999, 12, 31)
 
 

@@ -84,10 +84,12 @@ def _order_key(x: Column) -> Column:
     return F.struct(x["DT_DEFAULT_START"], x["DEFAULT_CRITERION"], x["_end_open"], x["DT_DEFAULT_END"])
 
 
-def default_rollup(default_event: DataFrame, code_list: DataFrame, d="2021-06-30") -> DataFrame:
-    """One row per contract with events in force at d."""
+def rollup_state(events: DataFrame, code_list: DataFrame, d) -> DataFrame:
+    """The per-contract aggregate behind the roll-up (also the state of the
+    streaming roll-up): flags, month mask, first plan event and the sorted
+    set of distinct events."""
     d = as_date(d)
-    ev = _with_plan_flag(events_as_of(default_event, d), code_list)
+    ev = _with_plan_flag(events_as_of(events, d), code_list)
     ev = ev.withColumn("_end_open", F.col("DT_DEFAULT_END").isNull())
     event = F.struct("DT_DEFAULT_START", "DEFAULT_CRITERION", "_end_open", "DT_DEFAULT_END",
                      "dt_record_start", "dt_record_end", "_is_plan")
@@ -98,7 +100,17 @@ def default_rollup(default_event: DataFrame, code_list: DataFrame, d="2021-06-30
         F.max(flag(_meets_month(d))).alias("TOP_DEFAUT"),
         F.bit_or(_month_mask(d)).alias("_mask"),
         F.min(F.when(F.col("_is_plan"), plan_key)).alias("_first_plan"),
-        F.array_sort(F.collect_set(event)).alias("_events"))
+        F.collect_set(event).alias("_events"))
+    return agg
+
+
+ROLLUP_COLUMNS = ["ID_CONTRACT", "TOP_DEF_INSTANTANE", "TOP_PLAN", "TOP_DEFAUT", "ALL_DEFAULT_CRITERION",
+                  "ALL_DT_DEFAULT_START", "DT_DEFAULT_END", "NB_DEF_L12M_CTR", "NB_EVT_S_RE_INC"]
+
+
+def finish_rollup(agg: DataFrame) -> DataFrame:
+    """Roll-up columns from ``rollup_state``."""
+    agg = agg.withColumn("_events", F.array_sort("_events"))
     incidents = F.size(F.filter(
         "_events", lambda x: x["DEFAULT_CRITERION"].isin(list(INCIDENTS))
         & F.col("_first_plan").isNotNull() & (_order_key(x) > F.col("_first_plan"))))
@@ -111,6 +123,11 @@ def default_rollup(default_event: DataFrame, code_list: DataFrame, d="2021-06-30
         incidents.cast("int").alias("NB_EVT_S_RE_INC"))
 
 
+def default_rollup(default_event: DataFrame, code_list: DataFrame, d="2021-06-30") -> DataFrame:
+    """One row per contract with events in force at d."""
+    return finish_rollup(rollup_state(default_event, code_list, d))
+
+
 def default_months(default_event: DataFrame, d="2021-06-30") -> DataFrame:
     """Per contract: how many of the 12 months before d's month an event
     touches (overlaps and repeats count once)."""

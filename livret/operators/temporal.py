@@ -174,3 +174,14 @@ def loan_case_as_of_job(spark, folder):
     return loan_case_as_of(_versions(spark, folder, "contract_version"),
                            _versions(spark, folder, "relation_version"),
                            _versions(spark, folder, "client_version"))
+
+
+VERSION_TABLES = ["contract_version", "relation_version", "client_version"]
+
+
+def loan_case_overlap_job(spark, folder):
+    """Loan cases ending on the open-end marker, the version tables read
+    through a registry of the folder."""
+    from livret.sources.registry import TableRegistry
+    registry = TableRegistry.for_folder(folder, VERSION_TABLES)
+    return loan_case_overlap(*[registry.read(spark, t) for t in VERSION_TABLES])

@@ -102,3 +102,30 @@ def stringify_rows(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
         t = F.col(c).cast("string")
         return F.coalesce(F.when(t != F.lit("null"), t), F.lit(""))
     return df.select(key, F.array(*[text(c) for c in columns]).alias("fields"))
+
+
+# --- jobs over a data folder ----------------------------------------------------------
+
+def sink_fixed_width_job(spark, folder, target: str | None = None, max_files: int = 10):
+    """Export the clients as fixed-width lines (at most ``max_files`` files)
+    and return every client with its line or its rejection."""
+    from livret.session import scratch_path
+    from livret.sources.tables import read_table
+    lines = fixed_width_lines(read_table(spark, folder, "client"), CLIENT_FIXED_WIDTH, keep=["no_client"])
+    write_fixed_width(lines, target or scratch_path(spark, "fixed_width"), max_files)
+    return lines
+
+
+def sink_named_csv_job(spark, folder, target: str | None = None, prefix: str = "compte"):
+    """Export the accounts as named CSV files; one row per written file."""
+    from livret.session import scratch_path
+    from livret.sources.tables import read_table
+    target = target or scratch_path(spark, "named_csv")
+    write_named_csv(read_table(spark, folder, "compte"), target, prefix)
+    return file_row_counts(spark, target, f"{prefix}_*.csv")
+
+
+def stringify_rows_job(spark, folder):
+    from livret.sources.tables import read_table
+    return stringify_rows(read_table(spark, folder, "client"), "no_client",
+                          ["no_client", "nom", "email", "commentaire"])

@@ -56,13 +56,20 @@ def write_bank_export(df: DataFrame, path: str) -> None:
 
 # --- header-inferred delimited text ------------------------------------------------
 
-def read_delimited_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+def read_delimited_inferred(spark: SparkSession, path: str, sep: str = ",",
+                            widen_integers: bool = True) -> DataFrame:
     """Comma-separated text with a header line; types inferred from values.
 
-    Inference reads the data an extra time; production jobs should pass a
-    schema instead.
+    Whole numbers are widened to bigint: inference only sees the values at
+    hand, and identifiers outgrow the 32-bit range.  Inference reads the
+    data an extra time; production jobs should pass a schema instead.
     """
-    return spark.read.option("header", "true").option("inferSchema", "true").option("sep", sep).csv(path)
+    df = spark.read.option("header", "true").option("inferSchema", "true").option("sep", sep).csv(path)
+    if not widen_integers:
+        return df
+    return df.select(*[F.col(f.name).cast("bigint").alias(f.name)
+                       if f.dataType.simpleString() in ("int", "smallint", "tinyint") else F.col(f.name)
+                       for f in df.schema.fields])
 
 
 # --- JSON referentials -------------------------------------------------------------
