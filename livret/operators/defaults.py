@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 from livret.functions.dates import as_date, in_month, month_end, month_number, month_number_of, month_start
 from livret.functions.numbers import flag
-from livret.operators.joins import broadcast_if_small
-from livret.operators.referentials import closing_rows, codes_of
+from livret.operators.referentials import closing_rows, lookups_of
 
 PLAN_LIST = "TOP_PLAN"
 INCIDENTS = ("RET30UTP", "REPR")
@@ -41,9 +40,8 @@ def events_as_of(default_event: DataFrame, d) -> DataFrame:
                                & (F.col("DT_DEFAULT_START") <= d)).select(*EVENT_COLUMNS)
 
 
-def _with_plan_flag(events: DataFrame, code_list: DataFrame) -> DataFrame:
-    plan = broadcast_if_small(codes_of(code_list, PLAN_LIST).select(F.col("CODE").alias("_plan_code"),
-                                                                    F.lit(True).alias("_is_plan")))
+def _with_plan_flag(events: DataFrame, code_list) -> DataFrame:
+    plan = lookups_of(code_list).plan
     return (events.join(plan, F.col("DEFAULT_CRITERION") == F.col("_plan_code"), "left").drop("_plan_code")
             .withColumn("_is_plan", F.coalesce(F.col("_is_plan"), F.lit(False))))
 
@@ -184,10 +182,11 @@ def with_defaults(closing: DataFrame, default_event: DataFrame, code_list: DataF
     roll = default_rollup(default_event, code_list, d).select("ID_CONTRACT", "TOP_DEFAUT", "TOP_PLAN",
                                                               "TOP_DEF_INSTANTANE", "NB_DEF_L12M_CTR",
                                                               "NB_EVT_S_RE_INC")
-    df = closing.join(roll, "ID_CONTRACT", "left")
-    for c in ("TOP_DEFAUT", "TOP_PLAN", "TOP_DEF_INSTANTANE", "NB_DEF_L12M_CTR", "NB_EVT_S_RE_INC"):
-        df = df.withColumn(c, F.coalesce(F.col(c), F.lit(0)))
-    return with_default_sequence(df, default_event, d)
+    filled = ["TOP_DEFAUT", "TOP_PLAN", "TOP_DEF_INSTANTANE", "NB_DEF_L12M_CTR", "NB_EVT_S_RE_INC"]
+    seq = default_sequence(default_event, d)
+    df = closing.join(roll, "ID_CONTRACT", "left").join(seq, "ID_CONTRACT", "left")
+    return df.select(*[F.coalesce(F.col(c), F.lit(0)).alias(c) if c in filled + ["TOP_NON_CURE"] else F.col(c)
+                       for c in df.columns])
 
 
 def lgd_default_scope(df: DataFrame) -> Column:

@@ -46,8 +46,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, LongType
 
+from livret.functions import sqlexpr as S
 from livret.functions.dates import as_date, month_end, month_number, month_number_of, month_start
-from livret.functions.numbers import cents, pct
+from livret.functions.sqlexpr import Sql, cents, pct
 
 D38, D30, D12 = DecimalType(38, 0), DecimalType(30, 0), DecimalType(12, 0)
 INT, BIGINT, DATE = IntegerType(), LongType(), DateType()
@@ -63,45 +64,38 @@ class FeatureParams:
     active_floor: int = 100  # balance above which a month is significantly active
 
 
-# --- expression helpers over month slots -------------------------------------------------
+# --- expression helpers over month slots (SQL text, see functions.sqlexpr) ---------------------
 
-def _sum(cols: list[Column]) -> Column:
+def _sum(cols: list[Sql]) -> Sql:
     """Sum skipping NULLs; NULL when every value is NULL."""
-    total = reduce(lambda a, b: a + b, [F.coalesce(c, F.lit(0)) for c in cols])
+    total = reduce(lambda a, b: a + b, [S.coalesce(c, 0) for c in cols])
     present = reduce(lambda a, b: a | b, [c.isNotNull() for c in cols])
-    return F.when(present, total)
+    return S.as_sql(S.when(present, total))
 
 
-def _max(cols: list[Column]) -> Column:
-    return cols[0] if len(cols) == 1 else F.greatest(*cols)
+def _max(cols: list[Sql]) -> Sql:
+    return S.greatest(*cols)
 
 
-def _count(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a + b, [F.when(c, 1).otherwise(0) for c in conds])
+def _count(conds: list[Sql]) -> Sql:
+    return reduce(lambda a, b: a + b, [S.when(c, 1).otherwise(0) for c in conds])
 
 
-def _run(conds: list[Column]) -> Column:
-    """Longest stretch of consecutive true conditions (NULL breaks a run).
-
-    A fold over the condition array keeps the expression linear in the
-    window length (an unrolled form grows quadratically and overflows
-    generated-method size limits when many runs share one projection).
-    """
+def _run(conds: list[Sql]) -> Sql:
+    """Longest stretch of consecutive true conditions (NULL breaks a run),
+    as a fold over the condition array: the expression stays linear in the
+    window length."""
     if not conds:
-        return F.lit(0)
-    flags = F.array(*[F.coalesce(c, F.lit(False)) for c in conds])
-    start = F.struct(F.lit(0).alias("cur"), F.lit(0).alias("best"))
-
-    def step(acc, x):
-        cur = F.when(x, acc["cur"] + 1).otherwise(F.lit(0))
-        return F.struct(cur.alias("cur"), F.greatest(acc["best"], cur).alias("best"))
-
-    return F.aggregate(flags, start, step, lambda acc: acc["best"])
+        return S.lit(0)
+    flags = S.call("array", *[S.coalesce(c, False) for c in conds])
+    return Sql(f"aggregate({flags.text}, named_struct('cur', 0, 'best', 0), "
+               "(acc, x) -> named_struct('cur', IF(x, acc.cur + 1, 0), "
+               "'best', greatest(acc.best, IF(x, acc.cur + 1, 0))), acc -> acc.best)")
 
 
-def _first(conds: list[Column]) -> Column:
+def _first(conds: list[Sql]) -> Sql:
     """Smallest k whose condition holds, NULL when none."""
-    return F.coalesce(*[F.when(c, F.lit(k)) for k, c in enumerate(conds)])
+    return S.coalesce(*[S.as_sql(S.when(c, k)) for k, c in enumerate(conds)])
 
 
 class _Slots:
@@ -110,15 +104,15 @@ class _Slots:
     def __init__(self):
         self.used: dict[tuple[str, int], str] = {}
 
-    def __call__(self, measure: str, k: int) -> Column:
+    def __call__(self, measure: str, k: int) -> Sql:
         name = f"s__{measure}__{k}"
         self.used[(measure, k)] = name
-        return F.col(name)
+        return S.col(name)
 
-    def window(self, measure: str, n: int, lo: int = 0) -> list[Column]:
+    def window(self, measure: str, n: int, lo: int = 0) -> list[Sql]:
         return [self(measure, k) for k in range(lo, n)]
 
-    def moves(self, measure: str, n: int, rise: bool) -> list[Column]:
+    def moves(self, measure: str, n: int, rise: bool) -> list[Sql]:
         """Condition per k < n-1: x[k] > x[k+1] (rise) or < (fall)."""
         out = []
         for k in range(n - 1):
@@ -131,11 +125,15 @@ class _Slots:
 class Feature:
     name: str
     grain: str                    # "ctr", "clt" or "mix"
-    build: Callable               # (ctx) -> Column
+    build: Callable               # (ctx) -> Sql
     dtype: DataType
     zero_when_missing: bool = False
 
 
+def _sql_type(t: DataType) -> str:
+    return t.simpleString().upper()
+
+
 class _Ctx:
     """What a feature expression may read: slots, history values, params and
     other features (rounded to their own type)."""
@@ -145,18 +143,18 @@ class _Ctx:
         self.s = _Slots()
         self.deps: set[str] = set()
 
-    def f(self, name: str) -> Column:
+    def f(self, name: str) -> Sql:
         feat = self.registry[name]
         if self.grain == "mix" or feat.grain != self.grain:
             self.deps.add(name)
-            return F.col(name)
-        return feat.build(self).cast(feat.dtype)
+            return S.col(name)
+        return S.as_sql(feat.build(self)).cast(_sql_type(feat.dtype))
 
-    def h(self, name: str) -> Column:
-        return F.col(f"h__{name}")
+    def h(self, name: str) -> Sql:
+        return S.col(f"h__{name}")
 
-    def months_since(self, col: Column) -> Column:
-        return F.lit(month_number_of(self.d)) - month_number(col)
+    def months_since(self, col: Sql) -> Sql:
+        return Sql(f"({month_number_of(self.d)} - (year({col.text}) * 12 + month({col.text})))")
 
 
 # Measure names.
@@ -175,29 +173,29 @@ def _arrears(c: _Ctx, m: str, n: int) -> list[Column]:
     return [x >= c.p.arrears for x in c.s.window(m, n)]
 
 
-def _util_or_ratio(c: _Ctx, k: int) -> Column:
+def _util_or_ratio(c: _Ctx, k: int) -> Sql:
     ratio = pct(cents(c.s(OUT, k) + c.s(DUE_CTR, k)), cents(c.s(LIMIT, k)))
-    return F.coalesce(c.s(UTIL, k), ratio.cast("decimal(38,2)"))
+    return S.coalesce(c.s(UTIL, k), ratio.cast("DECIMAL(38,2)"))
 
 
-def _overlimit(c: _Ctx, k: int) -> Column:
+def _overlimit(c: _Ctx, k: int) -> Sql:
     t = c.s(TYPE, k)
     return (c.s(BAL_CTR, k) > c.s(LIMIT, k)) & (t.isNull() | (t != "CL"))
 
 
-def _pay_date_months(c: _Ctx, n: int) -> Column:
+def _pay_date_months(c: _Ctx, n: int) -> Sql:
     p = c.months_since(c.h("last_payment"))
-    return F.when((p >= 0) & (p < n), p)
+    return S.as_sql(S.when((p >= 0) & (p < n), p))
 
 
-def _both_present_sum(c: _Ctx, a: str, b: str, n: int) -> Column:
-    return _sum([F.when(c.s(a, k).isNotNull() & c.s(b, k).isNotNull(), c.s(a, k) + c.s(b, k))
+def _both_present_sum(c: _Ctx, a: str, b: str, n: int) -> Sql:
+    return _sum([S.as_sql(S.when(c.s(a, k).isNotNull() & c.s(b, k).isNotNull(), c.s(a, k) + c.s(b, k)))
                  for k in range(n)])
 
 
-def _mean_parts(c: _Ctx, m: str, n: int, cond=None) -> tuple[Column, Column]:
+def _mean_parts(c: _Ctx, m: str, n: int, cond=None) -> tuple[Sql, Sql]:
     xs = c.s.window(m, n)
-    kept = [F.when(cond(x), x) if cond else x for x in xs]
+    kept = [S.as_sql(S.when(cond(x), x)) if cond else x for x in xs]
     return _sum(kept), _count([k.isNotNull() for k in kept])
 
 
@@ -212,7 +210,7 @@ FEATURES: list[Feature] = [
     F_("SUM_PAY_L6M_CTR", "ctr", lambda c: _sum(c.s.window(PAY_CTR, 6)), D38),
     F_("SUM_PAY_L9M_CTR", "ctr", lambda c: _sum(c.s.window(PAY_CTR, 9)), D38),
     F_("SUM_PAY_L12M_CTR", "ctr", lambda c: _sum(c.s.window(PAY_CTR, 12)), D38),
-    F_("SUM_PAY_L6M_CTR_MAJ", "ctr", lambda c: F.coalesce(_sum(c.s.window(PAY_CTR, 6)), F.lit(0)), D38),
+    F_("SUM_PAY_L6M_CTR_MAJ", "ctr", lambda c: S.coalesce(_sum(c.s.window(PAY_CTR, 6)), 0), D38),
     F_("SUM_BAL_L9M_CTR", "ctr", lambda c: _sum(c.s.window(BAL_CTR, 9)), D38),
     F_("SUM_BAL_L3M_CLT", "clt", lambda c: _sum(c.s.window(BAL_CLT, 3)), D38),
     F_("SUM_BAL_L46M_CLT", "clt", lambda c: _sum(c.s.window(BAL_CLT, 6, 3)), D38),
@@ -226,7 +224,7 @@ FEATURES: list[Feature] = [
     F_("NB_MAX_RET_L3M_CTR", "ctr", lambda c: _max(c.s.window(UNPAID_CTR, 3)), D12),
     # trailing mean
     F_("MEAN_POS_B_L6M_CLT", "clt",
-       lambda c: pct(cents(_mean_parts(c, BAL_CLT, 6, lambda x: x > 0)[0]), F.lit(10000),
+       lambda c: pct(cents(_mean_parts(c, BAL_CLT, 6, lambda x: x > 0)[0]), 10000,
                      _mean_parts(c, BAL_CLT, 6, lambda x: x > 0)[1]), D38),
     # month counts
     F_("NB_MOIS_RET_L6M_CTR", "ctr", lambda c: _count(_late(c, UNPAID_CTR, 6)), D38, True),
@@ -292,7 +290,7 @@ FEATURES: list[Feature] = [
     F_("RT_PAYL12M_BAL0_CTR", "ctr",
        lambda c: pct(c.f("SUM_PAY_L12M_CTR") * 100, cents(c.s(BAL_CTR, 0))), D30),
     F_("RT_PAYL8M_BAL9_CTR", "ctr", lambda c: pct(c.f("SUM_PAY_L9M_CTR"), c.f("SUM_BAL_L9M_CTR")), D30),
-    F_("RT_PAY_L6M_CTR", "ctr", lambda c: pct(c.f("NB_MOIS_PAY_L6M_CTR"), F.lit(6)), D30),
+    F_("RT_PAY_L6M_CTR", "ctr", lambda c: pct(c.f("NB_MOIS_PAY_L6M_CTR"), 6), D30),
     # arrears ratios
     F_("RT_SREC_BAL_L12M_CLT", "clt",
        lambda c: pct(cents(_sum(c.s.window(DUE_CLT, 12))), cents(_sum(c.s.window(BAL_CLT, 12)))), D38),
@@ -300,7 +298,7 @@ FEATURES: list[Feature] = [
        lambda c: pct(cents(_both_present_sum(c, DUE_CLT, INST_CLT, 12)),
                      cents(_sum(c.s.window(BAL_CLT, 12)))), D38),
     F_("RT1_SREC_BAL_L12M_CLT", "mix",
-       lambda c: F.when(c.f("ANC_CTR") >= 12, c.f("RT1_SREC_BAL_L12M_CLT_BIS")), D38),
+       lambda c: S.when(c.f("ANC_CTR") >= 12, c.f("RT1_SREC_BAL_L12M_CLT_BIS")), D38),
     F_("RT_MIMPL3_IMPL4_CLT", "clt",
        lambda c: pct(cents(_mean_parts(c, DUE_CLT, 3)[0]), cents(c.s(DUE_CLT, 3)),
                      _mean_parts(c, DUE_CLT, 3)[1]), D38),
@@ -311,14 +309,14 @@ FEATURES: list[Feature] = [
     F_("RT_SREC_REVTOT_CTR", "ctr", lambda c: pct(cents(c.s(DUE_CTR, 0)), cents(c.s(INCOME, 0))), D38),
     # trends
     F_("EVO_UTIL_L3M_CTR", "ctr",
-       lambda c: F.when(F.coalesce(c.s(TYPE, 0), F.lit("")) != "CL",
+       lambda c: S.when(S.coalesce(c.s(TYPE, 0), "") != "CL",
                         _util_or_ratio(c, 0) - _util_or_ratio(c, 2)), D30),
     F_("RT_BAL_L3ML6M_CLT", "clt", lambda c: pct(c.f("SUM_BAL_L3M_CLT"), c.f("SUM_BAL_L46M_CLT")), D30),
     # client roll-ups (computed from the contract features of the client's contracts)
-    F_("NB_CP_CLT", "mix", lambda c: F.col("r__NB_CP_CLT"), BIGINT),
-    F_("NB_CL_CLT", "mix", lambda c: F.col("r__NB_CL_CLT"), BIGINT),
-    F_("SUM_PAY_L3M_CLT", "mix", lambda c: F.col("r__SUM_PAY_L3M_CLT"), D38),
-    F_("SUM_PAY_L6M_CLT", "mix", lambda c: F.col("r__SUM_PAY_L6M_CLT"), D38),
+    F_("NB_CP_CLT", "mix", lambda c: S.col("r__NB_CP_CLT"), BIGINT),
+    F_("NB_CL_CLT", "mix", lambda c: S.col("r__NB_CL_CLT"), BIGINT),
+    F_("SUM_PAY_L3M_CLT", "mix", lambda c: S.col("r__SUM_PAY_L3M_CLT"), D38),
+    F_("SUM_PAY_L6M_CLT", "mix", lambda c: S.col("r__SUM_PAY_L6M_CLT"), D38),
     F_("RT_PAYL3M_BAL0_CLT", "mix",
        lambda c: pct(c.f("SUM_PAY_L3M_CLT") * 100, cents(c.f("_BOOK0_CLT"))), D30),
     F_("RT_PAYL6M_BAL0_CLT", "mix",
@@ -377,7 +375,7 @@ def trailing_window(panel: DataFrame, d: dt.date, months: int = WINDOW_MONTHS) -
 
 
 def _slot_aggregate(rows: DataFrame, key: str, slots: dict) -> DataFrame:
-    aggs = [F.max(F.when(F.col("k") == k, F.col(m))).alias(name) for (m, k), name in sorted(slots.items())]
+    aggs = [F.expr(f"max(CASE WHEN k = {k} THEN `{m}` END)").alias(name) for (m, k), name in sorted(slots.items())]
     if not aggs:
         aggs = [F.count(F.lit(1)).alias("_rows")]
     return rows.groupBy(key).agg(*aggs)
@@ -385,8 +383,9 @@ def _slot_aggregate(rows: DataFrame, key: str, slots: dict) -> DataFrame:
 
 def _bounded(slots: DataFrame, hist: DataFrame, key: str, used: dict, created: str, d: dt.date) -> DataFrame:
     """Blank the slots that fall before the creation month."""
-    kc = F.lit(month_number_of(d)) - month_number(F.col(f"h__{created}"))
-    cols = [F.col(key)] + [F.when(F.col(f"h__{created}").isNull() | (F.lit(k) <= kc), F.col(name)).alias(name)
+    h = f"h__{created}"
+    kc = f"({month_number_of(d)} - (year({h}) * 12 + month({h})))"
+    cols = [F.col(key)] + [F.expr(f"CASE WHEN {h} IS NULL OR {k} <= {kc} THEN {name} END").alias(name)
                            for (m, k), name in sorted(used.items())]
     hcols = [F.col(c) for c in hist.columns if c != key]
     return slots.join(hist, key, "left").select(*cols, *hcols)
@@ -430,6 +429,16 @@ def _needed(names: list[str]) -> list[str]:
     return seen
 
 
+def _mix_deps(name: str) -> set[str]:
+    probe = _Ctx("mix", FeatureParams(), dt.date(2000, 1, 31), REGISTRY)
+    REGISTRY[name].build(probe)
+    return {d for d in probe.deps if REGISTRY[d].grain == "mix"}
+
+
+def _column(feature: Feature, ctx: _Ctx) -> Column:
+    return S.to_column(S.as_sql(feature.build(ctx)).cast(_sql_type(feature.dtype))).alias(feature.name)
+
+
 def risk_features(panel: DataFrame, d="2021-06-30", names: list[str] | None = None,
                   params: FeatureParams = FeatureParams()) -> DataFrame:
     """The requested features (default: all), one row per distinct
@@ -449,7 +458,7 @@ def risk_features(panel: DataFrame, d="2021-06-30", names: list[str] | None = No
 
     # contract grain (always built: it carries the creation bound of k = 0 rows)
     cctx = _Ctx("ctr", params, d, REGISTRY)
-    cexprs = [REGISTRY[n].build(cctx).cast(REGISTRY[n].dtype).alias(n) for n in by_grain["ctr"]]
+    cexprs = [_column(REGISTRY[n], cctx) for n in by_grain["ctr"]]
     chist = _contract_history(history)
     cslots = _slot_aggregate(window, CTR, cctx.s.used)
     ctr = _bounded(cslots, chist, CTR, cctx.s.used, "created", d).select(
@@ -462,7 +471,7 @@ def risk_features(panel: DataFrame, d="2021-06-30", names: list[str] | None = No
 
     if by_grain["clt"]:
         lctx = _Ctx("clt", params, d, REGISTRY)
-        lexprs = [REGISTRY[n].build(lctx).cast(REGISTRY[n].dtype).alias(n) for n in by_grain["clt"]]
+        lexprs = [_column(REGISTRY[n], lctx) for n in by_grain["clt"]]
         lhist = _client_history(history)
         lslots = _slot_aggregate(window.where(F.col(CLT).isNotNull()), CLT, lctx.s.used)
         clt = _bounded(lslots, lhist, CLT, lctx.s.used, "created", d).select(CLT, *lexprs)
@@ -482,10 +491,14 @@ def risk_features(panel: DataFrame, d="2021-06-30", names: list[str] | None = No
         out = out.join(roll, CLT, "left")
 
     mctx = _Ctx("mix", params, d, REGISTRY)
-    mixed = {n: REGISTRY[n].build(mctx).cast(REGISTRY[n].dtype) for n in by_grain["mix"]}
-    # mixed features may read each other: materialise them in dependency order
-    for n in by_grain["mix"]:
-        out = out.withColumn(n, mixed[n])
+    # mixed features may read each other: add them one dependency level per projection
+    done: set[str] = set()
+    pending = list(by_grain["mix"])
+    while pending:
+        level = [n for n in pending if not (_mix_deps(n) & set(pending))]
+        out = out.select("*", *[_column(REGISTRY[n], mctx) for n in level])
+        done.update(level)
+        pending = [n for n in pending if n not in done]
 
     final = []
     for n in names:

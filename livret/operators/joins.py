@@ -21,6 +21,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
+def broadcast_all_if_small(frames: dict[str, DataFrame],
+                           max_rows: int = DEFAULT_BROADCAST_ROWS) -> dict[str, DataFrame]:
+    """``broadcast_if_small`` for several frames with one counting job."""
+    from functools import reduce
+    parts = [df.limit(max_rows + 1).groupBy().count().select(F.lit(name).alias("name"), "count")
+             for name, df in frames.items()]
+    sizes = {r["name"]: r["count"] for r in reduce(DataFrame.unionByName, parts).collect()}
+    return {name: (F.broadcast(df) if sizes[name] <= max_rows else df) for name, df in frames.items()}
+
+
 JOIN_TYPES = {
     "inner": "inner", "left": "left", "right": "right", "full": "full",
     "semi": "left_semi", "anti": "left_anti",

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from livret.functions.dates import as_date, in_month
 from livret.functions.numbers import flag
-from livret.operators.joins import broadcast_if_small
+from dataclasses import dataclass
+
+from livret.operators.joins import broadcast_all_if_small
 
 CLOSING_KEY = ["ID_CONTRACT", "CD_ROLE", "DT_CLOSING"]
 DEFAULT_AUTO = ("AUTO",)
@@ -41,9 +43,50 @@ def codes_of(code_list: DataFrame, name: str) -> DataFrame:
     return code_lists(code_list).where(F.col("TOP_PRESEG") == name).select("CODE").distinct()
 
 
-def _member(df: DataFrame, col: str, codes: DataFrame, flag_name: str) -> DataFrame:
-    """Add ``flag_name`` = the value of ``col`` is one of ``codes``."""
-    marks = broadcast_if_small(codes.select(F.col("CODE").alias("_code"), F.lit(True).alias(flag_name)))
+@dataclass
+class Lookups:
+    """The referentials reduced to one row per lookup key, each marked for
+    broadcast after one job has proven its size bound."""
+    card: DataFrame      # _code, _in_card
+    amort: DataFrame     # _code, _in_amort
+    plan: DataFrame      # _plan_code, _is_plan
+    levels: DataFrame    # _code, PRODNV1..3
+    exact: DataFrame     # _s1, _p1, _exact
+    generic: DataFrame   # _s2, _generic
+
+    @classmethod
+    def build(cls, code_list: DataFrame, product_tree: DataFrame | None = None,
+              company_label: DataFrame | None = None) -> "Lookups":
+        frames = {
+            "card": codes_of(code_list, "TOP_CARTE").select(F.col("CODE").alias("_code"),
+                                                            F.lit(True).alias("_in_card")),
+            "amort": codes_of(code_list, "TOP_AMORT").select(F.col("CODE").alias("_code"),
+                                                             F.lit(True).alias("_in_amort")),
+            "plan": codes_of(code_list, "TOP_PLAN").select(F.col("CODE").alias("_plan_code"),
+                                                           F.lit(True).alias("_is_plan")),
+        }
+        if product_tree is not None:
+            frames["levels"] = product_levels(product_tree).withColumnRenamed("CODE", "_code")
+        if company_label is not None:
+            entries = company_entries(company_label)
+            frames["exact"] = (entries.where(F.col("CD_ACCOUNTING_PRODNUM").isNotNull())
+                               .groupBy("SOCFIN", "CD_ACCOUNTING_PRODNUM").agg(F.min("_lab").alias("_exact"))
+                               .select(F.col("SOCFIN").alias("_s1"), F.col("CD_ACCOUNTING_PRODNUM").alias("_p1"),
+                                       "_exact"))
+            frames["generic"] = (entries.where(F.col("CD_ACCOUNTING_PRODNUM").isNull())
+                                 .groupBy("SOCFIN").agg(F.min("_lab").alias("_generic"))
+                                 .select(F.col("SOCFIN").alias("_s2"), "_generic"))
+        checked = broadcast_all_if_small(frames)
+        return cls(checked["card"], checked["amort"], checked["plan"], checked.get("levels"),
+                   checked.get("exact"), checked.get("generic"))
+
+
+def lookups_of(code_list, product_tree=None, company_label=None) -> Lookups:
+    return code_list if isinstance(code_list, Lookups) else Lookups.build(code_list, product_tree, company_label)
+
+
+def _member(df: DataFrame, col: str, marks: DataFrame, flag_name: str) -> DataFrame:
+    """Add ``flag_name`` = the value of ``col`` is one of the codes."""
     return (df.join(marks, F.col(col) == F.col("_code"), "left").drop("_code")
             .withColumn(flag_name, F.coalesce(F.col(flag_name), F.lit(False))))
 
@@ -53,12 +96,14 @@ def not_cl(col: str = "CD_PROD_TYPE_CTR") -> Column:
     return F.col(col).isNull() | (F.col(col) != "CL")
 
 
-def with_product_flags(closing: DataFrame, code_list: DataFrame) -> DataFrame:
+def with_product_flags(closing: DataFrame, code_list) -> DataFrame:
     """TOP_CARTE: not an amortising-loan type and the product is not in the
     card list.  TOP_AMORT: amortising-loan type or product in the
-    amortising list.  Codes compare exactly."""
-    df = _member(closing, "CD_PROD_COM_CTR", codes_of(code_list, "TOP_CARTE"), "_in_card")
-    df = _member(df, "CD_PROD_COM_CTR", codes_of(code_list, "TOP_AMORT"), "_in_amort")
+    amortising list.  Codes compare exactly.  ``code_list`` is the table or
+    prepared ``Lookups``."""
+    lk = lookups_of(code_list)
+    df = _member(closing, "CD_PROD_COM_CTR", lk.card, "_in_card")
+    df = _member(df, "CD_PROD_COM_CTR", lk.amort, "_in_amort")
     return (df.withColumn("TOP_CARTE", flag(not_cl() & ~F.col("_in_card")))
             .withColumn("TOP_AMORT", flag((F.col("CD_PROD_TYPE_CTR") == "CL") | F.col("_in_amort")))
             .drop("_in_card", "_in_amort"))
@@ -79,8 +124,13 @@ def product_levels(product_tree: DataFrame) -> DataFrame:
             .select("CODE", "_lv.PRODNV1", "_lv.PRODNV2", "_lv.PRODNV3"))
 
 
-def with_product_hierarchy(closing: DataFrame, product_tree: DataFrame) -> DataFrame:
-    levels = broadcast_if_small(product_levels(product_tree).withColumnRenamed("CODE", "_code"))
+def with_product_hierarchy(closing: DataFrame, product_tree) -> DataFrame:
+    """PRODNV1-3 of the row's product code (``product_tree`` is the table or
+    prepared ``Lookups``)."""
+    if isinstance(product_tree, Lookups):
+        levels = product_tree.levels
+    else:
+        levels = broadcast_all_if_small({"l": product_levels(product_tree).withColumnRenamed("CODE", "_code")})["l"]
     return closing.join(levels, F.col("CD_PROD_COM_CTR") == F.col("_code"), "left").drop("_code")
 
 
@@ -90,19 +140,17 @@ def company_entries(company_label: DataFrame) -> DataFrame:
             .where(F.col("SOCFIN").isNotNull()))
 
 
-def with_company_labels(closing: DataFrame, company_label: DataFrame) -> DataFrame:
+def with_company_labels(closing: DataFrame, company_label) -> DataFrame:
     """LIBELSOC and LIBELRGPT: first the entries naming both the company and
     the accounting product, else the company's entries without a product;
-    the smallest LIBELSOC among several matches of one level."""
-    entries = company_entries(company_label)
-    exact = broadcast_if_small(
-        entries.where(F.col("CD_ACCOUNTING_PRODNUM").isNotNull())
-        .groupBy("SOCFIN", "CD_ACCOUNTING_PRODNUM").agg(F.min("_lab").alias("_exact"))
-        .select(F.col("SOCFIN").alias("_s1"), F.col("CD_ACCOUNTING_PRODNUM").alias("_p1"), "_exact"))
-    generic = broadcast_if_small(
-        entries.where(F.col("CD_ACCOUNTING_PRODNUM").isNull())
-        .groupBy("SOCFIN").agg(F.min("_lab").alias("_generic"))
-        .select(F.col("SOCFIN").alias("_s2"), "_generic"))
+    the smallest LIBELSOC among several matches of one level
+    (``company_label`` is the table or prepared ``Lookups``)."""
+    if isinstance(company_label, Lookups):
+        exact, generic = company_label.exact, company_label.generic
+    else:
+        lk = Lookups.build(company_label.sparkSession.createDataFrame([], "TOP_PRESEG string, LIST array<string>"),
+                           None, company_label)
+        exact, generic = lk.exact, lk.generic
     df = (closing.join(exact, (F.col("ID_SOCFIN") == F.col("_s1"))
                        & (F.col("CD_ACCOUNTING_PRODNUM") == F.col("_p1")), "left")
           .join(generic, F.col("ID_SOCFIN") == F.col("_s2"), "left"))
@@ -135,12 +183,14 @@ PRESEGMENTATION_COLUMNS = ["TOP_CARTE", "TOP_AMORT", "PRODNV1", "PRODNV2", "PROD
                            "TOP_HB_FAIBLE", "TOP_HB_POSITIF", "TOP_HB_NUL"]
 
 
-def with_presegmentation(closing: DataFrame, code_list: DataFrame, product_tree: DataFrame,
-                         company_label: DataFrame, auto=DEFAULT_AUTO) -> DataFrame:
-    """All product, hierarchy, company, activity and off-balance columns."""
-    df = with_product_flags(closing, code_list)
-    df = with_product_hierarchy(df, product_tree)
-    df = with_company_labels(df, company_label)
+def with_presegmentation(closing: DataFrame, code_list, product_tree: DataFrame | None = None,
+                         company_label: DataFrame | None = None, auto=DEFAULT_AUTO) -> DataFrame:
+    """All product, hierarchy, company, activity and off-balance columns
+    (pass the three referentials or prepared ``Lookups``)."""
+    lk = lookups_of(code_list, product_tree, company_label)
+    df = with_product_flags(closing, lk)
+    df = with_product_hierarchy(df, lk)
+    df = with_company_labels(df, lk)
     df = with_activity_flags(df, auto)
     return with_off_balance_bands(df)
 
@@ -184,8 +234,9 @@ def off_balance_bands_job(spark, folder):
 
 
 def activity_flags_job(spark, folder):
-    df = with_product_hierarchy(_closing(spark, folder), read_product_tree(spark, folder))
-    df = with_activity_flags(with_company_labels(df, _read(spark, folder, "company_label")))
+    lk = Lookups.build(_read(spark, folder, "code_list"), read_product_tree(spark, folder),
+                       _read(spark, folder, "company_label"))
+    df = with_activity_flags(with_company_labels(with_product_hierarchy(_closing(spark, folder), lk), lk))
     return df.select(*CLOSING_KEY, "TOP_ACTIVITE", "TOP_AMORT_AUTO")
 
 

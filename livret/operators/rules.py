@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from livret.operators.defaults import lgd_default_scope, with_defaults
-from livret.operators.referentials import CLOSING_KEY, closing_rows, with_presegmentation
+from livret.operators.referentials import CLOSING_KEY, Lookups, closing_rows, with_presegmentation
 
 ANY = object()
 
@@ -117,15 +117,15 @@ def with_segments(flags: DataFrame, pd_rules=PD_RULES, cf_rules=CF_RULES, lgd_ru
     """Add every pre-segment and the loss-model routing to rows carrying the
     presegmentation flags, the default flags and the default sequence."""
     model = first_match(lgd_rules, default=lgd_default)
-    return (flags.withColumn("PRESEGMENT_PD", first_match(pd_rules, default=OTHER))
-            .withColumn("PRESEGMENT_CF", first_match(cf_rules, default=OTHER))
-            .withColumn("_lgd", model)
-            .withColumn("ID_MODELE_LGD_SCORE", F.col("_lgd._0"))
-            .withColumn("ID_MODELE_LGD_ARBRE", F.col("_lgd._1"))
-            .withColumn("ID_MODELE_LGD", F.col("_lgd._2"))
-            .drop("_lgd")
-            .withColumn("PRESEGMENT_LGDD", first_match(lgdd_rules, default=OTHER))
-            .withColumn("PERIMETRE_LGDD", lgd_default_scope(flags)))
+    return flags.select(
+        "*",
+        first_match(pd_rules, default=OTHER).alias("PRESEGMENT_PD"),
+        first_match(cf_rules, default=OTHER).alias("PRESEGMENT_CF"),
+        model["_0"].alias("ID_MODELE_LGD_SCORE"),
+        model["_1"].alias("ID_MODELE_LGD_ARBRE"),
+        model["_2"].alias("ID_MODELE_LGD"),
+        first_match(lgdd_rules, default=OTHER).alias("PRESEGMENT_LGDD"),
+        lgd_default_scope(flags).alias("PERIMETRE_LGDD"))
 
 
 def closing_flags(panel: DataFrame, default_event: DataFrame, code_list: DataFrame,
@@ -133,8 +133,9 @@ def closing_flags(panel: DataFrame, default_event: DataFrame, code_list: DataFra
     """Closing rows with presegmentation flags, default flags (0 when the
     contract has no event) and the latest-default sequence."""
     closing = closing_rows(panel, d)
-    df = with_presegmentation(closing, code_list, product_tree, company_label)
-    return with_defaults(df, default_event, code_list, d)
+    lookups = Lookups.build(code_list, product_tree, company_label)
+    df = with_presegmentation(closing, lookups)
+    return with_defaults(df, default_event, lookups, d)
 
 
 # --- jobs over a data folder ----------------------------------------------------------

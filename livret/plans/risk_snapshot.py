@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from livret.functions.dates import as_date
 from livret.operators import features as feat
 from livret.operators.defaults import with_defaults, with_movements
-from livret.operators.referentials import closing_rows, with_presegmentation
+from livret.operators.referentials import Lookups, closing_rows, with_presegmentation
 from livret.operators.rules import with_segments
 
 SNAPSHOT_KEY = ["ID_CONTRACT", "ID_CLT_EXPO", "CD_ROLE", "DT_CLOSING"]
@@ -37,8 +37,9 @@ def risk_snapshot(panel: DataFrame, default_event: DataFrame, code_list: DataFra
                   params: feat.FeatureParams = feat.FeatureParams()) -> DataFrame:
     d = as_date(d)
     closing = closing_rows(panel, d)
-    df = with_presegmentation(closing, code_list, product_tree, company_label)
-    df = with_defaults(df, default_event, code_list, d)
+    lookups = Lookups.build(code_list, product_tree, company_label)
+    df = with_presegmentation(closing, lookups)
+    df = with_defaults(df, default_event, lookups, d)
     df = with_movements(df, panel, d)
     df = with_segments(df)
     features = feat.risk_features(panel, d, feat.ALL_FEATURES, params)

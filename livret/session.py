@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # The feature projections are wide generated expressions; inferring
+    # constraints over them costs planning time and adds no filters.
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
