@@ -135,24 +135,43 @@ def _sql_type(t: DataType) -> str:
 
 
 class _Ctx:
-    """What a feature expression may read: slots, history values, params and
-    other features (rounded to their own type)."""
+    """What a feature expression may read: slots, history values, params,
+    other features and hoisted helper values.
+
+    Features of the same grain and the operands of ratios are referenced by
+    column name and computed in an earlier projection, so expressions stay
+    small and no operand is evaluated twice.
+    """
 
     def __init__(self, grain: str, params: FeatureParams, d: dt.date, registry: dict):
         self.grain, self.p, self.d, self.registry = grain, params, d, registry
         self.s = _Slots()
         self.deps: set[str] = set()
+        self.helpers: dict[str, str] = {}     # SQL text -> helper column name
+        self.helper_users: dict[str, set] = {}  # helper name -> features reading it
+        self.current: str | None = None
 
     def f(self, name: str) -> Sql:
-        feat = self.registry[name]
-        if self.grain == "mix" or feat.grain != self.grain:
-            self.deps.add(name)
-            return S.col(name)
-        return S.as_sql(feat.build(self)).cast(_sql_type(feat.dtype))
+        self.deps.add(name)
+        return S.col(name)
 
     def h(self, name: str) -> Sql:
         return S.col(f"h__{name}")
 
+    def hoist(self, expr) -> Sql:
+        e = S.as_sql(expr)
+        if e.text.startswith("`") and e.text.endswith("`") and e.text.count("`") == 2:
+            return e
+        name = self.helpers.get(e.text)
+        if name is None:
+            name = f"x__{self.grain}__{len(self.helpers)}"
+            self.helpers[e.text] = name
+        self.helper_users.setdefault(name, set()).add(self.current)
+        return S.col(name)
+
+    def pct(self, num, den, num_den=None) -> Sql:
+        return pct(self.hoist(num), self.hoist(den), None if num_den is None else self.hoist(num_den))
+
     def months_since(self, col: Sql) -> Sql:
         return Sql(f"({month_number_of(self.d)} - (year({col.text}) * 12 + month({col.text})))")
 
@@ -174,7 +193,7 @@ def _arrears(c: _Ctx, m: str, n: int) -> list[Column]:
 
 
 def _util_or_ratio(c: _Ctx, k: int) -> Sql:
-    ratio = pct(cents(c.s(OUT, k) + c.s(DUE_CTR, k)), cents(c.s(LIMIT, k)))
+    ratio = c.pct(cents(c.s(OUT, k) + c.s(DUE_CTR, k)), cents(c.s(LIMIT, k)))
     return S.coalesce(c.s(UTIL, k), ratio.cast("DECIMAL(38,2)"))
 
 
@@ -224,7 +243,7 @@ FEATURES: list[Feature] = [
     F_("NB_MAX_RET_L3M_CTR", "ctr", lambda c: _max(c.s.window(UNPAID_CTR, 3)), D12),
     # trailing mean
     F_("MEAN_POS_B_L6M_CLT", "clt",
-       lambda c: pct(cents(_mean_parts(c, BAL_CLT, 6, lambda x: x > 0)[0]), 10000,
+       lambda c: c.pct(cents(_mean_parts(c, BAL_CLT, 6, lambda x: x > 0)[0]), 10000,
                      _mean_parts(c, BAL_CLT, 6, lambda x: x > 0)[1]), D38),
     # month counts
     F_("NB_MOIS_RET_L6M_CTR", "ctr", lambda c: _count(_late(c, UNPAID_CTR, 6)), D38, True),
@@ -271,56 +290,56 @@ FEATURES: list[Feature] = [
     F_("ANC_CTR", "ctr", lambda c: c.months_since(c.h("created")), INT),
     # peak ratios
     F_("RT_BAL1_MAXL3M_CTR", "ctr",
-       lambda c: pct(cents(c.s(BAL_CTR, 0)), cents(_max(c.s.window(BAL_CTR, 3)))), D30),
+       lambda c: c.pct(cents(c.s(BAL_CTR, 0)), cents(_max(c.s.window(BAL_CTR, 3)))), D30),
     F_("RT_BAL1_MAXL12M_CTR", "ctr",
-       lambda c: pct(cents(c.s(BAL_CTR, 0)), c.f("MAX_BAL_L12M_CTR") * 100), D38),
+       lambda c: c.pct(cents(c.s(BAL_CTR, 0)), c.f("MAX_BAL_L12M_CTR") * 100), D38),
     F_("RT_BAL1_MAXL3M_CLT", "clt",
-       lambda c: pct(cents(c.s(BAL_CLT, 0)), cents(_max(c.s.window(BAL_CLT, 3)))), D38),
+       lambda c: c.pct(cents(c.s(BAL_CLT, 0)), cents(_max(c.s.window(BAL_CLT, 3)))), D38),
     F_("RT_BAL1_MAXL6M_CLT", "clt",
-       lambda c: pct(cents(c.s(BAL_CLT, 0)), cents(_max(c.s.window(BAL_CLT, 6)))), D38),
+       lambda c: c.pct(cents(c.s(BAL_CLT, 0)), cents(_max(c.s.window(BAL_CLT, 6)))), D38),
     F_("RT_BAL1_MAXL12M_CLT", "clt",
-       lambda c: pct(cents(c.s(BAL_CLT, 0)), c.f("MAX_BAL_L12M_CLT") * 100), D38),
+       lambda c: c.pct(cents(c.s(BAL_CLT, 0)), c.f("MAX_BAL_L12M_CLT") * 100), D38),
     # payment ratios
     F_("RT_PAYL6M_MNS7_CTR", "ctr",
-       lambda c: pct(cents(_sum(c.s.window(PAY_CTR, 6))), cents(c.s(INST_CTR, 6))), D38),
+       lambda c: c.pct(cents(_sum(c.s.window(PAY_CTR, 6))), cents(c.s(INST_CTR, 6))), D38),
     F_("RT_PAYL3M_BAL4_CLT", "clt",
-       lambda c: pct(cents(_sum(c.s.window(PAY_CLT, 3))), cents(c.s(BAL_CLT, 3))), D38),
+       lambda c: c.pct(cents(_sum(c.s.window(PAY_CLT, 3))), cents(c.s(BAL_CLT, 3))), D38),
     F_("RT_PAYL6M_BAL0_CTR", "ctr",
-       lambda c: pct(c.f("SUM_PAY_L6M_CTR") * 100, cents(c.s(BAL_CTR, 0))), D38),
+       lambda c: c.pct(c.f("SUM_PAY_L6M_CTR") * 100, cents(c.s(BAL_CTR, 0))), D38),
     F_("RT_PAYL12M_BAL0_CTR", "ctr",
-       lambda c: pct(c.f("SUM_PAY_L12M_CTR") * 100, cents(c.s(BAL_CTR, 0))), D30),
-    F_("RT_PAYL8M_BAL9_CTR", "ctr", lambda c: pct(c.f("SUM_PAY_L9M_CTR"), c.f("SUM_BAL_L9M_CTR")), D30),
-    F_("RT_PAY_L6M_CTR", "ctr", lambda c: pct(c.f("NB_MOIS_PAY_L6M_CTR"), 6), D30),
+       lambda c: c.pct(c.f("SUM_PAY_L12M_CTR") * 100, cents(c.s(BAL_CTR, 0))), D30),
+    F_("RT_PAYL8M_BAL9_CTR", "ctr", lambda c: c.pct(c.f("SUM_PAY_L9M_CTR"), c.f("SUM_BAL_L9M_CTR")), D30),
+    F_("RT_PAY_L6M_CTR", "ctr", lambda c: c.pct(c.f("NB_MOIS_PAY_L6M_CTR"), 6), D30),
     # arrears ratios
     F_("RT_SREC_BAL_L12M_CLT", "clt",
-       lambda c: pct(cents(_sum(c.s.window(DUE_CLT, 12))), cents(_sum(c.s.window(BAL_CLT, 12)))), D38),
+       lambda c: c.pct(cents(_sum(c.s.window(DUE_CLT, 12))), cents(_sum(c.s.window(BAL_CLT, 12)))), D38),
     F_("RT1_SREC_BAL_L12M_CLT_BIS", "clt",
-       lambda c: pct(cents(_both_present_sum(c, DUE_CLT, INST_CLT, 12)),
+       lambda c: c.pct(cents(_both_present_sum(c, DUE_CLT, INST_CLT, 12)),
                      cents(_sum(c.s.window(BAL_CLT, 12)))), D38),
     F_("RT1_SREC_BAL_L12M_CLT", "mix",
        lambda c: S.when(c.f("ANC_CTR") >= 12, c.f("RT1_SREC_BAL_L12M_CLT_BIS")), D38),
     F_("RT_MIMPL3_IMPL4_CLT", "clt",
-       lambda c: pct(cents(_mean_parts(c, DUE_CLT, 3)[0]), cents(c.s(DUE_CLT, 3)),
+       lambda c: c.pct(cents(_mean_parts(c, DUE_CLT, 3)[0]), cents(c.s(DUE_CLT, 3)),
                      _mean_parts(c, DUE_CLT, 3)[1]), D38),
     F_("NB_IMPCIMP_L12M_CLT", "clt",
-       lambda c: pct(c.f("IMP_CONS_L12M_CLT"), c.f("NB_MOIS_IMP_L12M_CLT")), D38),
+       lambda c: c.pct(c.f("IMP_CONS_L12M_CLT"), c.f("NB_MOIS_IMP_L12M_CLT")), D38),
     # income ratios
-    F_("RT_ENC_REVTOT_CTR", "ctr", lambda c: pct(cents(c.s(BAL_CTR, 0)), cents(c.s(INCOME, 0))), D38),
-    F_("RT_SREC_REVTOT_CTR", "ctr", lambda c: pct(cents(c.s(DUE_CTR, 0)), cents(c.s(INCOME, 0))), D38),
+    F_("RT_ENC_REVTOT_CTR", "ctr", lambda c: c.pct(cents(c.s(BAL_CTR, 0)), cents(c.s(INCOME, 0))), D38),
+    F_("RT_SREC_REVTOT_CTR", "ctr", lambda c: c.pct(cents(c.s(DUE_CTR, 0)), cents(c.s(INCOME, 0))), D38),
     # trends
     F_("EVO_UTIL_L3M_CTR", "ctr",
        lambda c: S.when(S.coalesce(c.s(TYPE, 0), "") != "CL",
                         _util_or_ratio(c, 0) - _util_or_ratio(c, 2)), D30),
-    F_("RT_BAL_L3ML6M_CLT", "clt", lambda c: pct(c.f("SUM_BAL_L3M_CLT"), c.f("SUM_BAL_L46M_CLT")), D30),
+    F_("RT_BAL_L3ML6M_CLT", "clt", lambda c: c.pct(c.f("SUM_BAL_L3M_CLT"), c.f("SUM_BAL_L46M_CLT")), D30),
     # client roll-ups (computed from the contract features of the client's contracts)
     F_("NB_CP_CLT", "mix", lambda c: S.col("r__NB_CP_CLT"), BIGINT),
     F_("NB_CL_CLT", "mix", lambda c: S.col("r__NB_CL_CLT"), BIGINT),
     F_("SUM_PAY_L3M_CLT", "mix", lambda c: S.col("r__SUM_PAY_L3M_CLT"), D38),
     F_("SUM_PAY_L6M_CLT", "mix", lambda c: S.col("r__SUM_PAY_L6M_CLT"), D38),
     F_("RT_PAYL3M_BAL0_CLT", "mix",
-       lambda c: pct(c.f("SUM_PAY_L3M_CLT") * 100, cents(c.f("_BOOK0_CLT"))), D30),
+       lambda c: c.pct(c.f("SUM_PAY_L3M_CLT") * 100, cents(c.f("_BOOK0_CLT"))), D30),
     F_("RT_PAYL6M_BAL0_CLT", "mix",
-       lambda c: pct(c.f("SUM_PAY_L6M_CLT") * 100, cents(c.f("_BOOK0_CLT"))), D30),
+       lambda c: c.pct(c.f("SUM_PAY_L6M_CLT") * 100, cents(c.f("_BOOK0_CLT"))), D30),
     F_("_BOOK0_CLT", "clt", lambda c: c.s(BOOK_CLT, 0), DecimalType(18, 2)),
 ]
 REGISTRY = {f.name: f for f in FEATURES}
@@ -429,14 +448,40 @@ def _needed(names: list[str]) -> list[str]:
     return seen
 
 
-def _mix_deps(name: str) -> set[str]:
-    probe = _Ctx("mix", FeatureParams(), dt.date(2000, 1, 31), REGISTRY)
-    REGISTRY[name].build(probe)
-    return {d for d in probe.deps if REGISTRY[d].grain == "mix"}
+def _probe(ctx: _Ctx, names: list[str]) -> None:
+    """Build the expressions once to learn which month slots they read."""
+    for n in names:
+        ctx.current = n
+        REGISTRY[n].build(ctx)
+    ctx.helpers, ctx.helper_users, ctx.deps = {}, {}, set()
 
 
-def _column(feature: Feature, ctx: _Ctx) -> Column:
-    return S.to_column(S.as_sql(feature.build(ctx)).cast(_sql_type(feature.dtype))).alias(feature.name)
+def _levelled(df: DataFrame, ctx: _Ctx, names: list[str], keep: list) -> DataFrame:
+    """Add the features ``names`` of one grain to ``df``, one dependency
+    level at a time: first the level's hoisted helpers, then its features."""
+    exprs, deps = {}, {}
+    for n in names:
+        ctx.current, ctx.deps = n, set()
+        f = REGISTRY[n]
+        exprs[n] = S.as_sql(f.build(ctx)).cast(_sql_type(f.dtype))
+        deps[n] = {x for x in ctx.deps if x in names}
+    level: dict[str, int] = {}
+
+    def lv(n):
+        if n not in level:
+            level[n] = 1 + max((lv(x) for x in deps[n]), default=-1)
+        return level[n]
+
+    for n in names:
+        lv(n)
+    text_of = {name: text for text, name in ctx.helpers.items()}
+    helper_level = {h: min(level[u] for u in users) for h, users in ctx.helper_users.items()}
+    for L in range(max(level.values(), default=-1) + 1):
+        hs = [F.expr(text_of[h]).alias(h) for h, hl in helper_level.items() if hl == L]
+        if hs:
+            df = df.select("*", *hs)
+        df = df.select("*", *[S.to_column(exprs[n]).alias(n) for n in names if level[n] == L])
+    return df.select(*keep, *names)
 
 
 def risk_features(panel: DataFrame, d="2021-06-30", names: list[str] | None = None,
@@ -458,11 +503,12 @@ def risk_features(panel: DataFrame, d="2021-06-30", names: list[str] | None = No
 
     # contract grain (always built: it carries the creation bound of k = 0 rows)
     cctx = _Ctx("ctr", params, d, REGISTRY)
-    cexprs = [_column(REGISTRY[n], cctx) for n in by_grain["ctr"]]
+    _probe(cctx, by_grain["ctr"])
     chist = _contract_history(history)
     cslots = _slot_aggregate(window, CTR, cctx.s.used)
-    ctr = _bounded(cslots, chist, CTR, cctx.s.used, "created", d).select(
-        CTR, (F.lit(month_number_of(d)) - month_number(F.col("h__created"))).alias("_kc"), *cexprs)
+    cbase = _bounded(cslots, chist, CTR, cctx.s.used, "created", d).withColumn(
+        "_kc", F.lit(month_number_of(d)) - month_number(F.col("h__created")))
+    ctr = _levelled(cbase, cctx, by_grain["ctr"], [CTR, "_kc"])
 
     k0 = (window.where(F.col("k") == 0).groupBy(CTR, CLT)
           .agg(F.max("TOP_CP_CTR").alias("TOP_CP_CTR"), F.max("TOP_CL_CTR").alias("TOP_CL_CTR")))
@@ -471,10 +517,11 @@ def risk_features(panel: DataFrame, d="2021-06-30", names: list[str] | None = No
 
     if by_grain["clt"]:
         lctx = _Ctx("clt", params, d, REGISTRY)
-        lexprs = [_column(REGISTRY[n], lctx) for n in by_grain["clt"]]
+        _probe(lctx, by_grain["clt"])
         lhist = _client_history(history)
         lslots = _slot_aggregate(window.where(F.col(CLT).isNotNull()), CLT, lctx.s.used)
-        clt = _bounded(lslots, lhist, CLT, lctx.s.used, "created", d).select(CLT, *lexprs)
+        lbase = _bounded(lslots, lhist, CLT, lctx.s.used, "created", d)
+        clt = _levelled(lbase, lctx, by_grain["clt"], [CLT])
         out = out.join(clt, CLT, "left")
 
     if rollups:
@@ -490,15 +537,9 @@ def risk_features(panel: DataFrame, d="2021-06-30", names: list[str] | None = No
             roll = roll.join(six, CLT, "left")
         out = out.join(roll, CLT, "left")
 
-    mctx = _Ctx("mix", params, d, REGISTRY)
-    # mixed features may read each other: add them one dependency level per projection
-    done: set[str] = set()
-    pending = list(by_grain["mix"])
-    while pending:
-        level = [n for n in pending if not (_mix_deps(n) & set(pending))]
-        out = out.select("*", *[_column(REGISTRY[n], mctx) for n in level])
-        done.update(level)
-        pending = [n for n in pending if n not in done]
+    if by_grain["mix"]:
+        mctx = _Ctx("mix", params, d, REGISTRY)
+        out = _levelled(out, mctx, by_grain["mix"], list(out.columns))
 
     final = []
     for n in names:
