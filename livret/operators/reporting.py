@@ -607,3 +607,19 @@ def sort_single_job(spark, folder):
 
 def sort_multi_job(spark, folder):
     return sort_multi(*_tables(spark, folder, "client", "portefeuille", "commercial"))
+
+
+def advisors_of_client_job(spark, folder):
+    """Advisors having client 1, each once."""
+    return advisors_of_client(*_tables(spark, folder, "commercial", "portefeuille"))
+
+
+def client_accounts_by_name_job(spark, folder):
+    """Accounts of the one client bearing the default lookup name."""
+    return lookup_scalar_accounts(*_tables(spark, folder, "client", "compte"))
+
+
+def assignment_advisors_job(spark, folder):
+    """Every assignment with its advisor's name."""
+    return assignments_with_advisor(*_tables(spark, folder, "portefeuille", "commercial")).select(
+        "no_commercial", "no_client", "date_attribution", "nom")

@@ -137,3 +137,9 @@ SORT_MULTI = f"""
 SELECT m.nom AS advisor_nom, c.nom AS client_nom, p.date_attribution
 FROM portefeuille p JOIN client c USING (no_client) JOIN commercial m USING (no_commercial)
 ORDER BY {NAME_KEY.format('m.nom')}, {NAME_KEY.format('c.nom')}, p.date_attribution"""
+ADVISORS_OF_CLIENT = """
+SELECT * FROM commercial WHERE no_commercial IN (SELECT no_commercial FROM portefeuille WHERE no_client = 1)"""
+CLIENT_ACCOUNTS_BY_NAME = f"""
+SELECT * FROM compte WHERE no_client = ({_UNIQUE_CLIENT})"""
+ASSIGNMENT_ADVISORS = """
+SELECT p.no_commercial, p.no_client, p.date_attribution, m.nom FROM portefeuille p JOIN commercial m USING (no_commercial)"""
