@@ -91,13 +91,11 @@ def rollup_state(events: DataFrame, code_list: DataFrame, d) -> DataFrame:
     ev = ev.withColumn("_end_open", F.col("DT_DEFAULT_END").isNull())
     event = F.struct("DT_DEFAULT_START", "DEFAULT_CRITERION", "_end_open", "DT_DEFAULT_END",
                      "dt_record_start", "dt_record_end", "_is_plan")
-    plan_key = F.struct("DT_DEFAULT_START", "DEFAULT_CRITERION", "_end_open", "DT_DEFAULT_END")
     agg = ev.groupBy("ID_CONTRACT").agg(
         F.max(flag(_instant(d))).alias("TOP_DEF_INSTANTANE"),
         F.max(flag(F.col("_is_plan"))).alias("TOP_PLAN"),
         F.max(flag(_meets_month(d))).alias("TOP_DEFAUT"),
         F.bit_or(_month_mask(d)).alias("_mask"),
-        F.min(F.when(F.col("_is_plan"), plan_key)).alias("_first_plan"),
         F.collect_set(event).alias("_events"))
     return agg
 
@@ -109,6 +107,8 @@ ROLLUP_COLUMNS = ["ID_CONTRACT", "TOP_DEF_INSTANTANE", "TOP_PLAN", "TOP_DEFAUT",
 def finish_rollup(agg: DataFrame) -> DataFrame:
     """Roll-up columns from ``rollup_state``."""
     agg = agg.withColumn("_events", F.array_sort("_events"))
+    agg = agg.withColumn("_first_plan", F.try_element_at(F.transform(
+        F.filter("_events", lambda x: x["_is_plan"]), lambda x: _order_key(x)), F.lit(1)))
     incidents = F.size(F.filter(
         "_events", lambda x: x["DEFAULT_CRITERION"].isin(list(INCIDENTS))
         & F.col("_first_plan").isNotNull() & (_order_key(x) > F.col("_first_plan"))))
@@ -204,7 +204,7 @@ def monthly_movements(panel: DataFrame, d="2021-06-30", months: int = 12) -> Dat
     rows = (panel.where((F.col("DT_CLOSING") >= F.lit(month_start(d, months - 1)))
                         & (F.col("DT_CLOSING") <= F.lit(month_end(d))))
             .select("ID_CONTRACT", "ID_CLT_EXPO", "CD_ROLE", "DT_CLOSING", "MVT_OUTSTANDING", "MVT_CASH_FINANCING")
-            .dropDuplicates(["ID_CONTRACT", "CD_ROLE", "DT_CLOSING"]))
+            .distinct())
     a, b = F.col("MVT_OUTSTANDING"), F.col("MVT_CASH_FINANCING")
     mvt = F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
     monthly = (rows.withColumn("_m", month_number(F.col("DT_CLOSING")))

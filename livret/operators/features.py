@@ -178,7 +178,10 @@ class _Ctx:
 
 # Measure names.
 BAL_CTR, PAY_CTR, UNPAID_CTR, UTIL = "ENCOURS_CTR", "AMT_MONTH_PAY_CTR", "NB_TOT_IMP_CTR", "UTIL_CTR"
-LIMIT, TYPE, OUT, DUE_CTR = "AMT_DMA_CTR", "CD_PROD_TYPE_CTR", "AMT_OUTSTANDING_CTR", "AMT_PAST_DUE_CTR"
+LIMIT, OUT, DUE_CTR = "AMT_DMA_CTR", "AMT_OUTSTANDING_CTR", "AMT_PAST_DUE_CTR"
+# 1 when the product type is CL (amortising loan), 0 for any other or NULL type; slotted as a number
+# so the slot aggregate keeps fixed-width buffers (hash aggregation).
+IS_CL = "_IS_CL"
 INST_CTR, INCOME = "AMT_CURRENT_MATURITY_CTR", "REV_TOT"
 BAL_CLT, DUE_CLT, UNPAID_CLT, PAY_CLT = "ENCOURS_CLT", "AMT_PAST_DUE_CLT", "NB_TOT_IMP_CLT", "AMT_MONTH_PAY_CLT"
 BOOK_CLT, INST_CLT = "AMT_BALANCE_CLT", "AMT_CURRENT_MATURITY_CLT"
@@ -198,8 +201,7 @@ def _util_or_ratio(c: _Ctx, k: int) -> Sql:
 
 
 def _overlimit(c: _Ctx, k: int) -> Sql:
-    t = c.s(TYPE, k)
-    return (c.s(BAL_CTR, k) > c.s(LIMIT, k)) & (t.isNull() | (t != "CL"))
+    return (c.s(BAL_CTR, k) > c.s(LIMIT, k)) & (c.s(IS_CL, k) == 0)
 
 
 def _pay_date_months(c: _Ctx, n: int) -> Sql:
@@ -328,7 +330,7 @@ FEATURES: list[Feature] = [
     F_("RT_SREC_REVTOT_CTR", "ctr", lambda c: c.pct(cents(c.s(DUE_CTR, 0)), cents(c.s(INCOME, 0))), D38),
     # trends
     F_("EVO_UTIL_L3M_CTR", "ctr",
-       lambda c: S.when(S.coalesce(c.s(TYPE, 0), "") != "CL",
+       lambda c: S.when(S.coalesce(c.s(IS_CL, 0), 0) != 1,
                         _util_or_ratio(c, 0) - _util_or_ratio(c, 2)), D30),
     F_("RT_BAL_L3ML6M_CLT", "clt", lambda c: c.pct(c.f("SUM_BAL_L3M_CLT"), c.f("SUM_BAL_L46M_CLT")), D30),
     # client roll-ups (computed from the contract features of the client's contracts)
@@ -390,7 +392,8 @@ def holder_history(panel: DataFrame, d: dt.date) -> DataFrame:
 
 def trailing_window(panel: DataFrame, d: dt.date, months: int = WINDOW_MONTHS) -> DataFrame:
     """Holder rows of the ``months`` months ending with d's month."""
-    return holder_history(panel, d).where(F.col("DT_CLOSING") >= F.lit(month_start(d, months - 1)))
+    rows = holder_history(panel, d).where(F.col("DT_CLOSING") >= F.lit(month_start(d, months - 1)))
+    return rows.withColumn(IS_CL, F.when(F.col("CD_PROD_TYPE_CTR") == "CL", 1).otherwise(0))
 
 
 def _slot_aggregate(rows: DataFrame, key: str, slots: dict) -> DataFrame:

@@ -27,9 +27,10 @@ HIGH_OFF_BALANCE = 30000
 
 def closing_rows(panel: DataFrame, d="2021-06-30") -> DataFrame:
     """Panel rows of d's month, one per (contract, role, closing date).
-    Rows equal on that key are copies, so any one of them stands for all."""
+    Panel rows equal on that key are copies, so removing exact repeats
+    leaves one row per key (a hash aggregation on the row)."""
     d = as_date(d)
-    return panel.where(in_month(F.col("DT_CLOSING"), d)).dropDuplicates(CLOSING_KEY)
+    return panel.where(in_month(F.col("DT_CLOSING"), d)).distinct()
 
 
 def code_lists(code_list: DataFrame) -> DataFrame:
