@@ -415,14 +415,16 @@ def _bounded(slots: DataFrame, hist: DataFrame, key: str, used: dict, created: s
 
 def _contract_history(history: DataFrame) -> DataFrame:
     """Per contract over all history: earliest creation date and latest
-    payment date on rows from the creation month on."""
+    payment date on rows from the creation month on (one shuffle: the
+    window and the aggregate share the contract partitioning; a contract's
+    rows are bounded by its lifetime)."""
     created = F.min("DT_CREATION_CTR").over(Window.partitionBy(CTR))
     rows = (history.select(CTR, "DT_CLOSING", "DT_CREATION_CTR", "DT_LAST_PAYMENT_CTR")
-            .withColumn("h__created", created)
-            .where(F.col("h__created").isNull()
-                   | (month_number(F.col("DT_CLOSING")) >= month_number(F.col("h__created")))))
+            .withColumn("h__created", created))
+    after_creation = (F.col("h__created").isNull()
+                      | (month_number(F.col("DT_CLOSING")) >= month_number(F.col("h__created"))))
     return rows.groupBy(CTR).agg(F.max("h__created").alias("h__created"),
-                                 F.max("DT_LAST_PAYMENT_CTR").alias("h__last_payment"))
+                                 F.max(F.when(after_creation, F.col("DT_LAST_PAYMENT_CTR"))).alias("h__last_payment"))
 
 
 def _client_history(history: DataFrame) -> DataFrame:

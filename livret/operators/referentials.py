@@ -48,24 +48,24 @@ def codes_of(code_list: DataFrame, name: str) -> DataFrame:
 class Lookups:
     """The referentials reduced to one row per lookup key, each marked for
     broadcast after one job has proven its size bound."""
-    card: DataFrame      # _code, _in_card
-    amort: DataFrame     # _code, _in_amort
-    plan: DataFrame      # _plan_code, _is_plan
-    levels: DataFrame    # _code, PRODNV1..3
-    exact: DataFrame     # _s1, _p1, _exact
-    generic: DataFrame   # _s2, _generic
+    card: DataFrame | None = None      # _code, _in_card
+    amort: DataFrame | None = None     # _code, _in_amort
+    plan: DataFrame | None = None      # _plan_code, _is_plan
+    levels: DataFrame | None = None    # _code, PRODNV1..3
+    exact: DataFrame | None = None     # _s1, _p1, _exact
+    generic: DataFrame | None = None   # _s2, _generic
 
     @classmethod
-    def build(cls, code_list: DataFrame, product_tree: DataFrame | None = None,
+    def build(cls, code_list: DataFrame | None, product_tree: DataFrame | None = None,
               company_label: DataFrame | None = None) -> "Lookups":
-        frames = {
-            "card": codes_of(code_list, "TOP_CARTE").select(F.col("CODE").alias("_code"),
-                                                            F.lit(True).alias("_in_card")),
-            "amort": codes_of(code_list, "TOP_AMORT").select(F.col("CODE").alias("_code"),
-                                                             F.lit(True).alias("_in_amort")),
-            "plan": codes_of(code_list, "TOP_PLAN").select(F.col("CODE").alias("_plan_code"),
-                                                           F.lit(True).alias("_is_plan")),
-        }
+        frames = {}
+        if code_list is not None:
+            frames["card"] = codes_of(code_list, "TOP_CARTE").select(F.col("CODE").alias("_code"),
+                                                                     F.lit(True).alias("_in_card"))
+            frames["amort"] = codes_of(code_list, "TOP_AMORT").select(F.col("CODE").alias("_code"),
+                                                                      F.lit(True).alias("_in_amort"))
+            frames["plan"] = codes_of(code_list, "TOP_PLAN").select(F.col("CODE").alias("_plan_code"),
+                                                                    F.lit(True).alias("_is_plan"))
         if product_tree is not None:
             frames["levels"] = product_levels(product_tree).withColumnRenamed("CODE", "_code")
         if company_label is not None:
@@ -77,9 +77,7 @@ class Lookups:
             frames["generic"] = (entries.where(F.col("CD_ACCOUNTING_PRODNUM").isNull())
                                  .groupBy("SOCFIN").agg(F.min("_lab").alias("_generic"))
                                  .select(F.col("SOCFIN").alias("_s2"), "_generic"))
-        checked = broadcast_all_if_small(frames)
-        return cls(checked["card"], checked["amort"], checked["plan"], checked.get("levels"),
-                   checked.get("exact"), checked.get("generic"))
+        return cls(**broadcast_all_if_small(frames))
 
 
 def lookups_of(code_list, product_tree=None, company_label=None) -> Lookups:
@@ -131,7 +129,7 @@ def with_product_hierarchy(closing: DataFrame, product_tree) -> DataFrame:
     if isinstance(product_tree, Lookups):
         levels = product_tree.levels
     else:
-        levels = broadcast_all_if_small({"l": product_levels(product_tree).withColumnRenamed("CODE", "_code")})["l"]
+        levels = Lookups.build(None, product_tree).levels
     return closing.join(levels, F.col("CD_PROD_COM_CTR") == F.col("_code"), "left").drop("_code")
 
 
@@ -149,8 +147,7 @@ def with_company_labels(closing: DataFrame, company_label) -> DataFrame:
     if isinstance(company_label, Lookups):
         exact, generic = company_label.exact, company_label.generic
     else:
-        lk = Lookups.build(company_label.sparkSession.createDataFrame([], "TOP_PRESEG string, LIST array<string>"),
-                           None, company_label)
+        lk = Lookups.build(None, None, company_label)
         exact, generic = lk.exact, lk.generic
     df = (closing.join(exact, (F.col("ID_SOCFIN") == F.col("_s1"))
                        & (F.col("CD_ACCOUNTING_PRODNUM") == F.col("_p1")), "left")

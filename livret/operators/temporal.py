@@ -107,7 +107,7 @@ def loan_case_overlap(contract_version: DataFrame, relation_version: DataFrame,
     a one-column DataFrame); exact repeated input rows count once.
     """
     ctr = valid_ending_on(contract_version, e).distinct()
-    rel = valid_ending_on(relation_version, e).select("id_ctr", "id_clt", "cd_role").distinct()
+    rel = valid_ending_on(relation_version, e).distinct().select("id_ctr", "id_clt", "cd_role")
     if contracts is not None:
         if isinstance(contracts, DataFrame):
             keys = contracts.select(F.col(contracts.columns[0]).alias("id_ctr"))

@@ -27,7 +27,8 @@ _LOAN_CASE_COLUMNS = """
   c.cd_title, c.cd_clt_type, c.ref_clt_src, c.ref_clt_group_risk, c.ref_nat_id"""
 LOAN_CASE_OVERLAP = f"""
 WITH k AS (SELECT DISTINCT * FROM contract_version WHERE dt_valid_end = DATE '9999-12-31'),
-     r AS (SELECT DISTINCT id_ctr, id_clt, cd_role FROM relation_version WHERE dt_valid_end = DATE '9999-12-31'),
+     r AS (SELECT id_ctr, id_clt, cd_role FROM (SELECT DISTINCT * FROM relation_version
+                                                WHERE dt_valid_end = DATE '9999-12-31')),
      c AS (SELECT DISTINCT * FROM client_version)
 SELECT {_LOAN_CASE_COLUMNS}
 FROM k JOIN r ON k.id_ctr = r.id_ctr JOIN c ON r.id_clt = c.id_clt
