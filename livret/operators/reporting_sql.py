@@ -143,3 +143,5 @@ CLIENT_ACCOUNTS_BY_NAME = f"""
 SELECT * FROM compte WHERE no_client = ({_UNIQUE_CLIENT})"""
 ASSIGNMENT_ADVISORS = """
 SELECT p.no_commercial, p.no_client, p.date_attribution, m.nom FROM portefeuille p JOIN commercial m USING (no_commercial)"""
+SINK_PARQUET = "SELECT * FROM compte"
+SCAN_PARQUET = "SELECT * FROM default_event"

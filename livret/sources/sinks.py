@@ -129,3 +129,12 @@ def stringify_rows_job(spark, folder):
     from livret.sources.tables import read_table
     return stringify_rows(read_table(spark, folder, "client"), "no_client",
                           ["no_client", "nom", "email", "commentaire"])
+
+
+def sink_parquet_job(spark, folder, target: str | None = None):
+    """Write the accounts as Parquet (replacing the target) and read them back."""
+    from livret.session import scratch_path
+    from livret.sources.tables import read_table
+    target = target or scratch_path(spark, "parquet_sink")
+    write_parquet(read_table(spark, folder, "compte"), target)
+    return spark.read.parquet(target)

@@ -20,3 +20,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, n) for n in names]
+
+
+def scan_parquet_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The default events as stored (a plain Parquet scan)."""
+    return read_table(spark, folder, "default_event")
