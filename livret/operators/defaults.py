@@ -204,7 +204,7 @@ def monthly_movements(panel: DataFrame, d="2021-06-30", months: int = 12) -> Dat
     rows = (panel.where((F.col("DT_CLOSING") >= F.lit(month_start(d, months - 1)))
                         & (F.col("DT_CLOSING") <= F.lit(month_end(d))))
             .select("ID_CONTRACT", "ID_CLT_EXPO", "CD_ROLE", "DT_CLOSING", "MVT_OUTSTANDING", "MVT_CASH_FINANCING")
-            .distinct())
+            .repartition("ID_CONTRACT").distinct())
     a, b = F.col("MVT_OUTSTANDING"), F.col("MVT_CASH_FINANCING")
     mvt = F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
     monthly = (rows.withColumn("_m", month_number(F.col("DT_CLOSING")))
@@ -215,8 +215,14 @@ def monthly_movements(panel: DataFrame, d="2021-06-30", months: int = 12) -> Dat
 
 
 def with_movements(closing: DataFrame, panel: DataFrame, d="2021-06-30") -> DataFrame:
-    mv = monthly_movements(panel, d)
-    return closing.join(mv, ["ID_CONTRACT", "ID_CLT_EXPO", "CD_ROLE"], "left")
+    """Closing rows with their movements: equal contract (the join key, so
+    the contract partitioning of both sides is reused), client (NULL never
+    matches) and role (checked on the matched rows)."""
+    mv = monthly_movements(panel, d).select(
+        F.col("ID_CONTRACT").alias("_mc"), F.col("ID_CLT_EXPO").alias("_ml"), F.col("CD_ROLE").alias("_mr"),
+        "MVT_FIN_TOT_CLT", "MAX_MT_FIN_L12M_CLT")
+    same = F.coalesce((F.col("ID_CLT_EXPO") == F.col("_ml")) & (F.col("CD_ROLE") == F.col("_mr")), F.lit(False))
+    return closing.join(mv, (F.col("ID_CONTRACT") == F.col("_mc")) & same, "left").drop("_mc", "_ml", "_mr")
 
 
 # --- jobs over a data folder ----------------------------------------------------------

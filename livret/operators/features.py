@@ -515,7 +515,7 @@ def risk_features(panel: DataFrame, d="2021-06-30", names: list[str] | None = No
         "_kc", F.lit(month_number_of(d)) - month_number(F.col("h__created")))
     ctr = _levelled(cbase, cctx, by_grain["ctr"], [CTR, "_kc"])
 
-    k0 = (window.where(F.col("k") == 0).groupBy(CTR, CLT)
+    k0 = (window.where(F.col("k") == 0).repartition(CTR).groupBy(CTR, CLT)
           .agg(F.max("TOP_CP_CTR").alias("TOP_CP_CTR"), F.max("TOP_CL_CTR").alias("TOP_CL_CTR")))
     base = k0.join(ctr, CTR).where(F.col("_kc").isNull() | (F.col("_kc") >= 0))
     out = base

@@ -43,8 +43,11 @@ def risk_snapshot(panel: DataFrame, default_event: DataFrame, code_list: DataFra
     df = with_movements(df, panel, d)
     df = with_segments(df)
     features = feat.risk_features(panel, d, feat.ALL_FEATURES, params)
+    # joined on the contract (reusing the closing rows' partitioning); the
+    # client, NULL included, is checked on the contract's few matched rows
+    same_client = F.coalesce(df["ID_CLT_EXPO"].eqNullSafe(F.col("_fl")), F.lit(False))
     out = df.join(features.withColumnRenamed("ID_CONTRACT", "_fc").withColumnRenamed("ID_CLT_EXPO", "_fl"),
-                  (df["ID_CONTRACT"] == F.col("_fc")) & df["ID_CLT_EXPO"].eqNullSafe(F.col("_fl")), "left")
+                  (df["ID_CONTRACT"] == F.col("_fc")) & same_client, "left")
     return out.drop("_fc", "_fl")
 
 
