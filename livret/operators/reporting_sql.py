@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reporting jobs, over the tables
+"""Expected-result SQL (DuckDB dialect) for the reporting jobs, over the tables
 registered as views under their own names.  Tests compare each job with
 its statement."""
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the closing-row lookups, default
+"""Expected-result SQL (DuckDB dialect) for the closing-row lookups, default
 roll-ups and column jobs at closing 2021-06-30."""
 
 CLOSING = """

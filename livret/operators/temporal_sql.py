@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the valid-time jobs at 2021-06-30."""
+"""Expected-result SQL (DuckDB dialect) for the valid-time jobs at 2021-06-30."""
 
 VALID_AS_OF = """
 SELECT * FROM contract_version

@@ -1,4 +1,4 @@
-"""Running reference SQL in DuckDB over the same Parquet tables and
+"""Running expected-result SQL in DuckDB over the same Parquet tables and
 comparing results with Spark's as multisets."""
 
 import datetime as dt
