@@ -204,3 +204,9 @@ def apply_layout(raw: DataFrame, layout) -> DataFrame:
         out = value if isinstance(dtype, StringType) else value.try_cast(dtype)
         cols.append(out.alias(name.lower(), metadata=meta))
     return raw.select(*cols)
+
+
+def constraint_audit_job(spark, folder):
+    """Audit of the four bank tables of a data folder."""
+    from livret.sources.tables import read_table
+    return constraint_audit({t: read_table(spark, folder, t) for t in TABLES})
