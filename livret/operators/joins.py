@@ -25,6 +25,8 @@ def broadcast_all_if_small(frames: dict[str, DataFrame],
                            max_rows: int = DEFAULT_BROADCAST_ROWS) -> dict[str, DataFrame]:
     """``broadcast_if_small`` for several frames with one counting job."""
     from functools import reduce
+    if not frames:
+        return {}
     parts = [df.limit(max_rows + 1).groupBy().count().select(F.lit(name).alias("name"), "count")
              for name, df in frames.items()]
     sizes = {r["name"]: r["count"] for r in reduce(DataFrame.unionByName, parts).collect()}
