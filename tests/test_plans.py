@@ -1,7 +1,6 @@
 """The validated reload, the monthly panel partition and the two streams."""
 
 import datetime as dt
-import os
 import tempfile
 
 from pyspark.sql import functions as F

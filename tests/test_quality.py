@@ -4,7 +4,6 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from livret.operators import quality
 from livret.operators.quality_sql import CONSTRAINT_AUDIT
