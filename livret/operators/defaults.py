@@ -204,7 +204,7 @@ def monthly_movements(panel: DataFrame, d="2021-06-30", months: int = 12) -> Dat
     rows = (panel.where((F.col("DT_CLOSING") >= F.lit(month_start(d, months - 1)))
                         & (F.col("DT_CLOSING") <= F.lit(month_end(d))))
             .select("ID_CONTRACT", "ID_CLT_EXPO", "CD_ROLE", "DT_CLOSING", "MVT_OUTSTANDING", "MVT_CASH_FINANCING")
-            .repartition("ID_CONTRACT").distinct())
+            .distinct())
     a, b = F.col("MVT_OUTSTANDING"), F.col("MVT_CASH_FINANCING")
     mvt = F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
     monthly = (rows.withColumn("_m", month_number(F.col("DT_CLOSING")))

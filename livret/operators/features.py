@@ -415,16 +415,18 @@ def _bounded(slots: DataFrame, hist: DataFrame, key: str, used: dict, created: s
 
 def _contract_history(history: DataFrame) -> DataFrame:
     """Per contract over all history: earliest creation date and latest
-    payment date on rows from the creation month on (one shuffle: the
-    window and the aggregate share the contract partitioning; a contract's
-    rows are bounded by its lifetime)."""
-    created = F.min("DT_CREATION_CTR").over(Window.partitionBy(CTR))
-    rows = (history.select(CTR, "DT_CLOSING", "DT_CREATION_CTR", "DT_LAST_PAYMENT_CTR")
-            .withColumn("h__created", created))
-    after_creation = (F.col("h__created").isNull()
-                      | (month_number(F.col("DT_CLOSING")) >= month_number(F.col("h__created"))))
+    payment date on rows from the creation month on.
+
+    Rows are first reduced to one per contract and month (map-side partial
+    aggregation, so copies of a row collapse before any shuffle); the
+    window then sees at most one row per month of a contract's life."""
+    monthly = (history.withColumn("_m", month_number(F.col("DT_CLOSING"))).groupBy(CTR, "_m")
+               .agg(F.min("DT_CREATION_CTR").alias("_created"), F.max("DT_LAST_PAYMENT_CTR").alias("_paid")))
+    created = F.min("_created").over(Window.partitionBy(CTR))
+    rows = monthly.withColumn("h__created", created)
+    after_creation = F.col("h__created").isNull() | (F.col("_m") >= month_number(F.col("h__created")))
     return rows.groupBy(CTR).agg(F.max("h__created").alias("h__created"),
-                                 F.max(F.when(after_creation, F.col("DT_LAST_PAYMENT_CTR"))).alias("h__last_payment"))
+                                 F.max(F.when(after_creation, F.col("_paid"))).alias("h__last_payment"))
 
 
 def _client_history(history: DataFrame) -> DataFrame:
@@ -515,7 +517,7 @@ def risk_features(panel: DataFrame, d="2021-06-30", names: list[str] | None = No
         "_kc", F.lit(month_number_of(d)) - month_number(F.col("h__created")))
     ctr = _levelled(cbase, cctx, by_grain["ctr"], [CTR, "_kc"])
 
-    k0 = (window.where(F.col("k") == 0).repartition(CTR).groupBy(CTR, CLT)
+    k0 = (window.where(F.col("k") == 0).groupBy(CTR, CLT)
           .agg(F.max("TOP_CP_CTR").alias("TOP_CP_CTR"), F.max("TOP_CL_CTR").alias("TOP_CL_CTR")))
     base = k0.join(ctr, CTR).where(F.col("_kc").isNull() | (F.col("_kc") >= 0))
     out = base

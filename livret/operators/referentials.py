@@ -28,10 +28,11 @@ HIGH_OFF_BALANCE = 30000
 def closing_rows(panel: DataFrame, d="2021-06-30") -> DataFrame:
     """Panel rows of d's month, one per (contract, role, closing date).
     Panel rows equal on that key are copies, so removing exact repeats
-    leaves one row per key.  The rows are partitioned by contract once; the
-    de-duplication and every later join on the contract reuse it."""
+    leaves one row per key.  ``distinct`` removes copies on the map side
+    first, so even a row copied very many times never lands whole in one
+    task."""
     d = as_date(d)
-    return panel.where(in_month(F.col("DT_CLOSING"), d)).repartition("ID_CONTRACT").distinct()
+    return panel.where(in_month(F.col("DT_CLOSING"), d)).distinct()
 
 
 def code_lists(code_list: DataFrame) -> DataFrame:

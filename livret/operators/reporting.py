@@ -422,7 +422,8 @@ def current_advisor(portefeuille: DataFrame, commercial: DataFrame) -> DataFrame
 
 def sort_single(client: DataFrame, portefeuille: DataFrame) -> DataFrame:
     """Clients with their assignments, by name (case, accents and trailing
-    spaces ignored)."""
+    spaces ignored); the key columns after the name keep a much-repeated
+    name from landing in one range partition."""
     return (client.select("no_client", "nom").join(portefeuille, "no_client")
             .orderBy(name_key("nom"), "no_client", "no_commercial", "date_attribution")
             .select("no_client", "nom", "no_commercial", "date_attribution"))
@@ -431,9 +432,11 @@ def sort_single(client: DataFrame, portefeuille: DataFrame) -> DataFrame:
 def sort_multi(client: DataFrame, portefeuille: DataFrame, commercial: DataFrame) -> DataFrame:
     """Advisor name, client name and date, by advisor then client name."""
     adv = broadcast_if_small(commercial.select("no_commercial", F.col("nom").alias("advisor_nom")))
+    # key columns after the names spread a much-repeated name over range partitions
     return (portefeuille.join(client.select("no_client", F.col("nom").alias("client_nom")), "no_client")
             .join(adv, "no_commercial")
-            .orderBy(name_key("advisor_nom"), name_key("client_nom"), "date_attribution")
+            .orderBy(name_key("advisor_nom"), name_key("client_nom"), "date_attribution", "no_client",
+                     "no_commercial")
             .select("advisor_nom", "client_nom", "date_attribution"))
 
 
