@@ -19,17 +19,22 @@ _DIRECTIONS = {
 }
 
 
-def split_row_number(df: DataFrame, partition_by: list[str], split_by: list[tuple[str, str]],
+def split_row_number(df: DataFrame, partition_by: list[str], split_by: list[tuple],
                      then_by: list[Column], name: str = "row_number") -> DataFrame:
     """Add ``name`` = position of each row in its ``partition_by`` group
     under the order ``split_by`` then ``then_by``.
 
     ``split_by`` is a list of (column, direction) pairs, the leading part
-    of the order; ``then_by`` the rest, ending with a unique key.  Sub-group
-    keys compare null-safely.
+    of the order, optionally (name, direction, expression) where the
+    expression orders consistently with the rest of the order (a leading
+    substring of the next key, for instance); ``then_by`` is the rest,
+    ending with a unique key.  Sub-group keys compare null-safely.
     """
-    split_cols = [c for c, _ in split_by]
-    split_order = [_DIRECTIONS[d](F.col(c)) for c, d in split_by]
+    for item in split_by:
+        if len(item) == 3:
+            df = df.withColumn(item[0], item[2])
+    split_cols = [item[0] for item in split_by]
+    split_order = [_DIRECTIONS[item[1]](F.col(item[0])) for item in split_by]
     keys = partition_by + split_cols
     local = df.withColumn("_local", F.row_number().over(Window.partitionBy(*keys).orderBy(*then_by)))
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
@@ -38,5 +43,6 @@ def split_row_number(df: DataFrame, partition_by: list[str], split_by: list[tupl
                .select(*[F.col(k).alias(f"_o_{k}") for k in keys], "_offset"))
     cond = [local[k].eqNullSafe(offsets[f"_o_{k}"]) for k in keys]
     joined = local.join(offsets, cond)
+    derived = [item[0] for item in split_by if len(item) == 3]
     return (joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-            .drop("_local", "_offset", *[f"_o_{k}" for k in keys]))
+            .drop("_local", "_offset", *[f"_o_{k}" for k in keys], *derived))

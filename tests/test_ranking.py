@@ -18,6 +18,16 @@ def test_split_row_number_equals_window(spark):
         sorted(map(tuple, exp.select("g", "a", "b", "u", "rn").collect()), key=str)
 
 
+def test_split_on_key_prefix_equals_window(spark):
+    rows = [("g", f"K{i % 37:04d}{i:03d}", i % 2) for i in range(300)] + [("h", None, 0), ("h", "A", 1)]
+    df = spark.createDataFrame(rows, "g string, k string, u int")
+    got = split_row_number(df, ["g"], [("_p", "asc", F.substring("k", 1, 3))], [F.col("k").asc(), F.col("u")], "rn")
+    w = Window.partitionBy("g").orderBy(F.col("k").asc(), F.col("u"))
+    exp = df.withColumn("rn", F.row_number().over(w))
+    assert got.columns == exp.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, exp.collect()), key=str)
+
+
 def test_rank_one_per_client_month(spark, odd):
     out = rank_client_month(spark.read.parquet(f"{odd}/risk_panel.parquet"))
     ones = out.where("RANK_CLT = 1").groupBy("ID_CLT_EXPO", F.year("DT_CLOSING"), F.month("DT_CLOSING")).count()
