@@ -626,3 +626,26 @@ def assignment_advisors_job(spark, folder):
     """Every assignment with its advisor's name."""
     return assignments_with_advisor(*_tables(spark, folder, "portefeuille", "commercial")).select(
         "no_commercial", "no_client", "date_attribution", "nom")
+
+
+def advisor_portfolio(commercial: DataFrame, portefeuille: DataFrame, compte: DataFrame) -> DataFrame:
+    """Every advisor with the clients it currently advises (its assignments
+    on each client's latest date), their account rows and total balance;
+    zeros when none.  Owner totals are aggregated before the join and the
+    per-advisor sums are partial aggregates, so the advisor assigned to
+    every client costs no single task its whole portfolio."""
+    current = latest_assignments(portefeuille).select("no_commercial", "no_client").distinct()
+    per_client = _owner_totals(compte)
+    sums = (current.join(per_client, "no_client", "left").groupBy("no_commercial")
+            .agg(F.count(F.lit(1)).alias("nb_clients"),
+                 F.sum(F.coalesce(F.col("nb_comptes"), F.lit(0))).alias("nb_comptes"),
+                 F.sum("solde_total").alias("solde_total")))
+    return commercial.join(sums, "no_commercial", "left").select(
+        "no_commercial", "nom",
+        F.coalesce(F.col("nb_clients"), F.lit(0)).cast("bigint").alias("nb_clients"),
+        F.coalesce(F.col("nb_comptes"), F.lit(0)).cast("bigint").alias("nb_comptes"),
+        F.coalesce(F.col("solde_total"), F.lit(0)).cast("decimal(20,2)").alias("solde_total"))
+
+
+def advisor_portfolio_job(spark, folder):
+    return advisor_portfolio(*_tables(spark, folder, "commercial", "portefeuille", "compte"))

@@ -145,3 +145,14 @@ ASSIGNMENT_ADVISORS = """
 SELECT p.no_commercial, p.no_client, p.date_attribution, m.nom FROM portefeuille p JOIN commercial m USING (no_commercial)"""
 SINK_PARQUET = "SELECT * FROM compte"
 SCAN_PARQUET = "SELECT * FROM default_event"
+ADVISOR_PORTFOLIO = """
+WITH cur AS (SELECT DISTINCT p.no_commercial, p.no_client FROM portefeuille p
+             WHERE p.date_attribution = (SELECT max(q.date_attribution) FROM portefeuille q
+                                         WHERE q.no_client = p.no_client)),
+tot AS (SELECT no_client, count(*) AS n, sum(solde) AS s FROM compte GROUP BY no_client),
+adv AS (SELECT cur.no_commercial, count(*) AS nb_clients, sum(coalesce(tot.n, 0)) AS nb_comptes,
+               sum(tot.s) AS solde_total
+        FROM cur LEFT JOIN tot USING (no_client) GROUP BY cur.no_commercial)
+SELECT m.no_commercial, m.nom, coalesce(adv.nb_clients, 0) AS nb_clients, coalesce(adv.nb_comptes, 0) AS nb_comptes,
+       CAST(coalesce(adv.solde_total, 0) AS DECIMAL(20,2)) AS solde_total
+FROM commercial m LEFT JOIN adv USING (no_commercial)"""

@@ -168,3 +168,16 @@ def segment_lgd_default_job(spark, folder):
 def closing_segments_job(spark, folder):
     return with_segments(_flags_from_folder(spark, folder)).select(
         *CLOSING_KEY, "PRESEGMENT_PD", "PRESEGMENT_CF", "ID_MODELE_LGD", "PRESEGMENT_LGDD", "PERIMETRE_LGDD")
+
+
+def segment_summary(segments: DataFrame) -> DataFrame:
+    """Closing rows, total outstanding balance and defaulted rows per
+    (PD pre-segment, CF pre-segment)."""
+    return segments.groupBy("PRESEGMENT_PD", "PRESEGMENT_CF").agg(
+        F.count(F.lit(1)).alias("nb_rows"),
+        F.sum("ENCOURS_CTR").cast("decimal(38,2)").alias("encours_total"),
+        F.sum("TOP_DEFAUT").cast("bigint").alias("nb_defaut"))
+
+
+def segment_summary_job(spark, folder):
+    return segment_summary(with_segments(_flags_from_folder(spark, folder)))

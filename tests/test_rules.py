@@ -37,3 +37,12 @@ def test_segments_first_match(spark):
     assert [r["PRESEGMENT_LGDD"] for r in out] == ["CARTE_ACTIVE", "CARTE_ACTIVE", "CARTE_ACTIVE",
                                                    "CARTE_INACTIVE", "AMORT_AUTO", "AMORT", "AUTRE"]
     assert [r["PERIMETRE_LGDD"] for r in out] == [1, 0, 0, 0, 1, 0, 0]
+
+
+def test_segment_summary_adds_up(spark, small):
+    flags = rules._flags_from_folder(spark, small)
+    seg = rules.with_segments(flags)
+    summary = rules.segment_summary(seg)
+    assert summary.agg({"nb_rows": "sum"}).first()[0] == seg.count()
+    pd_defaut = summary.where("PRESEGMENT_PD = 'DEFAUT'").agg({"nb_rows": "sum"}).first()[0] or 0
+    assert pd_defaut == seg.where("TOP_DEFAUT = 1").count()
