@@ -113,6 +113,9 @@ def closing_dates(panel: DataFrame) -> DataFrame:
 
 
 # --- jobs over a data folder ----------------------------------------------------------
+# Each ``<name>_job(spark, folder)`` reads the tables it needs from ``folder`` (stored as
+# ``<table>.parquet``) and applies ``<name>`` with its default parameters (closing date
+# 2021-06-30 where one applies).
 
 def _read(spark, folder, name):
     from livret.sources.tables import read_table

@@ -440,7 +440,10 @@ def sort_multi(client: DataFrame, portefeuille: DataFrame, commercial: DataFrame
             .select("advisor_nom", "client_nom", "date_attribution"))
 
 
-# --- jobs over a data folder ---------------------------------------------------------
+# --- jobs over a data folder ----------------------------------------------------------
+# Each ``<name>_job(spark, folder)`` reads the tables it needs from ``folder`` (stored as
+# ``<table>.parquet``) and applies ``<name>`` with its default parameters (closing date
+# 2021-06-30 where one applies).
 
 def project_columns_job(spark, folder):
     return project_columns(read_table(spark, folder, "client"))

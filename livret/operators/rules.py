@@ -139,6 +139,9 @@ def closing_flags(panel: DataFrame, default_event: DataFrame, code_list: DataFra
 
 
 # --- jobs over a data folder ----------------------------------------------------------
+# Each ``<name>_job(spark, folder)`` reads the tables it needs from ``folder`` (stored as
+# ``<table>.parquet``) and applies ``<name>`` with its default parameters (closing date
+# 2021-06-30 where one applies).
 
 def _flags_from_folder(spark, folder):
     from livret.operators.referentials import read_product_tree

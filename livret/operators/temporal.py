@@ -130,7 +130,10 @@ def loan_case_as_of(contract_version: DataFrame, relation_version: DataFrame,
     return ctr.join(rel, "id_ctr").join(clt, "id_clt").select(*LOAN_CASE_COLUMNS)
 
 
-# --- jobs over a data folder -------------------------------------------------------
+# --- jobs over a data folder ----------------------------------------------------------
+# Each ``<name>_job(spark, folder)`` reads the tables it needs from ``folder`` (stored as
+# ``<table>.parquet``) and applies ``<name>`` with its default parameters (closing date
+# 2021-06-30 where one applies).
 
 def _versions(spark, folder, name):
     from livret.sources.tables import read_table

@@ -105,6 +105,9 @@ def stringify_rows(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
 
 # --- jobs over a data folder ----------------------------------------------------------
+# Each ``<name>_job(spark, folder)`` reads the tables it needs from ``folder`` (stored as
+# ``<table>.parquet``) and applies ``<name>`` with its default parameters (closing date
+# 2021-06-30 where one applies).
 
 def sink_fixed_width_job(spark, folder, target: str | None = None, max_files: int = 10):
     """Export the clients as fixed-width lines (at most ``max_files`` files)
