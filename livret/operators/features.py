@@ -429,12 +429,19 @@ def _contract_history(history: DataFrame) -> DataFrame:
                                  F.max(F.when(after_creation, F.col("_paid"))).alias("h__last_payment"))
 
 
-def _client_history(history: DataFrame) -> DataFrame:
+def _client_contracts(history: DataFrame) -> DataFrame:
+    """Per (client, contract) over all history: the earliest client and
+    contract creation dates.  Serves both the client history and the
+    contracts a client ever held (one scan; the shuffle is reused)."""
+    return (history.where(F.col(CLT).isNotNull()).groupBy(CLT, CTR)
+            .agg(F.min("DT_CREATION_CLT").alias("_clt_created"), F.min("DT_CREATION_CTR").alias("_ctr_created")))
+
+
+def _client_history(pairs: DataFrame) -> DataFrame:
     """Per client over all history: earliest client creation date and the
     earliest creation date of any of its contracts."""
-    return (history.where(F.col(CLT).isNotNull()).groupBy(CLT)
-            .agg(F.min("DT_CREATION_CLT").alias("h__created"),
-                 F.min("DT_CREATION_CTR").alias("h__first_contract_created")))
+    return pairs.groupBy(CLT).agg(F.min("_clt_created").alias("h__created"),
+                                  F.min("_ctr_created").alias("h__first_contract_created"))
 
 
 def _needed(names: list[str]) -> list[str]:
@@ -525,7 +532,7 @@ def risk_features(panel: DataFrame, d="2021-06-30", names: list[str] | None = No
     if by_grain["clt"]:
         lctx = _Ctx("clt", params, d, REGISTRY)
         _probe(lctx, by_grain["clt"])
-        lhist = _client_history(history)
+        lhist = _client_history(_client_contracts(history))
         lslots = _slot_aggregate(window.where(F.col(CLT).isNotNull()), CLT, lctx.s.used)
         lbase = _bounded(lslots, lhist, CLT, lctx.s.used, "created", d)
         clt = _levelled(lbase, lctx, by_grain["clt"], [CLT])
@@ -538,7 +545,7 @@ def risk_features(panel: DataFrame, d="2021-06-30", names: list[str] | None = No
             F.sum("TOP_CL_CTR").cast("bigint").alias("r__NB_CL_CLT"),
             *([F.sum("SUM_PAY_L3M_CTR").alias("r__SUM_PAY_L3M_CLT")] if "SUM_PAY_L3M_CLT" in rollups else []))
         if "SUM_PAY_L6M_CLT" in rollups:
-            held = history.where((F.col(CLT).isNotNull()) & (F.col("k") >= 0)).select(CLT, CTR).distinct()
+            held = _client_contracts(history).select(CLT, CTR)
             six = (held.join(ctr.select(CTR, "SUM_PAY_L6M_CTR"), CTR)
                    .groupBy(CLT).agg(F.sum("SUM_PAY_L6M_CTR").alias("r__SUM_PAY_L6M_CLT")))
             roll = roll.join(six, CLT, "left")
