@@ -109,3 +109,19 @@ def test_named_csv_round_trip(spark, odd):
     assert _multiset(back) == _multiset(compte)
     sinks.write_named_csv(compte, f"{base}/csv", "compte", single_file=True)
     assert sorted(f for f in os.listdir(f"{base}/csv") if f.endswith(".csv")) == ["compte_00000.csv"]
+
+
+def test_json_referential_arrays(spark, small):
+    path = os.path.join(_scratch(), "ref")
+    os.makedirs(path)
+    rows = [r.asDict(recursive=True) for r in spark.read.parquet(f"{small}/code_list.parquet").collect()]
+    with open(os.path.join(path, "code_list.json"), "w") as f:
+        f.write(json.dumps(rows, indent=4))
+    tree = [{"CD_PROD_COM_LIST": ["P1", "P1"], "PRODNV1": "X", "PRODNV2": "Y", "PRODNV3": None}]
+    with open(os.path.join(path, "tree.json"), "w") as f:
+        f.write(json.dumps(tree, indent=2))
+    got = text.read_json_documents(spark, os.path.join(path, "code_list.json"), text.REFERENTIAL_SCHEMAS["code_list"])
+    assert sorted((r["TOP_PRESEG"], tuple(r["LIST"])) for r in got.collect()) == \
+        sorted((r["TOP_PRESEG"], tuple(r["LIST"])) for r in rows)
+    t = text.read_json_documents(spark, os.path.join(path, "tree.json"), text.REFERENTIAL_SCHEMAS["product_tree"])
+    assert [tuple(r) for r in t.collect()] == [(["P1", "P1"], "X", "Y", None)]
