@@ -29,3 +29,19 @@ def test_history_snapshot_carries_lists(spark, small):
     dates = row["DT_CLOSING_HISTO"]
     assert dates == sorted(dates, reverse=True) and dates[0] <= dt.date(2021, 6, 30)
     assert len(row["ENCOURS_CTR_HISTO"]) == len(dates) == len(row["ENCOURS_CTR_OBJECT"])
+
+
+def test_contract_histories_match_rows(spark, odd):
+    from livret.operators.history import contract_histories
+    panel = read_table(spark, odd, "risk_panel")
+    got = {r["ID_CONTRACT"]: r for r in contract_histories(panel).collect()}
+    rows = {}
+    for r in panel.where("CD_ROLE = 'HOLDER' AND DT_CLOSING <= DATE'2021-06-30'").select(
+            "ID_CONTRACT", "DT_CLOSING", "ENCOURS_CTR").distinct().collect():
+        rows.setdefault(r["ID_CONTRACT"], []).append((r["DT_CLOSING"], r["ENCOURS_CTR"]))
+    assert set(got) == set(rows)
+    for c, entries in rows.items():
+        entries.sort(key=lambda e: e[0], reverse=True)
+        assert got[c]["DT_CLOSING_HISTO"] == [e[0] for e in entries]
+        assert got[c]["ENCOURS_CTR_HISTO"] == [e[1] for e in entries]
+        assert [(o["DT_CLOSING"], o["value"]) for o in got[c]["ENCOURS_CTR_OBJECT"]] == entries
