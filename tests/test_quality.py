@@ -71,3 +71,10 @@ def test_apply_layout_types_and_metadata(spark):
     assert out.schema["nom"].metadata == {"comment": "nom", "maxLength": 45}
     short = quality.apply_layout(raw, [("NO_CLIENT", "n", "n", 9)])
     assert short.dtypes == [("no_client", "int")]
+
+
+def test_assign_keys_from_empty(spark):
+    existing = spark.createDataFrame([], "k bigint, v string")
+    new = spark.createDataFrame([("a",), ("b",), ("a",)], "v string")
+    out = quality.assign_keys(existing, new, "k")
+    assert sorted(r["k"] for r in out.collect()) == [1, 2, 3]

@@ -125,3 +125,11 @@ def test_json_referential_arrays(spark, small):
         sorted((r["TOP_PRESEG"], tuple(r["LIST"])) for r in rows)
     t = text.read_json_documents(spark, os.path.join(path, "tree.json"), text.REFERENTIAL_SCHEMAS["product_tree"])
     assert [tuple(r) for r in t.collect()] == [(["P1", "P1"], "X", "Y", None)]
+
+
+def test_stringify_rows_blanks_null_text(spark):
+    # made-up client rows with NULL, the text null, the text NULL and spaces
+    df = spark.createDataFrame([(1, "null", None, "NULL"), (2, " x ", "Null", "")],
+                               "no_client bigint, nom string, email string, commentaire string")
+    out = sinks.stringify_rows(df, "no_client", ["no_client", "nom", "email", "commentaire"]).collect()
+    assert [r["fields"] for r in out] == [["1", "", "", "NULL"], ["2", " x ", "Null", ""]]
