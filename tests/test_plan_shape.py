@@ -41,3 +41,11 @@ def test_feature_scan_reads_only_used_columns(spark, small):
 def test_slot_aggregates_are_hash_based(spark, small):
     df = features.risk_features(read_table(spark, small, "risk_panel"))
     assert "SortAggregate" not in _plan(df)
+
+
+def test_rank_window_is_split_below_client_month(spark, small):
+    plan = _plan(history.rank_client_month(read_table(spark, small, "risk_panel")))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows
+    row_number = [w for w in windows if "row_number()" in w]
+    assert row_number and all("_ctr_prefix" in w and "DT_CREATION_CTR" in w for w in row_number)
