@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from livret.llm.slices import slice_of
 from livret.sources.tables import read_table
 
 PIECE_CHARS = 32
 #: Documents that one window holds when neighbours are looked up.
 WINDOW_DOCUMENTS = 2000
-MAX_WINDOWS = 50_000
 
 
 def fingerprint(text: Column) -> Column:
@@ -87,22 +87,13 @@ def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
     the window before it, so no window grows with the table.
     """
     ids = documents.select("doc_id")
-    windows = min(MAX_WINDOWS, ids.count() // WINDOW_DOCUMENTS + 1)
-    cuts = []
-    if windows > 1:
-        shares = [i / windows for i in range(1, windows)]
-        cuts = sorted(set(ids.select(F.percentile_approx("doc_id", shares, 10 * windows)).first()[0] or []))
-    bounds = F.lit(cuts) if cuts else F.array().cast("array<bigint>")
-    steps = [1 << i for i in reversed(range(len(cuts).bit_length()))] or [0]
-    # Binary search: how many bounds lie below the id.
-    window = F.aggregate(F.lit(steps), F.lit(0), lambda at, step: F.when(
-        F.get(bounds, at + step - 1) < F.col("doc_id"), at + step).otherwise(at))
+    window, n_windows = slice_of(ids, "doc_id", WINDOW_DOCUMENTS)
     tops = {r["window"]: r["top"] for r in ids.groupBy(window.alias("window")).agg(F.max("doc_id").alias("top")).collect()
             if r["top"] is not None}
     order = sorted(tops)
     before = dict(zip(order, order[1:] + order[:1]))
-    first_ids = F.lit([tops.get(i, -1) for i in range(len(cuts) + 1)]).cast("array<bigint>")
-    lenders = F.lit([before.get(i, 0) for i in range(len(cuts) + 1)])
+    first_ids = F.lit([tops.get(i, -1) for i in range(n_windows)]).cast("array<bigint>")
+    lenders = F.lit([before.get(i, 0) for i in range(n_windows)])
     own = F.struct(F.col("window"), F.lit(False).alias("lent"))
     lent = F.struct(F.get(lenders, F.col("window")).alias("window"), F.lit(True).alias("lent"))
     placed = documents.withColumn("window", window).withColumn("place", F.explode(

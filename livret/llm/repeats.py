@@ -201,8 +201,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, phrase: int
     named = F.expr(f"filter(sequence(0, {buckets - 1}), b -> getbit(array({', '.join(f'wing{i}' for i in range(WINGS // 64))})"
                    f"[CAST(b % {WINGS} DIV 64 AS INT)], b % 64) = 1)")
     dealt = found.select(F.explode(named).alias("bucket"), F.col("doc_id").alias("first_id"), "words")
-    # Half a window, so that every window holds a whole phrase wherever it starts.
-    block = (window + 1) // 2
+    # A phrase of this many words starts often enough that every window holds a whole one.
+    block = max(1, window // 4)
     fields = with_fields(documents.schema, "kept string, n_words bigint, n_removed bigint")
 
     def clean(own: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
