@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: A worker forgets its words beyond this number, which bounds its memory.
-MAX_WORDS = 1_000_000
+#: A worker forgets its words beyond this number, which bounds its memory to some 100 MB.
+MAX_WORDS = 3_000_000
 
 
 class WordEncoder:
@@ -43,27 +43,35 @@ class WordEncoder:
         return self._ids[take], np.diff(ends[offsets - offsets[0]])
 
     def _forget(self) -> None:
-        self._at: dict[str, int] = {}
+        # Words are known by a 64-bit hash, sorted; at this number no two share one.
+        self._hashes, self._numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self._starts = self._sizes = np.zeros(0, np.int64)
         self._ids = np.zeros(0, np.uint32)
 
     def _find(self, words: list[str]) -> np.ndarray:
-        """Where the ids of each word are kept."""
-        at = list(map(self._at.get, words))
-        new = [w for w, known in zip(words, at) if known is None]
-        if new and len(self._at) + len(new) > self.max_words:
+        """The number of each of the distinct ``words``, under which its ids are kept."""
+        import xxhash
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        if len(self._hashes) + len(words) > self.max_words:
             self._forget()
-            new = words
-        if new:
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new))
-            first = len(self._ids)
-            self._at.update(zip(new, range(len(self._at), len(self._at) + len(new))))
-            self._ids = np.concatenate([self._ids, np.array(encoding.ids, np.uint32)])
-            self._starts = np.concatenate([self._starts, first + np.cumsum(sizes) - sizes])
+        at = np.searchsorted(self._hashes, hashes)
+        new = np.ones(len(words), bool)
+        inside = at < len(self._hashes)
+        new[inside] = self._hashes[at[inside]] != hashes[inside]
+        if new.any():
+            missing = np.flatnonzero(new)
+            missing = missing[np.argsort(hashes[missing])]
+            encoding = self._tokenizer.encode([words[i] for i in missing.tolist()], is_pretokenized=True,
+                                              add_special_tokens=False)
+            sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(missing))
+            numbers = np.arange(len(missing)) + len(self._sizes)
+            self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(sizes) - sizes])
             self._sizes = np.concatenate([self._sizes, sizes])
-            at = list(map(self._at.get, words))
-        return np.array(at, np.int64)
+            self._ids = np.concatenate([self._ids, np.array(encoding.ids, np.uint32)])
+            self._hashes = np.insert(self._hashes, at[missing], hashes[missing])
+            self._numbers = np.insert(self._numbers, at[missing], numbers)
+            at = np.searchsorted(self._hashes, hashes)
+        return self._numbers[at]
 
 
 @lru_cache(maxsize=1)
