@@ -67,12 +67,29 @@ def pruned_graph(rows: np.ndarray) -> list[np.ndarray]:
     return np.split(j, np.searchsorted(i, np.arange(1, len(rows))))
 
 
-def search(rows: np.ndarray, graph: list[np.ndarray], start: int, query: int, threshold: float) -> np.ndarray:
-    """Rows found within ``threshold`` of row ``query``: greedily from ``start``, then outwards."""
+def medoids(rows: np.ndarray, graph: list[np.ndarray]) -> np.ndarray:
+    """The most central row of each connected part of a graph, so that every row can be reached."""
+    found, seen = [], np.zeros(len(rows), bool)
+    for first in range(len(rows)):
+        if not seen[first]:
+            seen[first], part = True, [first]
+            for node in part:
+                new = graph[node][~seen[graph[node]]]
+                seen[new] = True
+                part.extend(new.tolist())
+            found.append(part[int((rows[part] @ rows[part].mean(axis=0)).argmax())])
+    return np.array(found, np.int64)
+
+
+def search(rows: np.ndarray, graph: list[np.ndarray], starts: np.ndarray, query: int, threshold: float) -> np.ndarray:
+    """Rows found within ``threshold`` of row ``query``: greedily from ``starts``, then outwards."""
     seen = np.zeros(len(rows), bool)
-    seen[start] = True
-    alike = float(rows[start] @ rows[query])
-    waiting, best, found = [(-alike, start)], [alike], []
+    seen[starts] = True
+    alike = rows[starts] @ rows[query]
+    nearest = np.argsort(-alike, kind="stable")
+    nearest = nearest[:max(BEAM, int((alike >= threshold - SLACK).sum()))]
+    waiting = list(zip((-alike[nearest]).tolist(), starts[nearest].tolist()))
+    best, found = sorted(alike[nearest[:BEAM]].tolist()), []
     while waiting:
         alike, node = heapq.heappop(waiting)
         # Beyond the beam, only what is near the range is followed.
@@ -136,7 +153,7 @@ def near_pairs(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     while True:
         pairs = _searched(vectors, centres, overlap, threshold)
         hit = true.join(pairs, ["a", "b"], "left_semi").count()
-        if hit >= RECALL * n_true or overlap >= max(map(len, centres.value.values())):
+        if hit >= RECALL * n_true or overlap >= max(map(len, centres.value.values()), default=0):
             return pairs
         overlap *= 2
 
@@ -165,8 +182,8 @@ def _searched(vectors: DataFrame, centres, overlap: int, threshold: float) -> Da
             around = np.asarray(around, np.int64)
             at = order[np.minimum(np.searchsorted(ids, around, sorter=order), len(ids) - 1)]
             graph.append(at[ids[at] == around])
-        medoid = int((rows @ rows.mean(axis=0)).argmax())
-        found = [(i, j) for i in range(len(ids)) for j in search(rows, graph, medoid, i, threshold).tolist()]
+        starts = medoids(rows, graph)
+        found = [(i, j) for i in range(len(ids)) for j in search(rows, graph, starts, i, threshold).tolist()]
         i, j = np.array(found, np.int64).reshape(-1, 2).T
         near = np.einsum("ij,ij->i", rows[i], rows[j]) >= threshold
         a, b = ids[i[near]], ids[j[near]]
