@@ -257,18 +257,18 @@ def attach_defaults_job(spark, folder):
 
 
 def attach_default_sequence_job(spark, folder):
-    closing = closing_rows(_read(spark, folder, "risk_panel"))
+    closing = closing_rows(_read(spark, folder, "risk_panel"), columns=())
     df = with_default_sequence(closing, _read(spark, folder, "default_event"))
     return df.select("ID_CONTRACT", "CD_ROLE", "DT_CLOSING", "CD_REF_MOMENT", "TOP_NON_CURE")
 
 
 def attach_movements_job(spark, folder):
     panel = _read(spark, folder, "risk_panel")
-    df = with_movements(closing_rows(panel), panel)
+    df = with_movements(closing_rows(panel, columns=("ID_CLT_EXPO",)), panel)
     return df.select("ID_CONTRACT", "CD_ROLE", "DT_CLOSING", "MVT_FIN_TOT_CLT", "MAX_MT_FIN_L12M_CLT")
 
 
 def lgd_default_scope_job(spark, folder):
-    closing = closing_rows(_read(spark, folder, "risk_panel"))
+    closing = closing_rows(_read(spark, folder, "risk_panel"), columns=())
     df = with_defaults(closing, _read(spark, folder, "default_event"), _read(spark, folder, "code_list"))
     return df.select("ID_CONTRACT", "CD_ROLE", "DT_CLOSING", lgd_default_scope(df).alias("PERIMETRE_LGDD"))

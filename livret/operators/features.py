@@ -526,7 +526,9 @@ def risk_features(panel: DataFrame, d="2021-06-30", names: list[str] | None = No
 
     k0 = (window.where(F.col("k") == 0).groupBy(CTR, CLT)
           .agg(F.max("TOP_CP_CTR").alias("TOP_CP_CTR"), F.max("TOP_CL_CTR").alias("TOP_CL_CTR")))
-    base = k0.join(ctr, CTR).where(F.col("_kc").isNull() | (F.col("_kc") >= 0))
+    base = k0.join(ctr, CTR)
+    if not set(names) <= set(FAMILIES["tenure"]):  # tenure also covers contracts created after the closing month
+        base = base.where(F.col("_kc").isNull() | (F.col("_kc") >= 0))
     out = base
 
     if by_grain["clt"]:

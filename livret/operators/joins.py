@@ -1,38 +1,10 @@
-"""Join helpers: size-checked broadcasts and paired-key joins."""
+"""Joins on paired keys of different names."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup side, in rows, that is shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it has at most
-    ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows.  A larger side stays a
-    normal shuffled join, which adaptive execution may still turn into a
-    broadcast, or split when one key is hot.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def broadcast_all_if_small(frames: dict[str, DataFrame],
-                           max_rows: int = DEFAULT_BROADCAST_ROWS) -> dict[str, DataFrame]:
-    """``broadcast_if_small`` for several frames with one counting job."""
-    from functools import reduce
-    if not frames:
-        return {}
-    parts = [df.limit(max_rows + 1).groupBy().count().select(F.lit(name).alias("name"), "count")
-             for name, df in frames.items()]
-    sizes = {r["name"]: r["count"] for r in reduce(DataFrame.unionByName, parts).collect()}
-    return {name: (F.broadcast(df) if sizes[name] <= max_rows else df) for name, df in frames.items()}
-
-
 JOIN_TYPES = {
     "inner": "inner", "left": "left", "right": "right", "full": "full",
     "semi": "left_semi", "anti": "left_anti",

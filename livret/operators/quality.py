@@ -117,7 +117,7 @@ def assign_keys(existing: DataFrame, new: DataFrame, key: str) -> DataFrame:
         "_offset", F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
                               F.lit(0))).select("_part", "_offset")
     start = existing.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint")).scalar()
-    keyed = ids.join(F.broadcast(offsets), "_part").withColumn(key, start + F.col("_offset") + F.col("_pos") + 1)
+    keyed = ids.join(offsets, "_part").withColumn(key, start + F.col("_offset") + F.col("_pos") + 1)
     return keyed.select(key, *[c for c in new.columns if c != key])
 
 
@@ -176,9 +176,6 @@ def layout_type(fmt: str, length: int) -> DataType:
     return StringType()
 
 
-MAX_LAYOUT_FIELDS = 10_000
-
-
 def apply_layout(raw: DataFrame, layout) -> DataFrame:
     """Trim and type a raw all-text table by a layout of (name, comment,
     format, length) rows, in layout order.  Names are lower-cased, empty
@@ -189,9 +186,7 @@ def apply_layout(raw: DataFrame, layout) -> DataFrame:
     bounded by the number of columns and read on the driver.
     """
     if isinstance(layout, DataFrame):
-        layout = [tuple(r) for r in layout.limit(MAX_LAYOUT_FIELDS + 1).collect()]
-        if len(layout) > MAX_LAYOUT_FIELDS:
-            raise ValueError("layout has too many fields")
+        layout = [tuple(r) for r in layout.collect()]
     cols = []
     for name, comment, fmt, length in layout:
         length = int(float(length))

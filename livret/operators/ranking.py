@@ -1,10 +1,9 @@
 """Row numbering inside groups that may be very large.
 
-``row_number()`` over a window sends each whole group to one task.  When
-one key can hold a large share of the rows, ``split_row_number`` numbers
-the rows of each (group, split-prefix) sub-group locally and adds the
-number of rows of the earlier sub-groups, taken from a small count table.
-The result equals ``row_number()`` over the full order.
+``row_number()`` over a window sends each whole group to one task.  Here the
+rows are range-partitioned by the full order instead, so a large group is
+spread over partitions; each part is numbered where it lies, and the sizes of
+the group's earlier parts are added.  The result equals ``row_number()``.
 """
 
 from __future__ import annotations
@@ -12,37 +11,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_DIRECTIONS = {
-    "asc": lambda c: c.asc(), "desc": lambda c: c.desc(),
-    "asc_nulls_last": lambda c: c.asc_nulls_last(), "desc_nulls_first": lambda c: c.desc_nulls_first(),
-    "asc_nulls_first": lambda c: c.asc_nulls_first(), "desc_nulls_last": lambda c: c.desc_nulls_last(),
-}
+from livret.session import scratch_path
 
 
-def split_row_number(df: DataFrame, partition_by: list[str], split_by: list[tuple],
-                     then_by: list[Column], name: str = "row_number") -> DataFrame:
-    """Add ``name`` = position of each row in its ``partition_by`` group
-    under the order ``split_by`` then ``then_by``.
+def ranged_row_number(df: DataFrame, partition_by: list[str], order_by: list[Column],
+                      name: str = "row_number") -> DataFrame:
+    """Add ``name`` = position of each row in its ``partition_by`` group under
+    ``order_by``, which ends with a unique key.  NULL keys form a group.
 
-    ``split_by`` is a list of (column, direction) pairs, the leading part
-    of the order, optionally (name, direction, expression) where the
-    expression orders consistently with the rest of the order (a leading
-    substring of the next key, for instance); ``then_by`` is the rest,
-    ending with a unique key.  Sub-group keys compare null-safely.
+    The parts are written to the shared folder, so that a task that is run
+    again sees the same ones.
     """
-    for item in split_by:
-        if len(item) == 3:
-            df = df.withColumn(item[0], item[2])
-    split_cols = [item[0] for item in split_by]
-    split_order = [_DIRECTIONS[item[1]](F.col(item[0])) for item in split_by]
-    keys = partition_by + split_cols
-    local = df.withColumn("_local", F.row_number().over(Window.partitionBy(*keys).orderBy(*then_by)))
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*partition_by).orderBy(*split_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-               .select(*[F.col(k).alias(f"_o_{k}") for k in keys], "_offset"))
-    cond = [local[k].eqNullSafe(offsets[f"_o_{k}"]) for k in keys]
-    joined = local.join(offsets, cond)
-    derived = [item[0] for item in split_by if len(item) == 3]
-    return (joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-            .drop("_local", "_offset", *[f"_o_{k}" for k in keys], *derived))
+    path = scratch_path(df.sparkSession, "ranked_rows")
+    parts = df.repartitionByRange(*partition_by, *order_by).withColumn("_part", F.spark_partition_id())
+    parts.write.parquet(path)
+    parts = df.sparkSession.read.schema(parts.schema).parquet(path)
+    # One row per group and part: no more for a group than there are partitions.
+    earlier = Window.partitionBy(*partition_by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (parts.groupBy(*partition_by, "_part").agg(F.count(F.lit(1)).alias("_n"))
+               .select(*[F.col(k).alias(f"_o_{k}") for k in [*partition_by, "_part"]],
+                       F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")))
+    local = parts.withColumn("_local", F.row_number().over(Window.partitionBy(*partition_by, "_part").orderBy(*order_by)))
+    same = [local[k].eqNullSafe(offsets[f"_o_{k}"]) for k in [*partition_by, "_part"]]
+    return local.join(offsets, same).select(*df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias(name))

@@ -18,20 +18,21 @@ from livret.functions.dates import as_date, in_month
 from livret.functions.numbers import flag
 from dataclasses import dataclass
 
-from livret.operators.joins import broadcast_all_if_small
 
 CLOSING_KEY = ["ID_CONTRACT", "CD_ROLE", "DT_CLOSING"]
 DEFAULT_AUTO = ("AUTO",)
 HIGH_OFF_BALANCE = 30000
 
 
-def closing_rows(panel: DataFrame, d="2021-06-30") -> DataFrame:
+def closing_rows(panel: DataFrame, d="2021-06-30", columns: tuple[str, ...] | None = None) -> DataFrame:
     """Panel rows of d's month, one per (contract, role, closing date).
     Panel rows equal on that key are copies, so removing exact repeats
     leaves one row per key.  ``distinct`` removes copies on the map side
     first, so even a row copied very many times never lands whole in one
-    task."""
+    task.  Only ``columns`` beside the key are read if they are given."""
     d = as_date(d)
+    if columns is not None:
+        panel = panel.select(*dict.fromkeys([*CLOSING_KEY, *columns]))
     return panel.where(in_month(F.col("DT_CLOSING"), d)).distinct()
 
 
@@ -48,8 +49,8 @@ def codes_of(code_list: DataFrame, name: str) -> DataFrame:
 
 @dataclass
 class Lookups:
-    """The referentials reduced to one row per lookup key, each marked for
-    broadcast after one job has proven its size bound."""
+    """The referentials reduced to one row per lookup key.  Spark broadcasts
+    those that its size limit allows."""
     card: DataFrame | None = None      # _code, _in_card
     amort: DataFrame | None = None     # _code, _in_amort
     plan: DataFrame | None = None      # _plan_code, _is_plan
@@ -79,7 +80,7 @@ class Lookups:
             frames["generic"] = (entries.where(F.col("CD_ACCOUNTING_PRODNUM").isNull())
                                  .groupBy("SOCFIN").agg(F.min("_lab").alias("_generic"))
                                  .select(F.col("SOCFIN").alias("_s2"), "_generic"))
-        return cls(**broadcast_all_if_small(frames))
+        return cls(**frames)
 
 
 def lookups_of(code_list, product_tree=None, company_label=None) -> Lookups:
@@ -178,6 +179,10 @@ def with_activity_flags(df: DataFrame, auto=DEFAULT_AUTO) -> DataFrame:
             .withColumn("TOP_AMORT_AUTO", flag(F.col("LIBELRGPT").isin(auto) | F.col("PRODNV1").isin(auto))))
 
 
+# Panel columns that the flags below are computed from.
+PRODUCT_SOURCES = ("CD_PROD_TYPE_CTR", "CD_PROD_COM_CTR")
+COMPANY_SOURCES = ("ID_SOCFIN", "CD_ACCOUNTING_PRODNUM")
+PRESEGMENTATION_SOURCES = (*PRODUCT_SOURCES, *COMPANY_SOURCES, "ENCOURS_CTR", "AMT_OFF_BALANCE_CTR")
 PRESEGMENTATION_COLUMNS = ["TOP_CARTE", "TOP_AMORT", "PRODNV1", "PRODNV2", "PRODNV3", "LIBELSOC",
                            "LIBELRGPT", "TOP_ACTIVITE", "TOP_AMORT_AUTO", "TOP_HB_ELEVE",
                            "TOP_HB_FAIBLE", "TOP_HB_POSITIF", "TOP_HB_NUL"]
@@ -212,39 +217,40 @@ def read_product_tree(spark, folder):
             .select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")))
 
 
-def _closing(spark, folder, d="2021-06-30"):
-    return closing_rows(_read(spark, folder, "risk_panel"), d)
+def _closing(spark, folder, *columns):
+    return closing_rows(_read(spark, folder, "risk_panel"), columns=columns)
 
 
 def product_flags_job(spark, folder):
-    df = with_product_flags(_closing(spark, folder), _read(spark, folder, "code_list"))
+    df = with_product_flags(_closing(spark, folder, *PRODUCT_SOURCES), _read(spark, folder, "code_list"))
     return df.select(*CLOSING_KEY, "TOP_CARTE", "TOP_AMORT")
 
 
 def product_hierarchy_job(spark, folder):
-    df = with_product_hierarchy(_closing(spark, folder), read_product_tree(spark, folder))
+    df = with_product_hierarchy(_closing(spark, folder, "CD_PROD_COM_CTR"), read_product_tree(spark, folder))
     return df.select(*CLOSING_KEY, "PRODNV1", "PRODNV2", "PRODNV3")
 
 
 def company_labels_job(spark, folder):
-    df = with_company_labels(_closing(spark, folder), _read(spark, folder, "company_label"))
+    df = with_company_labels(_closing(spark, folder, *COMPANY_SOURCES), _read(spark, folder, "company_label"))
     return df.select(*CLOSING_KEY, "LIBELSOC", "LIBELRGPT")
 
 
 def off_balance_bands_job(spark, folder):
-    df = with_off_balance_bands(_closing(spark, folder))
+    df = with_off_balance_bands(_closing(spark, folder, "AMT_OFF_BALANCE_CTR"))
     return df.select(*CLOSING_KEY, "TOP_HB_ELEVE", "TOP_HB_FAIBLE", "TOP_HB_POSITIF", "TOP_HB_NUL")
 
 
 def activity_flags_job(spark, folder):
     lk = Lookups.build(_read(spark, folder, "code_list"), read_product_tree(spark, folder),
                        _read(spark, folder, "company_label"))
-    df = with_activity_flags(with_company_labels(with_product_hierarchy(_closing(spark, folder), lk), lk))
+    df = with_activity_flags(with_company_labels(with_product_hierarchy(
+        _closing(spark, folder, "CD_PROD_COM_CTR", *COMPANY_SOURCES, "ENCOURS_CTR"), lk), lk))
     return df.select(*CLOSING_KEY, "TOP_ACTIVITE", "TOP_AMORT_AUTO")
 
 
 def top_presegmentation_job(spark, folder):
-    df = with_presegmentation(_closing(spark, folder), _read(spark, folder, "code_list"),
+    df = with_presegmentation(_closing(spark, folder, *PRESEGMENTATION_SOURCES), _read(spark, folder, "code_list"),
                               read_product_tree(spark, folder), _read(spark, folder, "company_label"))
     return df.select(*CLOSING_KEY, *PRESEGMENTATION_COLUMNS)
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import DecimalType
 from livret.functions.dates import as_date, complete_months
 from livret.functions.numbers import cents, div_half_up
 from livret.functions.text import initial_key, name_key
-from livret.operators.joins import broadcast_if_small, join_key_pairs
+from livret.operators.joins import join_key_pairs
 from livret.sources.tables import read_table
 
 MONEY_TOTAL = DecimalType(20, 2)
@@ -79,6 +79,8 @@ def filter_in_list(compte: DataFrame, clients) -> DataFrame:
     (a semi join, so a long list is never shipped through the driver).
     """
     if isinstance(clients, DataFrame):
+        if clients.isEmpty():
+            return compte
         keys = clients.select(F.col(clients.columns[0]).alias("no_client"))
         return compte.join(keys, "no_client", "left_semi").select(*compte.columns)
     if not clients:
@@ -256,7 +258,7 @@ def join_inner(compte: DataFrame, client: DataFrame) -> DataFrame:
 def assignments_with_advisor(portefeuille: DataFrame, commercial: DataFrame) -> DataFrame:
     """Assignments with their advisor's name (advisor table size-checked for
     broadcast: one advisor may carry a third of the assignments)."""
-    return portefeuille.join(broadcast_if_small(commercial.select("no_commercial", "nom")),
+    return portefeuille.join(commercial.select("no_commercial", "nom"),
                              "no_commercial")
 
 
@@ -270,7 +272,7 @@ def join_filtered(client: DataFrame, portefeuille: DataFrame, advisor=1) -> Data
 def join_bridge(client: DataFrame, portefeuille: DataFrame, commercial: DataFrame) -> DataFrame:
     """Advisor, date and client name for clients without a comment."""
     c = client.where(F.col("commentaire").isNull()).select("no_client", F.col("nom").alias("client_nom"))
-    adv = broadcast_if_small(commercial.select("no_commercial", F.col("nom").alias("advisor_nom")))
+    adv = commercial.select("no_commercial", F.col("nom").alias("advisor_nom"))
     return (c.join(portefeuille, "no_client").join(adv, "no_commercial")
             .select("advisor_nom", "date_attribution", "client_nom"))
 
@@ -415,11 +417,39 @@ def latest_assignments(portefeuille: DataFrame) -> DataFrame:
 
 def current_advisor(portefeuille: DataFrame, commercial: DataFrame) -> DataFrame:
     """Each client's latest assignment(s) with the advisor's name."""
-    adv = broadcast_if_small(commercial.select("no_commercial", F.col("nom").alias("advisor_nom")))
+    adv = commercial.select("no_commercial", F.col("nom").alias("advisor_nom"))
     return (latest_assignments(portefeuille).join(adv, "no_commercial")
             .select("no_client", "no_commercial", "date_attribution", "advisor_nom"))
 
 
+def client_advisor_card(portefeuille: DataFrame, client: DataFrame, commercial: DataFrame) -> DataFrame:
+    """Each client's name, email and comment with its latest advisor(s) and the date.
+
+    Ties on the latest date and repeated assignments stay; assignments of unknown
+    clients or advisors are left out.
+    """
+    card = client.select("no_client", F.col("nom").alias("nom_client"), "email", "commentaire")
+    advisor = commercial.select("no_commercial", F.col("nom").alias("nom_commercial"))
+    return (latest_assignments(portefeuille).join(card, "no_client").join(advisor, "no_commercial")
+            .select("no_client", "nom_client", "email", "commentaire", "no_commercial", "nom_commercial", "date_attribution"))
+
+
+def namesake_assignments(portefeuille: DataFrame, client: DataFrame, name: str | None = None) -> DataFrame:
+    """Advisor and date of every assignment of every client bearing ``name``.
+
+    Names compare by ``name_key``.  By default the name is that of the smallest client
+    number whose name another client shares; without one there are no rows.
+    """
+    keyed = client.select("no_client", name_key("nom").alias("_name"))
+    if name is None:
+        shared = keyed.groupBy("_name").agg(F.count(F.lit(1)).alias("_n"), F.min("no_client").alias("_first")).where("_n > 1")
+        wanted = shared.agg(F.min_by("_name", "_first").alias("_name"))
+    else:
+        wanted = client.sparkSession.range(1).select(name_key(F.lit(name)).alias("_name"))
+    bearers = keyed.join(wanted, "_name", "left_semi")
+    return portefeuille.join(bearers, "no_client", "left_semi").select("no_commercial", "date_attribution")
+
+
 def sort_single(client: DataFrame, portefeuille: DataFrame) -> DataFrame:
     """Clients with their assignments, by name (case, accents and trailing
     spaces ignored); the key columns after the name keep a much-repeated
@@ -431,7 +461,7 @@ def sort_single(client: DataFrame, portefeuille: DataFrame) -> DataFrame:
 
 def sort_multi(client: DataFrame, portefeuille: DataFrame, commercial: DataFrame) -> DataFrame:
     """Advisor name, client name and date, by advisor then client name."""
-    adv = broadcast_if_small(commercial.select("no_commercial", F.col("nom").alias("advisor_nom")))
+    adv = commercial.select("no_commercial", F.col("nom").alias("advisor_nom"))
     # key columns after the names spread a much-repeated name over range partitions
     return (portefeuille.join(client.select("no_client", F.col("nom").alias("client_nom")), "no_client")
             .join(adv, "no_commercial")
@@ -607,6 +637,14 @@ def current_advisor_job(spark, folder):
     return current_advisor(*_tables(spark, folder, "portefeuille", "commercial"))
 
 
+def client_advisor_card_job(spark, folder):
+    return client_advisor_card(*_tables(spark, folder, "portefeuille", "client", "commercial"))
+
+
+def namesake_assignments_job(spark, folder):
+    return namesake_assignments(*_tables(spark, folder, "portefeuille", "client"))
+
+
 def sort_single_job(spark, folder):
     return sort_single(*_tables(spark, folder, "client", "portefeuille"))
 

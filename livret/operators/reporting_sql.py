@@ -156,3 +156,16 @@ adv AS (SELECT cur.no_commercial, count(*) AS nb_clients, sum(coalesce(tot.n, 0)
 SELECT m.no_commercial, m.nom, coalesce(adv.nb_clients, 0) AS nb_clients, coalesce(adv.nb_comptes, 0) AS nb_comptes,
        CAST(coalesce(adv.solde_total, 0) AS DECIMAL(20,2)) AS solde_total
 FROM commercial m LEFT JOIN adv USING (no_commercial)"""
+
+CLIENT_ADVISOR_CARD = """
+SELECT c.no_client, c.nom AS nom_client, c.email, c.commentaire, a.no_commercial, a.nom AS nom_commercial, p.date_attribution
+FROM portefeuille p JOIN client c USING (no_client) JOIN commercial a USING (no_commercial)
+WHERE p.date_attribution = (SELECT max(date_attribution) FROM portefeuille q WHERE q.no_client = p.no_client)
+"""
+
+NAMESAKE_ASSIGNMENTS = """
+WITH named AS (SELECT no_client, rtrim(strip_accents(lower(nom))) AS name FROM client),
+shared AS (SELECT name FROM named GROUP BY name HAVING count(*) > 1 ORDER BY min(no_client) LIMIT 1)
+SELECT no_commercial, date_attribution FROM portefeuille
+WHERE no_client IN (SELECT no_client FROM named JOIN shared USING (name))
+"""

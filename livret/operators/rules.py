@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from livret.operators.defaults import lgd_default_scope, with_defaults
-from livret.operators.referentials import CLOSING_KEY, Lookups, closing_rows, with_presegmentation
+from livret.operators.referentials import PRESEGMENTATION_SOURCES, CLOSING_KEY, Lookups, closing_rows, with_presegmentation
 
 ANY = object()
 
@@ -132,7 +132,7 @@ def closing_flags(panel: DataFrame, default_event: DataFrame, code_list: DataFra
                   product_tree: DataFrame, company_label: DataFrame, d="2021-06-30") -> DataFrame:
     """Closing rows with presegmentation flags, default flags (0 when the
     contract has no event) and the latest-default sequence."""
-    closing = closing_rows(panel, d)
+    closing = closing_rows(panel, d, PRESEGMENTATION_SOURCES)
     lookups = Lookups.build(code_list, product_tree, company_label)
     df = with_presegmentation(closing, lookups)
     return with_defaults(df, default_event, lookups, d)

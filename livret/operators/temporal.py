@@ -109,8 +109,9 @@ def loan_case_overlap(contract_version: DataFrame, relation_version: DataFrame,
     rel = valid_ending_on(relation_version, e).distinct().select("id_ctr", "id_clt", "cd_role")
     if contracts is not None:
         if isinstance(contracts, DataFrame):
-            keys = contracts.select(F.col(contracts.columns[0]).alias("id_ctr"))
-            ctr = ctr.join(keys, "id_ctr", "left_semi")
+            if not contracts.isEmpty():
+                keys = contracts.select(F.col(contracts.columns[0]).alias("id_ctr"))
+                ctr = ctr.join(keys, "id_ctr", "left_semi")
         elif len(contracts):
             ctr = ctr.where(F.col("id_ctr").isin(list(contracts)))
     clt = _clients(client_version.distinct())

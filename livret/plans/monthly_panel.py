@@ -2,8 +2,8 @@
 
 The month's rows are cleaned (closing date moved to the month end, copies
 and rows equal after that change counted once) and written as the
-``DT_CLOSING=<month end>`` partition of the published panel with dynamic
-partition overwrite: a rerun replaces that month only, other months stay.
+``DT_CLOSING=<month end>`` partition of the published panel: a rerun replaces
+that month only, even by no rows, and other months stay.
 """
 
 from __future__ import annotations
@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from livret.functions.dates import as_date, in_month
-from livret.sources.sinks import write_partitioned
+from livret.functions.dates import as_date, in_month, month_end
 
 
 def clean_month(panel: DataFrame, d="2021-06-30") -> DataFrame:
@@ -26,7 +25,8 @@ def clean_month(panel: DataFrame, d="2021-06-30") -> DataFrame:
 
 def publish_month(panel: DataFrame, target: str, d="2021-06-30") -> None:
     """Write (or replace) d's partition of the published panel at ``target``."""
-    write_partitioned(clean_month(panel, d), target, "DT_CLOSING")
+    rows = clean_month(panel, d).drop("DT_CLOSING")
+    rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/DT_CLOSING={month_end(as_date(d))}")
 
 
 def read_month(spark, target: str, d="2021-06-30", columns: list[str] | None = None) -> DataFrame:

@@ -55,5 +55,6 @@ class TableRegistry:
             from pyspark.sql import functions as F
             present = set(df.columns)
             df = df.select(*[F.col(f.name).cast(f.dataType) if f.name in present
-                             else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+                             else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
+                           *[F.col(c) for c in df.columns if c not in schema.names])
         return df

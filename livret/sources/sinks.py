@@ -124,8 +124,10 @@ def sink_named_csv_job(spark, folder, target: str | None = None, prefix: str = "
     from livret.session import scratch_path
     from livret.sources.tables import read_table
     target = target or scratch_path(spark, "named_csv")
-    write_named_csv(read_table(spark, folder, "compte"), target, prefix)
-    return file_row_counts(spark, target, f"{prefix}_*.csv")
+    names = write_named_csv(read_table(spark, folder, "compte"), target, prefix)
+    written = spark.createDataFrame([(n,) for n in names], "file_name string")
+    counts = file_row_counts(spark, target, f"{prefix}_*.csv")
+    return written.join(counts, "file_name", "left").select("file_name", F.coalesce("rows", F.lit(0)).alias("rows"))
 
 
 def stringify_rows_job(spark, folder):

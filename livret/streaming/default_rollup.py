@@ -26,9 +26,8 @@ BATCH_COLUMN = "batch"
 
 def _write_updates(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = finish_rollup(batch).withColumn(BATCH_COLUMN, F.lit(batch_id))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COLUMN).parquet(target))
+        # Written as a folder of its own, which states the columns even without rows.
+        finish_rollup(batch).write.mode("overwrite").parquet(f"{target.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
     return write
 
 

@@ -18,14 +18,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from livret.sources.registry import path_exists
 
 BATCH_COLUMN = "batch"
 
 
-def _publish_batch(target: str, columns: list[str]):
+def _publish_batch(target: str, schema: StructType):
+    columns, published = schema.names, StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.withColumn("DT_CLOSING", F.last_day("DT_CLOSING")).select(*columns).distinct()
@@ -34,7 +36,8 @@ def _publish_batch(target: str, columns: list[str]):
             return
         fresh = rows
         if path_exists(spark, target):
-            old = (spark.read.parquet(target)
+            # A write that was stopped may have left a folder without files.
+            old = (spark.read.schema(published).parquet(target)
                    .where(F.col("DT_CLOSING").isin(months) & (F.col(BATCH_COLUMN) < batch_id))
                    .select(*columns))
             fresh = rows.join(old, [rows[c].eqNullSafe(old[c]) for c in columns], "left_anti")
@@ -52,7 +55,7 @@ def start_panel_ingest(spark: SparkSession, landing: str, target: str, checkpoin
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
     stream = reader.parquet(landing)
-    writer = (stream.writeStream.foreachBatch(_publish_batch(target, [f.name for f in schema.fields]))
+    writer = (stream.writeStream.foreachBatch(_publish_batch(target, schema))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -43,9 +43,13 @@ def test_slot_aggregates_are_hash_based(spark, small):
     assert "SortAggregate" not in _plan(df)
 
 
-def test_rank_window_is_split_below_client_month(spark, small):
+def test_rank_windows_never_hold_a_whole_client_month(spark, small):
     plan = _plan(history.rank_client_month(read_table(spark, small, "risk_panel")))
-    windows = [line for line in plan.splitlines() if "Window [" in line]
-    assert windows
-    row_number = [w for w in windows if "row_number()" in w]
-    assert row_number and all("_ctr_prefix" in w and "DT_CREATION_CTR" in w for w in row_number)
+    numbered = [line for line in plan.splitlines() if "Window [" in line and "row_number()" in line]
+    assert numbered and all("_part" in line for line in numbered)
+
+
+def test_off_balance_bands_read_four_columns(spark, small):
+    plan = _plan(referentials.off_balance_bands_job(spark, small))
+    schema = plan.split("ReadSchema: struct<")[1].split(">")[0]
+    assert len(schema.replace("decimal(18,2)", "decimal").split(",")) == 4

@@ -78,3 +78,16 @@ def test_assign_keys_from_empty(spark):
     new = spark.createDataFrame([("a",), ("b",), ("a",)], "v string")
     out = quality.assign_keys(existing, new, "k")
     assert sorted(r["k"] for r in out.collect()) == [1, 2, 3]
+
+
+def test_empty_list_frame_keeps_all_accounts(spark, small):
+    from livret.operators.reporting import filter_in_list
+    accounts = spark.read.parquet(f"{small}/compte.parquet")
+    assert filter_in_list(accounts, accounts.select("no_client").limit(0)).count() == accounts.count()
+
+
+def test_names_match_with_combining_accents(spark):
+    from livret.functions.text import name_key
+    # Made-up names: one written with a composed letter, one with a combining accent.
+    names = spark.createDataFrame([("André ",), ("ANDRÉ",)], "nom string")
+    assert names.select(name_key("nom")).distinct().count() == 1

@@ -1,33 +1,23 @@
-"""Split row numbering equals a plain window row number."""
+"""Row numbering by ranges equals a plain window row number."""
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from livret.operators.history import rank_client_month
-from livret.operators.ranking import split_row_number
+from livret.operators.ranking import ranged_row_number
 
 
-def test_split_row_number_equals_window(spark):
+def test_ranged_row_number_equals_window(spark):
     rows = [("g", i % 3, None if i % 5 == 0 else i % 4, i) for i in range(200)]
     rows += [("h", 1, 1, i) for i in range(7)] + [(None, 0, None, 1)]
     df = spark.createDataFrame(rows, "g string, a int, b int, u int")
-    got = split_row_number(df, ["g"], [("a", "desc"), ("b", "asc_nulls_last")], [F.col("u").asc()], "rn")
+    got = ranged_row_number(df, ["g"], [F.col("a").desc(), F.col("b").asc_nulls_last(), F.col("u").asc()], "rn")
     w = Window.partitionBy("g").orderBy(F.col("a").desc(), F.col("b").asc_nulls_last(), F.col("u"))
     exp = df.withColumn("rn", F.row_number().over(w))
     assert sorted(map(tuple, got.select("g", "a", "b", "u", "rn").collect()), key=str) == \
         sorted(map(tuple, exp.select("g", "a", "b", "u", "rn").collect()), key=str)
 
 
-def test_split_on_key_prefix_equals_window(spark):
-    rows = [("g", f"K{i % 37:04d}{i:03d}", i % 2) for i in range(300)] + [("h", None, 0), ("h", "A", 1)]
-    df = spark.createDataFrame(rows, "g string, k string, u int")
-    got = split_row_number(df, ["g"], [("_p", "asc", F.substring("k", 1, 3))], [F.col("k").asc(), F.col("u")], "rn")
-    w = Window.partitionBy("g").orderBy(F.col("k").asc(), F.col("u"))
-    exp = df.withColumn("rn", F.row_number().over(w))
-    assert got.columns == exp.columns
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, exp.collect()), key=str)
-
-
 def test_rank_one_per_client_month(spark, odd):
     out = rank_client_month(spark.read.parquet(f"{odd}/risk_panel.parquet"))
     ones = out.where("RANK_CLT = 1").groupBy("ID_CLT_EXPO", F.year("DT_CLOSING"), F.month("DT_CLOSING")).count()
