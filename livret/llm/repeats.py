@@ -17,11 +17,11 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from livret.llm.staging import staged, with_fields
+from livret.llm.words import mixed, word_codes
 from livret.sources.tables import read_table
 
 WINDOW_WORDS = 50
@@ -44,29 +44,12 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(n, base, np.uint64)]))
 
 
-def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit codes of all words in a row, and each text's number of words.
-
-    Words are runs of anything but ASCII white space.
-    """
-    import xxhash
-    words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-    flat, ends = words.flatten(), words.offsets.to_numpy() - words.offsets[0].as_py()
-    distinct = flat.dictionary_encode()
-    names = distinct.dictionary.to_pylist()
-    codes = np.fromiter(map(xxhash.xxh64_intdigest, names), np.uint64, len(names))
-    real = np.array([bool(n) for n in names], bool)[distinct.indices.to_numpy()]
-    kept = np.concatenate([[0], np.cumsum(real)])
-    return codes[distinct.indices.to_numpy()][real], np.diff(kept[ends])
-
-
 def run_hashes(codes: np.ndarray, length: int) -> np.ndarray:
     """A hash of every run of ``length`` codes."""
     size = max(1 << 16, 1 << int(len(codes)).bit_length())
     sums = np.concatenate([[np.uint64(0)], np.cumsum(codes * _powers(int(_BASE), size)[:len(codes)], dtype=np.uint64)])
     hashes = (sums[length:] - sums[:-length]) * _powers(int(_INVERSE), size)[:max(0, len(sums) - length)]
-    hashes = (hashes ^ hashes >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
-    return hashes ^ hashes >> np.uint64(29)
+    return mixed(hashes)
 
 
 def picked_phrases(codes: np.ndarray, window: int, phrase: int) -> np.ndarray:
@@ -161,22 +144,30 @@ def passages(documents: DataFrame, windows: DataFrame, window: int) -> DataFrame
     return joined.mapInArrow(cut, "doc_id bigint, " + ", ".join(f"{m} bigint" for m in masks) + ", words string")
 
 
-def covered_words(ids: np.ndarray, doc_id: int, automaton, known: list[tuple[int, np.ndarray]], phrase: int,
+def letters(codes: np.ndarray) -> str:
+    """One of 64 letters for each word.
+
+    Automata search the branches of a node one after the other, so few letters make them fast.
+    """
+    return ((codes >> np.uint64(58)).astype(np.uint8) + np.uint8(48)).tobytes().decode("ascii")
+
+
+def covered_words(codes: np.ndarray, doc_id: int, automaton, known: list[tuple[int, np.ndarray]], phrase: int,
                   window: int) -> np.ndarray:
     """Which words lie in a stretch of at least ``window`` words shared with a passage of an
-    earlier document."""
-    covered, reached = np.zeros(len(ids), bool), {}
-    for last, hits in automaton.iter(tuple(ids.tolist())):
+    earlier document.  Hits of the automaton only say where to compare."""
+    covered, reached = np.zeros(len(codes), bool), {}
+    for last, hits in automaton.iter(letters(codes)):
         at = last - phrase + 1
         for number, offset in hits:
             first_id, passage = known[number]
             if first_id >= doc_id or reached.get((number, at - offset), -1) >= at:
                 continue
             back = min(at, offset)
-            differ = np.flatnonzero(ids[at - back:at] != passage[offset - back:offset])
+            differ = np.flatnonzero(codes[at - back:at] != passage[offset - back:offset])
             start = at - back + (differ[-1] + 1 if len(differ) else 0)
-            ahead = min(len(ids) - at, len(passage) - offset)
-            differ = np.flatnonzero(ids[at:at + ahead] != passage[offset:offset + ahead])
+            ahead = min(len(codes) - at, len(passage) - offset)
+            differ = np.flatnonzero(codes[at:at + ahead] != passage[offset:offset + ahead])
             end = at + (differ[0] if len(differ) else ahead)
             reached[number, at - offset] = end
             if end - start >= window:
@@ -207,28 +198,29 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, phrase: int
 
     def clean(own: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         import ahocorasick
-        numbers: dict[str, int] = {}
-
-        def numbered(text: str) -> tuple[list[bytes], np.ndarray]:
-            words = text.encode().split()
-            return words, np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int64)
-
-        sources = [(first, numbered(words)[1]) for first, words in zip(known["first_id"], known["words"])]
-        hits: dict[tuple, list] = {}
-        for number, (_, ids) in enumerate(sources):
-            for offset in range(0, len(ids) - block + 1, window - block + 1):
-                hits.setdefault(tuple(ids[offset:offset + block].tolist()), []).append((number, offset))
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+
+        def coded(texts: pd.Series) -> list[np.ndarray]:
+            codes, sizes = word_codes(pa.array(texts, pa.large_string(), from_pandas=True))
+            return np.split(codes, np.cumsum(sizes)[:-1]) if len(sizes) else []
+
+        sources = list(zip(known["first_id"], coded(known["words"])))
+        hits: dict[str, list] = {}
+        for number, (_, codes) in enumerate(sources):
+            spelled = letters(codes)
+            for offset in range(0, len(codes) - block + 1, window - block + 1):
+                hits.setdefault(spelled[offset:offset + block], []).append((number, offset))
+        automaton = ahocorasick.Automaton()
         for key, places in hits.items():
             automaton.add_word(key, places)
         automaton.make_automaton()
         kept, sizes, removed = [], [], []
-        for doc_id, text in zip(own["doc_id"], own["text"]):
-            words, ids = numbered(text if isinstance(text, str) else "")
+        for doc_id, text, codes in zip(own["doc_id"], own["text"], coded(own["text"])):
+            words = text.encode().split() if isinstance(text, str) else []
             sizes.append(len(words))
             if hits and len(words) >= window and not pd.isna(doc_id):
-                gone = covered_words(ids, doc_id, automaton, sources, block, window)
-                words = [w for w, g in zip(words, gone.tolist()) if not g]
+                gone = covered_words(codes, doc_id, automaton, sources, block, window)
+                if gone.any():
+                    words = [w for w, g in zip(words, gone.tolist()) if not g]
             kept.append(b" ".join(words).decode())
             removed.append(sizes[-1] - len(words))
         return own.drop(columns="bucket").assign(kept=kept, n_words=sizes, n_removed=removed)[fields.names]
