@@ -5,14 +5,15 @@
 2. Those windows are hashed and grouped, which confirms the ones that start in several
    documents.  Neighbouring windows first seen in one document form a passage of it.
 3. Documents are dealt to buckets.  A bucket gets the passages that recur in it, compiles
-   phrases of them into its own automaton, streams its documents through it, and extends
-   each hit to the longest stretch that document and passage share.
+   phrases of them into its own automaton and streams its documents through it.  The
+   windows around each hit are confirmed by their hashes, however many passages share it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -61,13 +62,14 @@ def picked_phrases(codes: np.ndarray, window: int, phrase: int) -> np.ndarray:
     return np.minimum(least[:len(least) - rest], least[rest:]) if rest else least
 
 
-def _windows(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, ...]:
-    """Codes of a batch's words, and of each window its first word, its row and its place in the row."""
-    codes, sizes = word_codes(batch["text"])
+def _windows(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
+    """Codes of all words, each text's number of words, and of each window its first word,
+    its row and its place in the row."""
+    codes, sizes = word_codes(texts)
     starts, counts = np.cumsum(sizes) - sizes, np.maximum(sizes - window + 1, 0)
     row = np.repeat(np.arange(len(sizes)), counts)
     place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return codes, starts[row] + place, row, place
+    return codes, sizes, starts[row] + place, row, place
 
 
 def recurring_windows(documents: DataFrame, window: int, phrase: int, buckets: int) -> DataFrame:
@@ -79,7 +81,7 @@ def recurring_windows(documents: DataFrame, window: int, phrase: int, buckets: i
         for whole in batches:
             for first in range(0, whole.num_rows, BATCH_DOCUMENTS):
                 batch = whole.slice(first, BATCH_DOCUMENTS)
-                codes, at, row, _ = _windows(batch, window)
+                codes, _, at, row, _ = _windows(batch["text"], window)
                 picked = picked_phrases(codes, window, phrase)[at] if len(at) else np.zeros(0, np.uint64)
                 new = np.ones(len(at), bool)
                 new[1:] = (picked[1:] != picked[:-1]) | (row[1:] != row[:-1])
@@ -101,7 +103,7 @@ def recurring_windows(documents: DataFrame, window: int, phrase: int, buckets: i
         for whole in batches:
             for first in range(0, whole.num_rows, BATCH_DOCUMENTS):
                 batch = whole.slice(first, BATCH_DOCUMENTS)
-                codes, at, row, place = _windows(batch, window)
+                codes, _, at, row, place = _windows(batch["text"], window)
                 if not len(at):
                     continue
                 bit = picked_phrases(codes, window, phrase)[at] >> np.uint64(64 - bits)
@@ -152,27 +154,51 @@ def letters(codes: np.ndarray) -> str:
     return ((codes >> np.uint64(58)).astype(np.uint8) + np.uint8(48)).tobytes().decode("ascii")
 
 
-def covered_words(codes: np.ndarray, doc_id: int, automaton, known: list[tuple[int, np.ndarray]], phrase: int,
-                  window: int) -> np.ndarray:
-    """Which words lie in a stretch of at least ``window`` words shared with a passage of an
-    earlier document.  Hits of the automaton only say where to compare."""
-    covered, reached = np.zeros(len(codes), bool), {}
-    for last, hits in automaton.iter(letters(codes)):
-        at = last - phrase + 1
-        for number, offset in hits:
-            first_id, passage = known[number]
-            if first_id >= doc_id or reached.get((number, at - offset), -1) >= at:
-                continue
-            back = min(at, offset)
-            differ = np.flatnonzero(codes[at - back:at] != passage[offset - back:offset])
-            start = at - back + (differ[-1] + 1 if len(differ) else 0)
-            ahead = min(len(codes) - at, len(passage) - offset)
-            differ = np.flatnonzero(codes[at:at + ahead] != passage[offset:offset + ahead])
-            end = at + (differ[0] if len(differ) else ahead)
-            reached[number, at - offset] = end
-            if end - start >= window:
-                covered[start:end] = True
-    return covered
+def _spread(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` places lie in a stretch from one of ``starts`` to before its end."""
+    steps = np.bincount(starts, minlength=n + 1) - np.bincount(ends, minlength=n + 1)
+    return np.cumsum(steps[:n]) > 0
+
+
+class Passages:
+    """An automaton over phrases of known passages, and the windows that confirm its hits."""
+
+    def __init__(self, first_ids: np.ndarray, words: pa.Array, window: int):
+        import ahocorasick
+        # A phrase of this many words starts often enough that every window holds a whole one.
+        self.window, self.phrase = window, max(1, window // 4)
+        self.automaton, hashes, ids = ahocorasick.Automaton(), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for first in range(0, len(words), BATCH_DOCUMENTS):
+            codes, counts, at, row, place = _windows(words.slice(first, BATCH_DOCUMENTS), window)
+            hashes.append(run_hashes(codes, window)[at])
+            ids.append(first_ids[first:first + BATCH_DOCUMENTS][row])
+            spelled = letters(codes)
+            step = window - self.phrase + 1
+            chosen = place % step == 0
+            starts, ends = at[chosen], np.cumsum(counts)[row[chosen]]
+            # The last windows may hold only the phrase after that of the last chosen one.
+            after = starts[starts + step + self.phrase <= ends] + step
+            for start in np.concatenate([starts, after]).tolist():
+                self.automaton.add_word(spelled[start:start + self.phrase], True)
+        self.automaton.make_automaton()
+        hashes, ids = np.concatenate(hashes), np.concatenate(ids)
+        order = np.argsort(hashes)
+        self.hashes, self.first_ids = hashes[order], ids[order]
+
+    def covered(self, doc_ids: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Which words of all texts, in a row, lie in a window of an earlier document's
+        passage, and each text's number of words."""
+        codes, counts, at, row, _ = _windows(texts, self.window)
+        if not len(at) or not len(self.hashes):
+            return np.zeros(len(codes), bool), counts
+        # Stretches may reach into a neighbouring text; only windows inside one text are looked at.
+        ends = np.fromiter((last for last, _ in self.automaton.iter(letters(codes))), np.int64) + 1
+        near = _spread(np.maximum(ends - self.window, 0), ends - self.phrase + 1, len(codes))[at]
+        at, row = at[near], row[near]
+        hashes = run_hashes(codes, self.window)[at]
+        found = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        at = at[(self.hashes[found] == hashes) & (self.first_ids[found] < doc_ids[row])]
+        return _spread(at, at + self.window, len(codes)), counts
 
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, phrase: int = PHRASE_WORDS) -> DataFrame:
@@ -192,37 +218,23 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, phrase: int
     named = F.expr(f"filter(sequence(0, {buckets - 1}), b -> getbit(array({', '.join(f'wing{i}' for i in range(WINGS // 64))})"
                    f"[CAST(b % {WINGS} DIV 64 AS INT)], b % 64) = 1)")
     dealt = found.select(F.explode(named).alias("bucket"), F.col("doc_id").alias("first_id"), "words")
-    # A phrase of this many words starts often enough that every window holds a whole one.
-    block = max(1, window // 4)
     fields = with_fields(documents.schema, "kept string, n_words bigint, n_removed bigint")
 
     def clean(own: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        import ahocorasick
-
-        def coded(texts: pd.Series) -> list[np.ndarray]:
-            codes, sizes = word_codes(pa.array(texts, pa.large_string(), from_pandas=True))
-            return np.split(codes, np.cumsum(sizes)[:-1]) if len(sizes) else []
-
-        sources = list(zip(known["first_id"], coded(known["words"])))
-        hits: dict[str, list] = {}
-        for number, (_, codes) in enumerate(sources):
-            spelled = letters(codes)
-            for offset in range(0, len(codes) - block + 1, window - block + 1):
-                hits.setdefault(spelled[offset:offset + block], []).append((number, offset))
-        automaton = ahocorasick.Automaton()
-        for key, places in hits.items():
-            automaton.add_word(key, places)
-        automaton.make_automaton()
+        passages = Passages(known["first_id"].to_numpy(np.int64), pa.array(known["words"], pa.large_string()), window)
+        # Rows without an id come before all others, so they take nothing from them.
+        ids = own["doc_id"].fillna(np.iinfo(np.int64).min).to_numpy(np.int64)
         kept, sizes, removed = [], [], []
-        for doc_id, text, codes in zip(own["doc_id"], own["text"], coded(own["text"])):
-            words = text.encode().split() if isinstance(text, str) else []
-            sizes.append(len(words))
-            if hits and len(words) >= window and not pd.isna(doc_id):
-                gone = covered_words(codes, doc_id, automaton, sources, block, window)
+        for first in range(0, len(own), BATCH_DOCUMENTS):
+            texts = own["text"].iloc[first:first + BATCH_DOCUMENTS]
+            covered, counts = passages.covered(ids[first:first + BATCH_DOCUMENTS], pa.array(texts, pa.large_string(), from_pandas=True))
+            for text, gone in zip(texts, np.split(covered, np.cumsum(counts)[:-1])):
+                words = text.encode().split() if isinstance(text, str) else []
+                sizes.append(len(words))
                 if gone.any():
-                    words = [w for w, g in zip(words, gone.tolist()) if not g]
-            kept.append(b" ".join(words).decode())
-            removed.append(sizes[-1] - len(words))
+                    words = list(compress(words, (~gone).tolist()))
+                kept.append(b" ".join(words).decode())
+                removed.append(sizes[-1] - len(words))
         return own.drop(columns="bucket").assign(kept=kept, n_words=sizes, n_removed=removed)[fields.names]
 
     return (documents.withColumn("bucket", F.coalesce(_bucket(buckets), F.lit(0))).groupBy("bucket")
