@@ -196,6 +196,8 @@ class Passages:
         near = _spread(np.maximum(ends - self.window, 0), ends - self.phrase + 1, len(codes))[at]
         at, row = at[near], row[near]
         hashes = run_hashes(codes, self.window)[at]
+        order = np.argsort(hashes)  # sorted ones are found several times faster
+        at, row, hashes = at[order], row[order], hashes[order]
         found = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         at = at[(self.hashes[found] == hashes) & (self.first_ids[found] < doc_ids[row])]
         return _spread(at, at + self.window, len(codes)), counts

@@ -8,12 +8,15 @@ words it has seen and only sends new ones through the tokenizer.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from livret.llm.words import span_codes, word_spans
+
 #: A worker forgets its words beyond this number, which bounds its memory to some 100 MB.
 MAX_WORDS = 3_000_000
 
@@ -33,14 +36,17 @@ class WordEncoder:
             texts = pc.ascii_lower(texts)
         # A letter and the punctuation after it are separate words to the tokenizer.
         parted = pc.replace_substring_regex(texts, r"([a-zA-Z])([.,;:!?])", r"\1 \2")
-        words = pc.ascii_split_whitespace(parted)
-        distinct = words.flatten().dictionary_encode()
-        at = self._find(distinct.dictionary.to_pylist())[distinct.indices.to_numpy()]
+        data, begins, ends, counts = word_spans(parted)
+        codes = span_codes(data, begins, ends)
+        order = np.argsort(codes)
+        new = np.diff(codes[order], prepend=~codes[order[:1]]) != 0
+        first, at = order[new], np.empty(len(codes), np.int64)
+        at[order] = np.cumsum(new) - 1
+        at = self._find(codes[first], lambda i: data[begins[first[i]]:ends[first[i]]].tobytes().decode())[at]
         sizes = self._sizes[at]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        take = np.repeat(self._starts[at] - ends[:-1], sizes) + np.arange(ends[-1])
-        offsets = words.offsets.to_numpy()
-        return self._ids[take], np.diff(ends[offsets - offsets[0]])
+        stops = np.concatenate([[0], np.cumsum(sizes)])
+        take = np.repeat(self._starts[at] - stops[:-1], sizes) + np.arange(stops[-1])
+        return self._ids[take], np.diff(stops[np.concatenate([[0], np.cumsum(counts)])])
 
     def _forget(self) -> None:
         # Words are known by a 64-bit hash, sorted; at this number no two share one.
@@ -48,20 +54,20 @@ class WordEncoder:
         self._starts = self._sizes = np.zeros(0, np.int64)
         self._ids = np.zeros(0, np.uint32)
 
-    def _find(self, words: list[str]) -> np.ndarray:
-        """The number of each of the distinct ``words``, under which its ids are kept."""
-        import xxhash
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-        if len(self._hashes) + len(words) > self.max_words:
+    def _find(self, hashes: np.ndarray, spell: Callable[[int], str]) -> np.ndarray:
+        """The number of each distinct word, under which its ids are kept.
+
+        ``hashes`` are sorted; ``spell`` gives the word at a place among them.
+        """
+        if len(self._hashes) + len(hashes) > self.max_words:
             self._forget()
         at = np.searchsorted(self._hashes, hashes)
-        new = np.ones(len(words), bool)
+        new = np.ones(len(hashes), bool)
         inside = at < len(self._hashes)
         new[inside] = self._hashes[at[inside]] != hashes[inside]
         if new.any():
             missing = np.flatnonzero(new)
-            missing = missing[np.argsort(hashes[missing])]
-            encoding = self._tokenizer.encode([words[i] for i in missing.tolist()], is_pretokenized=True,
+            encoding = self._tokenizer.encode([spell(i) for i in missing.tolist()], is_pretokenized=True,
                                               add_special_tokens=False)
             sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(missing))
             numbers = np.arange(len(missing)) + len(self._sizes)

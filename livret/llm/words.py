@@ -47,10 +47,9 @@ def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return data, begins, ends, np.diff(np.searchsorted(begins, offsets))
 
 
-def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit codes of all words in a row, and each text's number of words."""
+def span_codes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit code of the bytes in each span; equal bytes have equal codes."""
     import xxhash
-    data, begins, ends, counts = word_spans(texts)
     padded = np.concatenate([data, np.zeros(SHORT_BYTES, np.uint8)])
     eights = np.lib.stride_tricks.sliding_window_view(padded, 8)
     sizes = ends - begins
@@ -61,4 +60,10 @@ def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     codes[more] = mixed(codes[more] * np.uint64(0x94D049BB133111EB) + rest)
     for i in np.flatnonzero(sizes > SHORT_BYTES).tolist():
         codes[i] = xxhash.xxh64_intdigest(data[begins[i]:ends[i]])
-    return codes, counts
+    return codes
+
+
+def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all words in a row, and each text's number of words."""
+    data, begins, ends, counts = word_spans(texts)
+    return span_codes(data, begins, ends), counts
