@@ -34,10 +34,10 @@ def project_column_groups(df: DataFrame, groups) -> DataFrame:
 
 
 def project_table_spec(read, spec: dict) -> DataFrame:
-    """Read ``spec['nameTable']`` with ``read(name)`` and select the
-    comma-separated ``spec['listReadCol']`` in order; a missing column fails."""
+    """Read ``spec['nameTable']`` of ``spec['database']`` with ``read(database, table)``
+    and select the comma-separated ``spec['listReadCol']`` in order; a missing column fails."""
     cols = [c.strip() for c in spec["listReadCol"].split(",") if c.strip()]
-    return read(spec["nameTable"]).select(*cols)
+    return read(spec["database"], spec["nameTable"]).select(*cols)
 
 
 def flatten_structs(df: DataFrame, column: str) -> DataFrame:
@@ -146,7 +146,8 @@ def project_column_groups_job(spark, folder):
 
 
 def project_table_spec_job(spark, folder):
-    return project_table_spec(lambda name: _read(spark, folder, name), CLIENT_SPEC)
+    folders = {"bank": folder}
+    return project_table_spec(lambda database, table: _read(spark, folders[database], table), CLIENT_SPEC)
 
 
 def normalize_contracts_job(spark, folder):

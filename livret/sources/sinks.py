@@ -3,9 +3,13 @@ files with stable names."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace ``path`` with ``df`` as Parquet."""
@@ -50,12 +54,14 @@ def fixed_width_lines(df: DataFrame, layout, keep: list[str] | None = None) -> D
                      rejected.alias("rejected"))
 
 
-def write_fixed_width(lines: DataFrame, path: str, max_files: int = 10) -> None:
+def write_fixed_width(lines: DataFrame, path: str, max_files: int = 10) -> int:
     """Write the accepted lines into at most ``max_files`` text files,
-    replacing ``path``.  ``repartition`` keeps the upstream work parallel;
-    only the final write is narrowed to ``max_files`` tasks."""
+    replacing ``path``, and return how many rows were rejected.
+    ``repartition`` keeps the upstream work parallel; only the final write is
+    narrowed to ``max_files`` tasks."""
     (lines.where(~F.col("rejected")).select("line").repartition(max_files)
      .write.mode("overwrite").text(path))
+    return lines.where("rejected").count()
 
 
 # --- delimited files with stable names --------------------------------------------------
@@ -115,7 +121,9 @@ def sink_fixed_width_job(spark, folder, target: str | None = None, max_files: in
     from livret.session import scratch_path
     from livret.sources.tables import read_table
     lines = fixed_width_lines(read_table(spark, folder, "client"), CLIENT_FIXED_WIDTH, keep=["no_client"])
-    write_fixed_width(lines, target or scratch_path(spark, "fixed_width"), max_files)
+    rejected = write_fixed_width(lines, target or scratch_path(spark, "fixed_width"), max_files)
+    if rejected:
+        log.warning("%d clients were not exported: a value is longer than its field", rejected)
     return lines
 
 

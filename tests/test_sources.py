@@ -88,14 +88,14 @@ def test_fixed_width_rejects_overflow(spark, odd):
     base = _scratch()
     client = spark.read.parquet(f"{odd}/client.parquet")
     lines = sinks.fixed_width_lines(client, sinks.CLIENT_FIXED_WIDTH, keep=["no_client"])
-    sinks.write_fixed_width(lines, f"{base}/fw", 3)
+    rejected = sinks.write_fixed_width(lines, f"{base}/fw", 3)
     written = spark.read.text(f"{base}/fw")
     accepted = lines.where("NOT rejected")
     assert len([f for f in os.listdir(f"{base}/fw") if f.startswith("part-")]) <= 3
     assert _multiset(written) == _multiset(accepted.select(F.col("line").alias("value")))
     assert accepted.where("char_length(line) != 357").count() == 0
     too_long = client.where("char_length(nom) > 45 OR char_length(email) > 45 OR char_length(commentaire) > 255")
-    assert lines.where("rejected").count() == too_long.count()
+    assert rejected == lines.where("rejected").count() == too_long.count()
 
 
 def test_named_csv_round_trip(spark, odd):
@@ -133,3 +133,11 @@ def test_stringify_rows_blanks_null_text(spark):
                                "no_client bigint, nom string, email string, commentaire string")
     out = sinks.stringify_rows(df, "no_client", ["no_client", "nom", "email", "commentaire"]).collect()
     assert [r["fields"] for r in out] == [["1", "", "", "NULL"], ["2", " x ", "Null", ""]]
+
+
+def test_table_spec_reads_its_own_database(spark):
+    from livret.operators.columns import project_table_spec
+    tables = {(d, "client"): spark.createDataFrame([(d, 1)], "nom string, no_client int") for d in ("bank", "archive")}
+    spec = {"database": "archive", "nameTable": "client", "listReadCol": "no_client, nom"}
+    found = project_table_spec(lambda *name: tables[name], spec)
+    assert [tuple(r) for r in found.collect()] == [(1, "archive")]
