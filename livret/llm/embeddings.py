@@ -1,16 +1,16 @@
-"""Near-duplicate vectors by search in a robust-pruned graph.
-
-Vectors with one label are dealt to overlapping clusters.  Each cluster builds a graph
-whose nodes keep only neighbours that no kept neighbour stands for, and the lists of all
-clusters are united.  Every vector is then searched from the medoid of each of its
-clusters: greedily to where it lies, and from there on through all that is within range.
-What is found is verified by exact cosine, and a sample searched by brute force tells how
-much was missed; the clusters then overlap more, until enough is found.
+"""Near-duplicate vectors by comparison inside overlapping clusters.
+
+Vectors with one label are dealt to the clusters whose centres they are most like.  Centres
+are never so alike that they would part a group of near copies.  All vectors of a cluster
+are compared by exact cosine, block by block, so that a large group is spread over many
+tasks.  Of what a block finds, only the number of links of each vector leaves it, and as many
+links as hold its groups together: neither grows with the square of a group.  A sample
+compared with all vectors tells how much was missed; the clusters then overlap more, until
+enough is found.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from livret.llm.components import components
-from livret.llm.staging import staged
+from livret.llm.staging import staged, with_fields
 from livret.sources.tables import read_table
 
 THRESHOLD = 0.93
@@ -27,9 +27,8 @@ CLUSTER_SIZE = 1000
 #: Vectors that the cluster centres are fitted on, and vectors searched by brute force.
 SAMPLE, AUDITED = 20_000, 200
 RECALL = 0.97
-NEAREST, DEGREE, ALPHA, BEAM = 32, 16, 1.2, 12
-#: Search goes on from vectors this much less alike than the threshold.
-SLACK = 0.08
+#: Vectors of a cluster that one task compares with as many others.
+BLOCK = 2048
 
 
 def unit(vectors) -> np.ndarray:
@@ -39,79 +38,29 @@ def unit(vectors) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def pruned_graph(rows: np.ndarray) -> list[np.ndarray]:
-    """Neighbours of each row: the nearest first, without those that a kept one is nearer to."""
-    graph, n = [], min(NEAREST, len(rows) - 1)
-    if n < 1:
-        return [np.zeros(0, np.int64)] * len(rows)
-    for first in range(0, len(rows), 512):
-        alike = rows[first:first + 512] @ rows.T
-        alike[np.arange(len(alike)), first + np.arange(len(alike))] = -2
-        near = np.argpartition(-alike, n - 1, axis=1)[:, :n]
-        for i, candidates in enumerate(near):
-            own = alike[i, candidates]
-            order = np.argsort(-own, kind="stable")
-            candidates, away = candidates[order], 1 - own[order]
-            between = 1 - rows[candidates] @ rows[candidates].T
-            left, kept = np.ones(n, bool), []
-            for at in range(n):
-                if left[at]:
-                    kept.append(candidates[at])
-                    if len(kept) == DEGREE:
-                        break
-                    left &= ALPHA * between[at] > away
-            graph.append(np.array(kept))
-    # Links go both ways, or a row that is nobody's near neighbour could not be reached.
-    i, j = np.repeat(np.arange(len(rows)), list(map(len, graph))), np.concatenate(graph)
-    i, j = np.unique(np.stack([np.concatenate([i, j]), np.concatenate([j, i])]), axis=1)
-    return np.split(j, np.searchsorted(i, np.arange(1, len(rows))))
-
-
-def medoids(rows: np.ndarray, graph: list[np.ndarray]) -> np.ndarray:
-    """The most central row of each connected part of a graph, so that every row can be reached."""
-    found, seen = [], np.zeros(len(rows), bool)
-    for first in range(len(rows)):
-        if not seen[first]:
-            seen[first], part = True, [first]
-            for node in part:
-                new = graph[node][~seen[graph[node]]]
-                seen[new] = True
-                part.extend(new.tolist())
-            found.append(part[int((rows[part] @ rows[part].mean(axis=0)).argmax())])
-    return np.array(found, np.int64)
-
-
-def search(rows: np.ndarray, graph: list[np.ndarray], starts: np.ndarray, query: int, threshold: float) -> np.ndarray:
-    """Rows found within ``threshold`` of row ``query``: greedily from ``starts``, then outwards."""
-    seen = np.zeros(len(rows), bool)
-    seen[starts] = True
-    alike = rows[starts] @ rows[query]
-    nearest = np.argsort(-alike, kind="stable")
-    nearest = nearest[:max(BEAM, int((alike >= threshold - SLACK).sum()))]
-    waiting = list(zip((-alike[nearest]).tolist(), starts[nearest].tolist()))
-    best, found = sorted(alike[nearest[:BEAM]].tolist()), []
-    while waiting:
-        alike, node = heapq.heappop(waiting)
-        # Beyond the beam, only what is near the range is followed.
-        if -alike < threshold - SLACK and len(best) >= BEAM and -alike < best[0]:
-            break
-        if -alike >= threshold - 1e-9:
-            found.append(node)
-        around = graph[node][~seen[graph[node]]]
-        seen[around] = True
-        for other, value in zip(around.tolist(), (rows[around] @ rows[query]).tolist()):
-            if len(best) < BEAM:
-                heapq.heappush(best, value)
-            elif value > best[0]:
-                heapq.heapreplace(best, value)
-            elif value < threshold - SLACK:
-                continue
-            heapq.heappush(waiting, (-value, other))
-    return np.array([i for i in found if i != query], np.int64)
-
-
-def cluster_centres(sample: pd.DataFrame, counts: dict, rounds: int = 6) -> dict:
-    """Centres of each ``part`` (label and length of the vectors), one per ``CLUSTER_SIZE`` vectors."""
+def holding_links(near: np.ndarray) -> np.ndarray:
+    """As many pairs (row, column) set in ``near`` as connect all that it connects."""
+    found, rows, columns = [np.zeros((0, 2), np.int64)], near.any(axis=1), near.any(axis=0)
+    for first in np.flatnonzero(rows):
+        waiting, rows[first] = [first] if rows[first] else [], False
+        while waiting:
+            row = waiting.pop()
+            new = np.flatnonzero(near[row] & columns)
+            columns[new] = False
+            found.append(np.stack([np.full(len(new), row), new], axis=1))
+            for column in new:
+                more = np.flatnonzero(near[:, column] & rows)
+                rows[more] = False
+                found.append(np.stack([more, np.full(len(more), column)], axis=1))
+                waiting.extend(more)
+    return np.concatenate(found)
+
+
+def cluster_centres(sample: pd.DataFrame, counts: dict, threshold: float, rounds: int = 6) -> dict:
+    """Centres of each ``part`` (label and length of the vectors), at most one per ``CLUSTER_SIZE`` vectors.
+
+    Of centres within ``threshold`` of each other one is kept, so that near copies stay together.
+    """
     centres = {}
     for part, own in sample.groupby("part"):
         rows, wanted = unit(own["embedding"]), -(-counts[part] // CLUSTER_SIZE)
@@ -122,19 +71,25 @@ def cluster_centres(sample: pd.DataFrame, counts: dict, rounds: int = 6) -> dict
             np.add.at(sums, nearest, rows)
             sizes = np.linalg.norm(sums, axis=1, keepdims=True)
             found = np.where(sizes > 1e-12, sums / np.maximum(sizes, 1e-12), found)
-        centres[part] = found
+        apart = found[:1]
+        for centre in found[1:]:
+            if (apart @ centre).max() < threshold:
+                apart = np.vstack([apart, centre])
+        centres[part] = apart
     return centres
 
 
-def near_pairs(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Pairs ``a`` < ``b`` of ``vec_id`` with equal ``part`` and a cosine of ``threshold`` or more.
+def near_links(vectors: DataFrame, threshold: float = THRESHOLD) -> tuple[DataFrame, DataFrame]:
+    """Links between vectors with equal ``part`` and a cosine of ``threshold`` or more.
 
-    ``vectors`` has distinct ``vec_id``, ``part`` and ``embedding``, all usable.
+    ``vectors`` has distinct ``vec_id``, ``part``, ``embedding`` and ``copies``, all usable.  Returns
+    ``vec_id`` and ``others`` (the copies of all vectors it links with) of every linked vector, and
+    pairs ``a``, ``b`` that connect each group of linked vectors.
     """
     spark = vectors.sparkSession
     counts = dict(map(tuple, vectors.groupBy("part").count().collect()))
     spread = vectors.orderBy(F.xxhash64("vec_id"), "vec_id")
-    centres = spark.sparkContext.broadcast(cluster_centres(spread.limit(SAMPLE).toPandas(), counts))
+    centres = spark.sparkContext.broadcast(cluster_centres(spread.limit(SAMPLE).toPandas(), counts, threshold))
     audited = spread.limit(AUDITED).toPandas()
     queries = spark.sparkContext.broadcast({p: (own["vec_id"].to_numpy(), unit(own["embedding"]))
                                             for p, own in audited.groupby("part")})
@@ -144,56 +99,72 @@ def near_pairs(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
             for part, own in batch.groupby("part"):
                 if part in queries.value:
                     ids, rows = queries.value[part]
-                    i, j = np.nonzero(rows @ unit(own["embedding"]).T >= threshold)
-                    a, b = ids[i], own["vec_id"].to_numpy()[j]
-                    yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})[a != b]
+                    near = (rows @ unit(own["embedding"]).T >= threshold) & (ids[:, None] != own["vec_id"].to_numpy())
+                    yield pd.DataFrame({"vec_id": ids, "others": near @ own["copies"].to_numpy()})
 
-    true = staged(vectors.mapInPandas(brute_force, "a bigint, b bigint").distinct(), "audit")
-    n_true, overlap = true.count(), 3
+    true = (vectors.mapInPandas(brute_force, "vec_id bigint, others bigint").groupBy("vec_id")
+            .agg(F.sum("others").alias("others")).where("others > 0").toPandas())
+    overlap = 3
     while True:
-        pairs = _searched(vectors, centres, overlap, threshold)
-        hit = true.join(pairs, ["a", "b"], "left_semi").count()
-        if hit >= RECALL * n_true or overlap >= max(map(len, centres.value.values()), default=0):
-            return pairs
+        found = _compared(vectors, centres, overlap, threshold)
+        others = found.where("b IS NULL").groupBy(F.col("a").alias("vec_id")).agg(F.sum("others").alias("others"))
+        hit = others.where(F.col("vec_id").isin(true["vec_id"].tolist())).agg(F.sum("others")).first()[0] or 0
+        if hit >= RECALL * true["others"].sum() or overlap >= max(map(len, centres.value.values()), default=0):
+            return others, found.where("b IS NOT NULL").select("a", "b")
         overlap *= 2
 
 
-def _searched(vectors: DataFrame, centres, overlap: int, threshold: float) -> DataFrame:
+def _compared(vectors: DataFrame, centres, overlap: int, threshold: float) -> DataFrame:
+    """Rows ``a``, null, ``others`` count links of ``a``; rows ``a``, ``b``, null hold groups together."""
+
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part, own in batch.groupby("part"):
                 found = centres.value.get(part)
-                if found is None:
-                    yield own.assign(cluster=0)
+                if found is None:  # too few vectors to be in the sample
+                    yield own.assign(clusters=[[0]] * len(own))
                     continue
                 n = min(overlap, len(found))
                 nearest = np.argpartition(-(unit(own["embedding"]) @ found.T), n - 1, axis=1)[:, :n]
-                yield own.loc[own.index.repeat(n)].assign(cluster=nearest.reshape(-1))
-
-    def build(own: pd.DataFrame) -> pd.DataFrame:
-        ids = own["vec_id"].to_numpy()
-        return pd.DataFrame({"vec_id": ids, "around": [ids[near] for near in pruned_graph(unit(own["embedding"]))]})
-
-    def find(own: pd.DataFrame) -> pd.DataFrame:
-        ids, rows = own["vec_id"].to_numpy(), unit(own["embedding"])
-        order = np.argsort(ids)
-        graph: list[list] = []
-        for around in own["around"]:
-            around = np.asarray(around, np.int64)
-            at = order[np.minimum(np.searchsorted(ids, around, sorter=order), len(ids) - 1)]
-            graph.append(at[ids[at] == around])
-        starts = medoids(rows, graph)
-        found = [(i, j) for i in range(len(ids)) for j in search(rows, graph, starts, i, threshold).tolist()]
-        i, j = np.array(found, np.int64).reshape(-1, 2).T
-        near = np.einsum("ij,ij->i", rows[i], rows[j]) >= threshold
-        a, b = ids[i[near]], ids[j[near]]
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
-
-    dealt = staged(vectors.mapInPandas(deal, "vec_id bigint, part string, embedding array<float>, cluster int"), "clusters")
-    graph = (dealt.groupBy("part", "cluster").applyInPandas(build, "vec_id bigint, around array<bigint>")
-             .groupBy("vec_id").agg(F.array_distinct(F.flatten(F.collect_list("around"))).alias("around")))
-    return staged(dealt.join(graph, "vec_id").groupBy("part", "cluster").applyInPandas(find, "a bigint, b bigint")
-                  .distinct(), "near_pairs")
+                yield own.assign(clusters=list(nearest))
+
+    def compare(key: tuple, cell: pd.DataFrame) -> pd.DataFrame:
+        _, cluster, low, high = key
+        one, two = cell[cell["block"] == low], cell[cell["block"] == high]
+        rows, columns = unit(one["embedding"]) if len(one) else None, unit(two["embedding"]) if len(two) else None
+        if rows is None or columns is None:
+            return pd.DataFrame({"a": [], "b": [], "others": []})
+        near = np.concatenate([rows[at:at + 256] @ columns.T >= threshold for at in range(0, len(rows), 256)])
+        if low == high:
+            np.fill_diagonal(near, False)
+        one, two, near = one[near.any(axis=1)], two[near.any(axis=0)], near[near.any(axis=1)][:, near.any(axis=0)]
+        if near.size:
+            # A pair that shares several clusters counts in the first of them.
+            dealt = [np.stack(side["clusters"]) for side in (one, two)]
+            earlier = np.intersect1d(*dealt)
+            earlier = earlier[earlier < cluster]
+            shared = [np.stack([(side == c).any(axis=1) for c in earlier], axis=1).astype(np.float32)
+                      for side in dealt] if len(earlier) else None
+            if shared:
+                near &= shared[0] @ shared[1].T == 0
+        ids, others = one["vec_id"].to_numpy(), near @ two["copies"].to_numpy()
+        if low != high:
+            ids, others = np.append(ids, two["vec_id"]), np.append(others, one["copies"].to_numpy() @ near)
+        i, j = holding_links(near).T
+        return pd.concat([pd.DataFrame({"a": ids, "others": others})[others > 0].astype({"others": "Int64"}),
+                          pd.DataFrame({"a": one["vec_id"].to_numpy()[i], "b": two["vec_id"].to_numpy()[j]}).astype({"b": "Int64"})])
+
+    dealt = staged(vectors.mapInPandas(deal, with_fields(vectors.schema, "clusters array<int>")), "clusters")
+    placed = dealt.withColumn("cluster", F.explode("clusters"))
+    blocks = placed.groupBy("part", "cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    # Every block meets every other block of its cluster, and itself, in a task's worth of rows.
+    cells = (placed.join(F.broadcast(blocks), ["part", "cluster"])
+             .withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    return staged(cells.select("part", "cluster", "low", "high", "block", "vec_id", "embedding", "copies", "clusters")
+                  .groupBy("part", "cluster", "low", "high").applyInPandas(compare, "a bigint, b bigint, others bigint"),
+                  "near_links")
 
 
 def near_duplicate_vectors(embeddings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -210,11 +181,8 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = THRESHOLD)
     rows = rows.withColumn("part", part)
     classes = staged(rows.where("part IS NOT NULL").groupBy("part", "embedding")
                      .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors")
-    pairs = near_pairs(classes.select("vec_id", "part", "embedding"), threshold)
-    both = pairs.union(pairs.select("b", "a"))
-    others = (both.join(classes.select(F.col("vec_id").alias("b"), "copies"), "b").groupBy(F.col("a").alias("vec_id"))
-              .agg(F.sum("copies").alias("others")))
-    groups = components(pairs).withColumnRenamed("node", "vec_id")
+    others, links = near_links(classes, threshold)
+    groups = components(links).withColumnRenamed("node", "vec_id")
     known = staged(classes.join(others, "vec_id", "left").join(groups, "vec_id", "left").select(
         "part", "embedding", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id")), "vector_groups")

@@ -196,6 +196,19 @@ def test_vector_links_match_brute_force(spark):
     assert all(got[i] <= want[i] for i in want) and sum(got.values()) >= 0.9 * sum(want.values()) > 0
 
 
+def test_a_dense_group_is_compared_in_blocks_without_listing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK", 300)
+    rng = np.random.default_rng(4)
+    made = np.concatenate([np.ones((1500, 16)) + rng.normal(size=(1500, 16)) * 0.1, rng.normal(size=(1500, 16)) - 1])
+    vectors = spark.createDataFrame([(i, "1/16", v, 1) for i, v in enumerate(made.tolist())],
+                                    "vec_id bigint, part string, embedding array<float>, copies bigint")
+    others, links = embeddings.near_links(vectors)
+    got = {r.vec_id: r.others for r in others.collect()}
+    assert all(got[i] == 1499 for i in range(1500))
+    assert links.count() < 20 * 3000
+    assert components(links).where("node < 1500").select("component").distinct().count() == 1
+
+
 def test_toxicity_ranks_held_out_labels(spark):
     read = lambda name: spark.read.parquet(os.path.join(data_dir("sf0.1"), f"{name}.parquet"))
     documents, labels = read("documents"), read("labels")
