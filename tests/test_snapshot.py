@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from livret.operators import features
+from livret.operators import features, history
 from livret.operators.referentials import closing_rows
 from livret.plans import risk_snapshot
 from livret.sources.tables import read_table
@@ -20,28 +20,63 @@ def test_snapshot_rows_and_features(spark, odd):
     assert sorted(map(tuple, holders.collect()), key=str) == sorted(map(tuple, feats.collect()), key=str)
 
 
-def test_history_snapshot_carries_lists(spark, small):
-    from livret.operators.history import history_snapshot
-    panel = read_table(spark, small, "risk_panel")
-    out = history_snapshot(panel)
-    assert out.count() == closing_rows(panel).count()
-    row = out.where("CD_ROLE = 'HOLDER' AND ID_CLT_EXPO IS NOT NULL").first()
-    dates = row["DT_CLOSING_HISTO"]
-    assert dates == sorted(dates, reverse=True) and dates[0] <= dt.date(2021, 6, 30)
-    assert len(row["ENCOURS_CTR_HISTO"]) == len(dates) == len(row["ENCOURS_CTR_OBJECT"])
+CLOSED = "DT_CLOSING <= DATE'2021-06-30'"
+NO_DATE = dt.date(1, 1, 1)
+
+
+def test_history_snapshot_carries_lists(spark, odd):
+    panel = read_table(spark, odd, "risk_panel")
+    out = history.history_snapshot(panel)
+    assert len([c for c in out.columns if c.startswith("ALL_") and "_CLT" not in c]) == 24
+    assert len([c for c in out.columns if c.startswith("ALL_") and "_CLT" in c]) == 13
+    types = dict(out.dtypes)
+    assert types["ALL_REV_TOT"] == "array<decimal(38,0)>"
+    assert types["ALL_UTIL_CTR_OBJECT"] == "array<struct<DT_CLOSING:date,VALUE:decimal(38,18)>>"
+    assert types["SUM_PAY_INTER"] == "array<struct<ID_CONTRACT:string,SUM_PAY:decimal(38,0)>>"
+    rows = out.collect()
+    assert len(rows) == closing_rows(panel).where("ID_CLT_EXPO IS NOT NULL").count()
+    ctr = {r["ID_CONTRACT"]: r for r in history.contract_histories(panel).collect()}
+    clt = {r["ID_CLT_EXPO"]: r for r in history.client_histories(panel).collect()}
+    for r in rows:
+        for known, key in ((ctr, "ID_CONTRACT"), (clt, "ID_CLT_EXPO")):
+            names = next(iter(known.values())).asDict().keys() - {key}
+            for name in names:
+                empty = 0 if name == "SUM_PAY_L6M_CTR_FOR_ALL" else []
+                assert r[name] == (known[r[key]][name] if r[key] in known else empty)
 
 
 def test_contract_histories_match_rows(spark, odd):
-    from livret.operators.history import contract_histories
     panel = read_table(spark, odd, "risk_panel")
-    got = {r["ID_CONTRACT"]: r for r in contract_histories(panel).collect()}
+    got = {r["ID_CONTRACT"]: r for r in history.contract_histories(panel).collect()}
     rows = {}
-    for r in panel.where("CD_ROLE = 'HOLDER' AND DT_CLOSING <= DATE'2021-06-30'").select(
-            "ID_CONTRACT", "DT_CLOSING", "ENCOURS_CTR").distinct().collect():
-        rows.setdefault(r["ID_CONTRACT"], []).append((r["DT_CLOSING"], r["ENCOURS_CTR"]))
+    for r in panel.where(f"CD_ROLE = 'HOLDER' AND {CLOSED}").select(
+            "ID_CONTRACT", "DT_CLOSING", "ENCOURS_CTR", "DT_CREATION_CTR").distinct().collect():
+        rows.setdefault(r["ID_CONTRACT"], []).append((r["DT_CLOSING"], r["ENCOURS_CTR"], r["DT_CREATION_CTR"]))
     assert set(got) == set(rows)
     for c, entries in rows.items():
         entries.sort(key=lambda e: e[0], reverse=True)
-        assert got[c]["DT_CLOSING_HISTO"] == [e[0] for e in entries]
-        assert got[c]["ENCOURS_CTR_HISTO"] == [e[1] for e in entries]
-        assert [(o["DT_CLOSING"], o["value"]) for o in got[c]["ENCOURS_CTR_OBJECT"]] == entries
+        assert got[c]["ALL_ENCOURS_CTR"] == [e[1] for e in entries if e[1] is not None]
+        assert [(o["DT_CLOSING"], o["VALUE"]) for o in got[c]["ALL_ENCOURS_CTR_OBJECT"]] == [e[:2] for e in entries]
+        assert got[c]["ALL_DT_CREATION_CTR_TODO"] == [e[2] or NO_DATE for e in entries]
+    sums = features.family(panel, "trailing_sum").select("ID_CONTRACT", "SUM_PAY_L6M_CTR_MAJ").collect()
+    assert sums and all(got[c]["SUM_PAY_L6M_CTR_FOR_ALL"] == paid for c, paid in sums)
+
+
+def test_client_histories_take_the_row_ranked_first(spark, odd):
+    panel = read_table(spark, odd, "risk_panel")
+    got = {r["ID_CLT_EXPO"]: r for r in history.client_histories(panel).collect()}
+    first = history.rank_client_month(panel).where(f"RANK_CLT = 1 AND CD_ROLE = 'HOLDER' AND {CLOSED}").drop("RANK_CLT")
+    values = panel.select(*first.columns, "AMT_BALANCE_CLT", "DT_CREATION_CTR").distinct()
+    rows = {}
+    for r in first.join(values, first.columns).collect():
+        rows.setdefault(r["ID_CLT_EXPO"], []).append((r["DT_CLOSING"], r["AMT_BALANCE_CLT"], r["DT_CREATION_CTR"]))
+    assert set(rows) == set(got)
+    for c, entries in rows.items():
+        entries.sort(key=lambda e: e[0], reverse=True)
+        assert [(o["DT_CLOSING"], o["VALUE"]) for o in got[c]["ALL_AMT_BALANCE_CLT_OBJECT"]] == [e[:2] for e in entries]
+        assert got[c]["ALL_DT_CREATION_CTR_CLT_AVEC_HISTO"] == [e[2] or NO_DATE for e in entries]
+    paid = {r["ID_CONTRACT"]: r["SUM_PAY_L6M_CTR_FOR_ALL"] for r in history.contract_histories(panel).collect()}
+    held = {}
+    for c, contract in panel.where(f"CD_ROLE = 'HOLDER' AND {CLOSED}").select("ID_CLT_EXPO", "ID_CONTRACT").collect():
+        held.setdefault(c, set()).add(contract)
+    assert all([tuple(p) for p in r["SUM_PAY_INTER"]] == [(k, paid[k]) for k in sorted(held[c])] for c, r in got.items())
