@@ -4,9 +4,10 @@ Vectors with one label are dealt to the clusters whose centres they are most lik
 are never so alike that they would part a group of near copies.  All vectors of a cluster
 are compared by exact cosine, block by block, so that a large group is spread over many
 tasks.  Of what a block finds, only the number of links of each vector leaves it, and as many
-links as hold its groups together: neither grows with the square of a group.  A sample
-compared with all vectors tells how much was missed; the clusters then overlap more, until
-enough is found.
+links as hold its groups together: neither grows with the square of a group.  Labels with few
+vectors are one cluster, so nothing is missed there.  Elsewhere pairs made just alike enough
+tell how far the clusters must overlap, whether or not the table has links, and a sample
+compared with all vectors tells whether real links were missed; the clusters then overlap more.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from livret.sources.tables import read_table
 
 THRESHOLD = 0.93
 CLUSTER_SIZE = 1000
-#: Vectors that the cluster centres are fitted on, and vectors searched by brute force.
-SAMPLE, AUDITED = 20_000, 200
+#: Labels with up to so many vectors are compared whole.
+WHOLE = 20_000
+#: Vectors that the cluster centres are fitted on, vectors searched by brute force, and pairs made to set the overlap.
+SAMPLE, AUDITED, MADE = 20_000, 200, 1000
 RECALL = 0.97
 #: Vectors of a cluster that one task compares with as many others.
 BLOCK = 2048
@@ -63,7 +66,8 @@ def cluster_centres(sample: pd.DataFrame, counts: dict, threshold: float, rounds
     """
     centres = {}
     for part, own in sample.groupby("part"):
-        rows, wanted = unit(own["embedding"]), -(-counts[part] // CLUSTER_SIZE)
+        rows = unit(own["embedding"])
+        wanted = -(-counts[part] // CLUSTER_SIZE) if counts[part] > WHOLE else 1
         found = rows[np.random.default_rng(0).permutation(len(rows))[:wanted]]
         for _ in range(rounds):
             nearest = (rows @ found.T).argmax(axis=1)
@@ -79,6 +83,28 @@ def cluster_centres(sample: pd.DataFrame, counts: dict, threshold: float, rounds
     return centres
 
 
+def needed_overlap(rows: np.ndarray, centres: np.ndarray, threshold: float) -> int:
+    """Nearest clusters a vector must be in so that ``RECALL`` of the pairs that just link share one.
+
+    The pairs are made: from a row towards another one, up to where their cosine is ``threshold``.
+    Rows that are more alike than that are a pair themselves.
+    """
+    if len(centres) == 1:
+        return 1
+    draw = np.random.default_rng(1)
+    one, other = rows[draw.integers(len(rows), size=(2, MADE))]
+    alike = np.einsum("ij,ij->i", one, other)[:, None]
+    away = other - alike * one
+    length = np.linalg.norm(away, axis=1, keepdims=True)
+    made = threshold * one + np.sqrt(1 - threshold ** 2) * away / np.maximum(length, 1e-12)
+    other = np.where(alike >= threshold, other, made)
+    needed = []
+    for a, b in zip(one, other):
+        ranks = [np.argsort(np.argsort(-(centres @ v), kind="stable")) for v in (a, b)]
+        needed.append(np.maximum(*ranks).min() + 1)
+    return int(np.quantile(needed, RECALL, method="higher"))
+
+
 def near_links(vectors: DataFrame, threshold: float = THRESHOLD) -> tuple[DataFrame, DataFrame]:
     """Links between vectors with equal ``part`` and a cosine of ``threshold`` or more.
 
@@ -89,7 +115,10 @@ def near_links(vectors: DataFrame, threshold: float = THRESHOLD) -> tuple[DataFr
     spark = vectors.sparkSession
     counts = dict(map(tuple, vectors.groupBy("part").count().collect()))
     spread = vectors.orderBy(F.xxhash64("vec_id"), "vec_id")
-    centres = spark.sparkContext.broadcast(cluster_centres(spread.limit(SAMPLE).toPandas(), counts, threshold))
+    sample = spread.limit(SAMPLE).toPandas()
+    fitted = cluster_centres(sample, counts, threshold)
+    centres = spark.sparkContext.broadcast(fitted)
+    overlaps = {part: needed_overlap(unit(own["embedding"]), fitted[part], threshold) for part, own in sample.groupby("part")}
     audited = spread.limit(AUDITED).toPandas()
     queries = spark.sparkContext.broadcast({p: (own["vec_id"].to_numpy(), unit(own["embedding"]))
                                             for p, own in audited.groupby("part")})
@@ -104,17 +133,16 @@ def near_links(vectors: DataFrame, threshold: float = THRESHOLD) -> tuple[DataFr
 
     true = (vectors.mapInPandas(brute_force, "vec_id bigint, others bigint").groupBy("vec_id")
             .agg(F.sum("others").alias("others")).where("others > 0").toPandas())
-    overlap = 3
     while True:
-        found = _compared(vectors, centres, overlap, threshold)
+        found = _compared(vectors, centres, overlaps, threshold)
         others = found.where("b IS NULL").groupBy(F.col("a").alias("vec_id")).agg(F.sum("others").alias("others"))
         hit = others.where(F.col("vec_id").isin(true["vec_id"].tolist())).agg(F.sum("others")).first()[0] or 0
-        if hit >= RECALL * true["others"].sum() or overlap >= max(map(len, centres.value.values()), default=0):
+        if hit >= RECALL * true["others"].sum() or all(overlaps[p] >= len(fitted[p]) for p in fitted):
             return others, found.where("b IS NOT NULL").select("a", "b")
-        overlap *= 2
+        overlaps = {part: 2 * overlap for part, overlap in overlaps.items()}
 
 
-def _compared(vectors: DataFrame, centres, overlap: int, threshold: float) -> DataFrame:
+def _compared(vectors: DataFrame, centres, overlaps: dict, threshold: float) -> DataFrame:
     """Rows ``a``, null, ``others`` count links of ``a``; rows ``a``, ``b``, null hold groups together."""
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -124,7 +152,7 @@ def _compared(vectors: DataFrame, centres, overlap: int, threshold: float) -> Da
                 if found is None:  # too few vectors to be in the sample
                     yield own.assign(clusters=[[0]] * len(own))
                     continue
-                n = min(overlap, len(found))
+                n = min(overlaps[part], len(found))
                 nearest = np.argpartition(-(unit(own["embedding"]) @ found.T), n - 1, axis=1)[:, :n]
                 yield own.assign(clusters=list(nearest))
 

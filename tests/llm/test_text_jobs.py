@@ -209,6 +209,21 @@ def test_a_dense_group_is_compared_in_blocks_without_listing_its_pairs(spark, mo
     assert components(links).where("node < 1500").select("component").distinct().count() == 1
 
 
+def test_few_links_among_many_vectors_are_found(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = embeddings.unit(rng.normal(size=(6000, 32)))
+    away = embeddings.unit(rows[3000:] - np.einsum("ij,ij->i", rows[3000:], rows[:3000])[:, None] * rows[:3000])
+    rows[3000:3300] = 0.935 * rows[:300] + np.sqrt(1 - 0.935 ** 2) * away[:300]
+    vectors = spark.createDataFrame([(i, v, 1) for i, v in enumerate(rows.tolist())],
+                                    "vec_id bigint, embedding array<float>, label int")
+    links = lambda: sum(r.n_links for r in embeddings.near_duplicate_vectors(vectors).collect())
+    assert links() == 600
+    monkeypatch.setattr(embeddings, "WHOLE", 0)
+    monkeypatch.setattr(embeddings, "CLUSTER_SIZE", 20)
+    monkeypatch.setattr(embeddings, "AUDITED", 1)
+    assert links() >= 0.95 * 600
+
+
 def test_toxicity_ranks_held_out_labels(spark):
     read = lambda name: spark.read.parquet(os.path.join(data_dir("sf0.1"), f"{name}.parquet"))
     documents, labels = read("documents"), read("labels")
