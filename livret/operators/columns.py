@@ -4,6 +4,8 @@ and panel tables."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +42,18 @@ def project_table_spec(read, spec: dict) -> DataFrame:
     return read(spec["database"], spec["nameTable"]).select(*cols)
 
 
+def stack_databases(read, specs: list[dict]) -> DataFrame:
+    """The rows of every spec's table under each other, each marked with its ``database``.
+
+    Specs are those of ``project_table_spec``, listing the same columns.  Repeated
+    rows stay; a missing database, table or column fails.
+    """
+    if not specs:
+        raise ValueError("no database to read")
+    tables = [project_table_spec(read, s).select(F.lit(s["database"]).alias("database"), "*") for s in specs]
+    return reduce(DataFrame.unionByName, tables)
+
+
 def flatten_structs(df: DataFrame, column: str) -> DataFrame:
     """Replace a struct column by its fields (a NULL struct gives NULLs)."""
     others = [F.col(c) for c in df.columns if c != column]
