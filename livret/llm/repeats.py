@@ -1,12 +1,13 @@
 """Passages that recur across documents, found with Aho-Corasick automata and removed.
 
-1. Every window of words picks its smallest short phrase; equal windows pick the same
-   one.  Phrases picked in two documents mark the windows worth comparing.
+1. Every window of words picks the smallest hash among its phrases; equal windows pick the
+   same one.  Phrases picked in two documents mark the windows worth comparing.
 2. Those windows are hashed and grouped, which confirms the ones that start in several
    documents.  Neighbouring windows first seen in one document form a passage of it.
-3. Documents are dealt to buckets.  A bucket gets the passages that recur in it, compiles
-   phrases of them into its own automaton and streams its documents through it.  The
-   windows around each hit are confirmed by their hashes, however many passages share it.
+3. Documents are dealt to buckets, and each passage to the buckets where one of its phrases
+   was picked.  A bucket compiles its passages into an automaton and streams its documents
+   through it.  The windows around each hit are looked up by hash and compared word by word,
+   however many passages share it.
 """
 
 from __future__ import annotations
@@ -16,25 +17,22 @@ from functools import lru_cache
 from itertools import compress
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from livret.llm.staging import staged, with_fields
-from livret.llm.words import mixed, word_codes
+from livret.llm.words import mixed, pieces, word_codes
 from livret.sources.tables import read_table
 
 WINDOW_WORDS = 50
-PHRASE_WORDS = 8
+#: Long enough that texts with a phrase in common nearly always share a passage.
+PHRASE_WORDS = 25
 #: Text of one bucket, roughly; a worker holds one bucket at a time.
 BUCKET_BYTES = 16_000_000
-BATCH_DOCUMENTS = 512
 #: The filter of recurring phrases takes 32 MB at most.  Beyond some 30 million phrases it
 #: lets more windows through to be compared; the result is the same.
 MAX_FILTER_BITS = 28
-#: A passage is sent to buckets by their number modulo this.
-WINGS = 256
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -72,78 +70,82 @@ def _windows(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
     return codes, sizes, starts[row] + place, row, place
 
 
-def recurring_windows(documents: DataFrame, window: int, phrase: int, buckets: int) -> DataFrame:
-    """Windows that start in several documents: ``doc_id`` and ``place`` of the first, and
-    bit masks ``wing0``... of the buckets that hold one."""
-    spark, texts = documents.sparkSession, documents.where("doc_id IS NOT NULL").select("doc_id", "text")
-
+def picked_in(documents: DataFrame, window: int, phrase: int) -> DataFrame:
+    """``phrase``, ``doc_id`` and ``bucket`` of the phrases that the windows of each document pick."""
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for first in range(0, whole.num_rows, BATCH_DOCUMENTS):
-                batch = whole.slice(first, BATCH_DOCUMENTS)
+            for piece in pieces(whole["text"]):
+                batch = whole.slice(piece.start, piece.stop - piece.start)
                 codes, _, at, row, _ = _windows(batch["text"], window)
                 picked = picked_phrases(codes, window, phrase)[at] if len(at) else np.zeros(0, np.uint64)
                 new = np.ones(len(at), bool)
                 new[1:] = (picked[1:] != picked[:-1]) | (row[1:] != row[:-1])
-                yield pa.RecordBatch.from_arrays([pa.array(picked[new].view(np.int64)),
-                                                  batch["doc_id"].take(pa.array(row[new]))], ["phrase", "doc_id"])
+                rows = pa.array(row[new])
+                yield pa.RecordBatch.from_arrays([pa.array(picked[new].view(np.int64)), batch["doc_id"].take(rows),
+                                                  batch["bucket"].take(rows)], ["phrase", "doc_id", "bucket"])
+
+    return documents.mapInArrow(phrases, "phrase bigint, doc_id bigint, bucket int")
+
+
+def recurring_windows(documents: DataFrame, phrases: DataFrame, window: int, phrase: int) -> DataFrame:
+    """Windows that start in several documents: ``doc_id`` and ``place`` of the first.
 
-    seen = staged(texts.mapInArrow(phrases, "phrase bigint, doc_id bigint").groupBy("phrase")
-                  .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                  .where("first < last").select("phrase"), "phrases")
-    bits = min(MAX_FILTER_BITS, max(16, (16 * seen.count()).bit_length()))
+    ``phrases`` holds each ``phrase`` picked in several documents once.
+    """
+    bits = min(MAX_FILTER_BITS, max(16, (16 * phrases.count()).bit_length()))
     place = F.shiftrightunsigned("phrase", 64 - bits)
-    filled = seen.groupBy(F.shiftright(place, 6).alias("at")).agg(
+    filled = phrases.groupBy(F.shiftright(place, 6).alias("at")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, CAST(shiftrightunsigned(phrase, {64 - bits}) & 63 AS INT))")).alias("bits")).toArrow()
     known = np.zeros(1 << bits - 6, np.uint64)
     known[filled["at"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
-    known = spark.sparkContext.broadcast(known)
+    known = documents.sparkSession.sparkContext.broadcast(known)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for first in range(0, whole.num_rows, BATCH_DOCUMENTS):
-                batch = whole.slice(first, BATCH_DOCUMENTS)
+            for piece in pieces(whole["text"]):
+                batch = whole.slice(piece.start, piece.stop - piece.start)
                 codes, _, at, row, place = _windows(batch["text"], window)
                 if not len(at):
                     continue
-                bit = picked_phrases(codes, window, phrase)[at] >> np.uint64(64 - bits)
+                picked = picked_phrases(codes, window, phrase)[at]
+                bit = picked >> np.uint64(64 - bits)
                 hit = (known.value[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(run_hashes(codes, window)[at[hit]].view(np.int64)),
-                    batch["doc_id"].take(pa.array(row[hit])), pa.array(place[hit])], ["hash", "doc_id", "place"])
-
-    wing = F.pmod(_bucket(buckets), F.lit(WINGS))
-    masks = [F.bit_or(F.when(F.floor(wing / 64) == i, F.expr("shiftleft(1L, CAST(wing % 64 AS INT))")).otherwise(F.lit(0)))
-             .alias(f"wing{i}") for i in range(WINGS // 64)]
-    found = texts.mapInArrow(candidates, "hash bigint, doc_id bigint, place bigint").withColumn("wing", wing)
-    return (found.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
-                                      F.min_by("place", "doc_id").alias("place"), *masks)
-            .where("first < last").drop("hash", "last").withColumnRenamed("first", "doc_id"))
+                    pa.array(run_hashes(codes, window)[at[hit]].view(np.int64)), pa.array(picked[hit].view(np.int64)),
+                    batch["doc_id"].take(pa.array(row[hit])), pa.array(place[hit])], ["hash", "phrase", "doc_id", "place"])
 
+    # Two hashes of 64 bits each tell windows apart.
+    return (documents.mapInArrow(candidates, "hash bigint, phrase bigint, doc_id bigint, place bigint").groupBy("hash", "phrase")
+            .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.min_by("place", "doc_id").alias("place"))
+            .where("first < last").select(F.col("first").alias("doc_id"), "place"))
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int")
 
-
-def passages(documents: DataFrame, windows: DataFrame, window: int) -> DataFrame:
-    """``doc_id``, ``words`` and the wings of every passage: neighbouring recurring windows of
-    the document where they were first seen."""
-    masks = [c for c in windows.columns if c.startswith("wing")]
-    by_document = windows.groupBy("doc_id").agg(F.collect_list("place").alias("places"), *(F.bit_or(c).alias(c) for c in masks))
+def passages(documents: DataFrame, windows: DataFrame, window: int, phrase: int) -> DataFrame:
+    """Neighbouring recurring windows of the document where they were first seen: its ``doc_id``, the first
+    ``place``, their ``words`` and the ``phrases`` they pick."""
+    by_document = windows.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, texts = [], []
-            for row in range(batch.num_rows):
-                words, places = (batch["text"][row].as_py() or "").encode().split(), np.sort(batch["places"][row].values.to_numpy())
-                for run in np.split(places, np.flatnonzero(np.diff(places) > 1) + 1):
-                    rows.append(row)
-                    texts.append(b" ".join(words[run[0]:run[-1] + window]).decode())
-            kept = batch.select(["doc_id", *masks]).take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(texts, pa.string())], ["doc_id", *masks, "words"])
+        for whole in batches:
+            for piece in pieces(whole["text"]):
+                rows, starts, texts = [], [], []
+                for row in range(piece.start, piece.stop):
+                    words, places = (whole["text"][row].as_py() or "").encode().split(), np.sort(whole["places"][row].values.to_numpy())
+                    for run in np.split(places, np.flatnonzero(np.diff(places) > 1) + 1):
+                        rows.append(row)
+                        starts.append(run[0])
+                        texts.append(b" ".join(words[run[0]:run[-1] + window]).decode())
+                texts = pa.array(texts, pa.string())
+                codes, _, at, row, _ = _windows(texts, window)
+                picked = picked_phrases(codes, window, phrase)[at] if len(at) else np.zeros(0, np.uint64)
+                ends = np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    whole["doc_id"].take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()), texts,
+                    pa.ListArray.from_arrays(ends, pa.array(picked.view(np.int64)))], ["doc_id", "place", "words", "phrases"])
 
     joined = by_document.join(documents.select("doc_id", "text"), "doc_id")
-    return joined.mapInArrow(cut, "doc_id bigint, " + ", ".join(f"{m} bigint" for m in masks) + ", words string")
+    return (joined.mapInArrow(cut, "doc_id bigint, place bigint, words string, phrases array<bigint>")
+            .withColumn("phrases", F.array_distinct("phrases")))
 
 
 def letters(codes: np.ndarray) -> str:
@@ -160,6 +162,24 @@ def _spread(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
     return np.cumsum(steps[:n]) > 0
 
 
+def same_words(codes: np.ndarray, at: np.ndarray, others: np.ndarray, places: np.ndarray, window: int) -> np.ndarray:
+    """Which windows, from ``at`` in ``codes`` and from ``places`` in ``others``, agree in every word.
+
+    Neighbouring windows are compared as one stretch, so each word is looked at once.
+    """
+    if not len(at):
+        return np.zeros(0, bool)
+    new = np.ones(len(at), bool)
+    new[1:] = (np.diff(at) != 1) | (np.diff(places) != 1)
+    first = np.flatnonzero(new)
+    sizes = np.diff(np.append(first, len(at))) + window - 1
+    step = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    differ = codes[np.repeat(at[first], sizes) + step] != others[np.repeat(places[first], sizes) + step]
+    before = np.concatenate([[0], np.cumsum(differ)])
+    begin = np.arange(len(at)) + (np.cumsum(new) - 1) * (window - 1)
+    return before[begin + window] == before[begin]
+
+
 class Passages:
     """An automaton over phrases of known passages, and the windows that confirm its hits."""
 
@@ -167,11 +187,15 @@ class Passages:
         import ahocorasick
         # A phrase of this many words starts often enough that every window holds a whole one.
         self.window, self.phrase = window, max(1, window // 4)
-        self.automaton, hashes, ids = ahocorasick.Automaton(), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for first in range(0, len(words), BATCH_DOCUMENTS):
-            codes, counts, at, row, place = _windows(words.slice(first, BATCH_DOCUMENTS), window)
+        self.automaton, total = ahocorasick.Automaton(), 0
+        codes_of, hashes, places, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for piece in pieces(words):
+            codes, counts, at, row, place = _windows(words[piece], window)
+            codes_of.append(codes)
             hashes.append(run_hashes(codes, window)[at])
-            ids.append(first_ids[first:first + BATCH_DOCUMENTS][row])
+            places.append(total + at)
+            ids.append(first_ids[piece][row])
+            total += len(codes)
             spelled = letters(codes)
             step = window - self.phrase + 1
             chosen = place % step == 0
@@ -181,9 +205,9 @@ class Passages:
             for start in np.concatenate([starts, after]).tolist():
                 self.automaton.add_word(spelled[start:start + self.phrase], True)
         self.automaton.make_automaton()
-        hashes, ids = np.concatenate(hashes), np.concatenate(ids)
+        self.codes, hashes = np.concatenate(codes_of), np.concatenate(hashes)
         order = np.argsort(hashes)
-        self.hashes, self.first_ids = hashes[order], ids[order]
+        self.hashes, self.places, self.first_ids = hashes[order], np.concatenate(places)[order], np.concatenate(ids)[order]
 
     def covered(self, doc_ids: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Which words of all texts, in a row, lie in a window of an earlier document's
@@ -197,50 +221,60 @@ class Passages:
         at, row = at[near], row[near]
         hashes = run_hashes(codes, self.window)[at]
         order = np.argsort(hashes)  # sorted ones are found several times faster
-        at, row, hashes = at[order], row[order], hashes[order]
-        found = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        at = at[(self.hashes[found] == hashes) & (self.first_ids[found] < doc_ids[row])]
+        found = np.empty(len(at), np.int64)
+        found[order] = np.minimum(np.searchsorted(self.hashes, hashes[order]), len(self.hashes) - 1)
+        known = (self.hashes[found] == hashes) & (self.first_ids[found] < doc_ids[row])
+        at, found = at[known], found[known]
+        at = at[same_words(codes, at, self.codes, self.places[found], self.window)]
         return _spread(at, at + self.window, len(codes)), counts
 
 
-def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, phrase: int = PHRASE_WORDS) -> DataFrame:
+def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, phrase: int = PHRASE_WORDS,
+                   bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """``documents`` with ``kept`` (the words left, joined by spaces), ``n_words`` and ``n_removed``.
 
     A word goes if a window of ``window`` words that covers it also starts in a document
     with a smaller ``doc_id``.  A null text has no words; rows without ``doc_id`` keep all
     their words and take none from others; rows that share an id take none from each other.
-    Columns named like the three added ones are replaced.
+    Columns named like the three added ones are replaced, and an empty table stays empty.
     """
     documents = documents.drop("kept", "n_words", "n_removed")
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = int(size // BUCKET_BYTES) + 1
-    windows = staged(recurring_windows(documents, window, phrase, buckets), "windows")
-    found = passages(documents, windows, window)
-    # Bucket b is named by bit b % 64 of mask b % WINGS / 64.
-    named = F.expr(f"filter(sequence(0, {buckets - 1}), b -> getbit(array({', '.join(f'wing{i}' for i in range(WINGS // 64))})"
-                   f"[CAST(b % {WINGS} DIV 64 AS INT)], b % 64) = 1)")
-    dealt = found.select(F.explode(named).alias("bucket"), F.col("doc_id").alias("first_id"), "words")
+    bucket = F.pmod(F.xxhash64("doc_id", "text"), F.lit(int(size // bucket_bytes) + 1)).cast("int")
+    named = documents.where("doc_id IS NOT NULL").select("doc_id", "text", bucket.alias("bucket"))
+    picked = staged(picked_in(named, window, phrase), "picked_phrases")
+    recurring = staged(picked.groupBy("phrase").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                       .where("first < last").select("phrase"), "phrases")
+    windows = staged(recurring_windows(named.drop("bucket"), recurring, window, phrase), "windows")
+    found = staged(passages(named, windows, window, phrase), "passages")
+    homes = picked.join(recurring, "phrase", "left_semi").select("phrase", "bucket").distinct()
+    routes = found.select("doc_id", "place", F.explode("phrases").alias("phrase")).join(homes, "phrase").drop("phrase").distinct()
+    dealt = found.join(routes, ["doc_id", "place"]).select("bucket", "doc_id", "words")
     fields = with_fields(documents.schema, "kept string, n_words bigint, n_removed bigint")
 
-    def clean(own: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        passages = Passages(known["first_id"].to_numpy(np.int64), pa.array(known["words"], pa.large_string()), window)
+    names = documents.columns
+
+    def clean(own: pa.Table, known: pa.Table) -> pa.Table:
+        own = own.drop_columns("bucket").rename_columns(names)
+        passages = Passages(known["doc_id"].to_numpy(), pa.array(known["words"].combine_chunks()), window)
         # Rows without an id come before all others, so they take nothing from them.
-        ids = own["doc_id"].fillna(np.iinfo(np.int64).min).to_numpy(np.int64)
-        kept, sizes, removed = [], [], []
-        for first in range(0, len(own), BATCH_DOCUMENTS):
-            texts = own["text"].iloc[first:first + BATCH_DOCUMENTS]
-            covered, counts = passages.covered(ids[first:first + BATCH_DOCUMENTS], pa.array(texts, pa.large_string(), from_pandas=True))
-            for text, gone in zip(texts, np.split(covered, np.cumsum(counts)[:-1])):
-                words = text.encode().split() if isinstance(text, str) else []
-                sizes.append(len(words))
-                if gone.any():
-                    words = list(compress(words, (~gone).tolist()))
-                kept.append(b" ".join(words).decode())
-                removed.append(sizes[-1] - len(words))
-        return own.drop(columns="bucket").assign(kept=kept, n_words=sizes, n_removed=removed)[fields.names]
-
-    return (documents.withColumn("bucket", F.coalesce(_bucket(buckets), F.lit(0))).groupBy("bucket")
-            .cogroup(dealt.groupBy("bucket")).applyInPandas(clean, fields))
+        ids = own["doc_id"].cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy()
+        texts, kept, sizes, removed = own["text"].combine_chunks(), [], [], []
+        for piece in pieces(texts):
+            covered, counts = passages.covered(ids[piece], texts[piece])
+            left = []
+            for text, gone in zip(texts[piece], np.split(covered, np.cumsum(counts)[:-1])):
+                words = (text.as_py() or "").encode().split()
+                left.append(b" ".join(compress(words, (~gone).tolist()) if gone.any() else words))
+                removed.append(int(gone.sum()))
+            kept.append(pa.array(left, pa.binary()).cast(pa.string()))
+            sizes += counts.tolist()
+        added = [pa.chunked_array(kept, pa.string()), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64())]
+        return pa.table([*own.columns, *added], fields.names)
+
+    # Prefixed, so that a column of the documents may be called like the bucket.
+    own = documents.select(bucket.alias("bucket"), *[F.col(c).alias(f"own_{c}") for c in names])
+    return own.groupBy("bucket").cogroup(dealt.groupBy("bucket")).applyInArrow(clean, fields)
 
 
 def repeats_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 
 #: Longer words are hashed one by one.
 SHORT_BYTES = 16
+#: Text looked at together, roughly; one longer text stays whole.
+PIECE_BYTES = 2_000_000
 
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
@@ -18,6 +20,13 @@ def mixed(codes: np.ndarray) -> np.ndarray:
     return codes ^ codes >> np.uint64(29)
 
 
+def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> list[slice]:
+    """Stretches of neighbouring texts that take about ``size`` bytes each."""
+    taken = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // size
+    cuts = [0, *(np.flatnonzero(np.diff(taken)) + 1).tolist(), len(texts)]
+    return [slice(first, last) for first, last in zip(cuts, cuts[1:]) if first < last]
+
+
 def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, where each word begins and ends in them, and each
     text's number of words.
