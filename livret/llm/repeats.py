@@ -111,11 +111,11 @@ def recurring_windows(documents: DataFrame, phrases: DataFrame, window: int, phr
                 bit = picked >> np.uint64(64 - bits)
                 hit = (known.value[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(run_hashes(codes, window)[at[hit]].view(np.int64)), pa.array(picked[hit].view(np.int64)),
-                    batch["doc_id"].take(pa.array(row[hit])), pa.array(place[hit])], ["hash", "phrase", "doc_id", "place"])
+                    pa.array(run_hashes(codes, window)[at[hit]].view(np.int64)), pa.array(picked[hit].astype(np.uint16).view(np.int16)),
+                    batch["doc_id"].take(pa.array(row[hit])), pa.array(place[hit])], ["hash", "mark", "doc_id", "place"])
 
-    # Two hashes of 64 bits each tell windows apart.
-    return (documents.mapInArrow(candidates, "hash bigint, phrase bigint, doc_id bigint, place bigint").groupBy("hash", "phrase")
+    # 80 bits tell windows apart.  A clash could only hide one, and its neighbours cover the same words.
+    return (documents.mapInArrow(candidates, "hash bigint, mark smallint, doc_id bigint, place bigint").groupBy("hash", "mark")
             .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.min_by("place", "doc_id").alias("place"))
             .where("first < last").select(F.col("first").alias("doc_id"), "place"))
 
