@@ -10,15 +10,7 @@ from livret.functions.dates import as_date
 from livret.functions.numbers import flag
 from livret.operators.defaults import _instant, events_as_of
 from livret.operators.temporal import valid_as_of
-from livret.session import scratch_path
-
-
-def _written(edges: DataFrame) -> DataFrame:
-    """``edges`` from a table in the shared folder, so that no pass repeats the
-    ones before it and a lost executor costs no more than its own tasks."""
-    path = scratch_path(edges.sparkSession, "client_links")
-    edges.write.parquet(path)
-    return edges.sparkSession.read.schema(edges.schema).parquet(path)
+from livret.session import stored
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -35,7 +27,7 @@ def reachable_minimum(edges: DataFrame) -> DataFrame:
     every group is a star around its smallest node.  A node's neighbours are never
     listed, only their minimum is joined back, so one with very many is no burden.
     """
-    edges = _written(edges.distinct())
+    edges = stored(edges.distinct(), "client_links")
     while True:
         around = _both_ways(edges)
         least = around.groupBy("node").agg(F.least("node", F.min("near")).alias("low"))
@@ -43,7 +35,7 @@ def reachable_minimum(edges: DataFrame) -> DataFrame:
                 .select(F.col("near").alias("high"), "low").distinct())
         parent = hung.groupBy("high").agg(F.min("low").alias("parent"))
         rest = hung.join(parent, "high").where("low > parent").select(F.col("low").alias("high"), F.col("parent").alias("low"))
-        passed = _written(rest.union(parent).distinct())
+        passed = stored(rest.union(parent).distinct(), "client_links")
         done = passed.count() == edges.count() and passed.subtract(edges).isEmpty()
         edges = passed
         if done:

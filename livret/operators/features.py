@@ -31,8 +31,9 @@ date and tenure need all history and come from a second, narrow scan.
 Client measures repeat on every contract row of the client and month, so
 the client aggregate reduces them with map-side partial aggregation: a
 client holding a large share of the rows never lands whole in one task.
-Rows join back on their key once per grain; the hot-client join relies on
-adaptive execution's skew-join splitting.
+All that is known per client is then written as one table and joined once:
+adaptive execution splits a join with a stored table, so a client holding a
+large share of the contracts is spread over tasks.
 """
 
 from __future__ import annotations
@@ -49,6 +50,7 @@ from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, Long
 from livret.functions import sqlexpr as S
 from livret.functions.dates import as_date, month_end, month_number, month_number_of, month_start
 from livret.functions.sqlexpr import Sql, cents, pct
+from livret.session import stored
 
 D38, D30, D12 = DecimalType(38, 0), DecimalType(30, 0), DecimalType(12, 0)
 INT, BIGINT, DATE = IntegerType(), LongType(), DateType()
@@ -501,7 +503,11 @@ def _levelled(df: DataFrame, ctx: _Ctx, names: list[str], keep: list) -> DataFra
 def risk_features(panel: DataFrame, d="2021-06-30", names: list[str] | None = None,
                   params: FeatureParams = FeatureParams()) -> DataFrame:
     """The requested features (default: all), one row per distinct
-    (ID_CONTRACT, ID_CLT_EXPO) of the holder rows in d's month."""
+    (ID_CONTRACT, ID_CLT_EXPO) of the holder rows in d's month.
+
+    A contract created after that month has a row only if tenure columns are
+    asked for.  Its own features are then those of a contract without data, and
+    its client's roll-ups leave it out."""
     d = as_date(d)
     names = list(names or ALL_FEATURES)
     order = _needed(names)
@@ -524,12 +530,14 @@ def risk_features(panel: DataFrame, d="2021-06-30", names: list[str] | None = No
         "_kc", F.lit(month_number_of(d)) - month_number(F.col("h__created")))
     ctr = _levelled(cbase, cctx, by_grain["ctr"], [CTR, "_kc"])
 
+    if rollups:  # read for the contracts of the month and for all a client ever held
+        ctr = stored(ctr, "contract_features")
     k0 = (window.where(F.col("k") == 0).groupBy(CTR, CLT)
           .agg(F.max("TOP_CP_CTR").alias("TOP_CP_CTR"), F.max("TOP_CL_CTR").alias("TOP_CL_CTR")))
-    base = k0.join(ctr, CTR)
-    if not set(names) <= set(FAMILIES["tenure"]):  # tenure also covers contracts created after the closing month
-        base = base.where(F.col("_kc").isNull() | (F.col("_kc") >= 0))
-    out = base
+    base = k0.join(ctr, CTR).withColumn("_started", F.col("_kc").isNull() | (F.col("_kc") >= 0))
+    if set(FAMILIES["tenure"]).isdisjoint(names):
+        base = base.where("_started")
+    out, clients = base, None
 
     if by_grain["clt"]:
         lctx = _Ctx("clt", params, d, REGISTRY)
@@ -537,11 +545,10 @@ def risk_features(panel: DataFrame, d="2021-06-30", names: list[str] | None = No
         lhist = _client_history(_client_contracts(history))
         lslots = _slot_aggregate(window.where(F.col(CLT).isNotNull()), CLT, lctx.s.used)
         lbase = _bounded(lslots, lhist, CLT, lctx.s.used, "created", d)
-        clt = _levelled(lbase, lctx, by_grain["clt"], [CLT])
-        out = out.join(clt, CLT, "left")
+        clients = _levelled(lbase, lctx, by_grain["clt"], [CLT])
 
     if rollups:
-        per_client = base.where(F.col(CLT).isNotNull())
+        per_client = base.where(F.col(CLT).isNotNull() & F.col("_started"))
         roll = per_client.groupBy(CLT).agg(
             F.sum("TOP_CP_CTR").cast("bigint").alias("r__NB_CP_CLT"),
             F.sum("TOP_CL_CTR").cast("bigint").alias("r__NB_CL_CLT"),
@@ -551,7 +558,10 @@ def risk_features(panel: DataFrame, d="2021-06-30", names: list[str] | None = No
             six = (held.join(ctr.select(CTR, "SUM_PAY_L6M_CTR"), CTR)
                    .groupBy(CLT).agg(F.sum("SUM_PAY_L6M_CTR").alias("r__SUM_PAY_L6M_CLT")))
             roll = roll.join(six, CLT, "left")
-        out = out.join(roll, CLT, "left")
+        clients = roll if clients is None else clients.join(roll, CLT, "left")
+
+    if clients is not None:
+        out = out.join(stored(clients, "client_features"), CLT, "left")
 
     if by_grain["mix"]:
         mctx = _Ctx("mix", params, d, REGISTRY)

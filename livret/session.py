@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written against: adaptive execution re-plans joins
 # and shuffle sizes from runtime statistics, splits skewed join partitions
@@ -66,3 +66,14 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared folder, unique to this call."""
     return f"{shared_dir(spark)}/livret/{purpose}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written below the shared folder and read back.
+
+    What follows starts from a finished table: it is computed once however often it
+    is used, a lost executor does not repeat it, and a join with it can be split.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

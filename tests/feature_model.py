@@ -217,7 +217,7 @@ def model(rows: list[dict], d: dt.date) -> dict:
             cur = k0.setdefault(key, {"TOP_CP_CTR": r["TOP_CP_CTR"], "TOP_CL_CTR": r["TOP_CL_CTR"]})
             cur["TOP_CP_CTR"] = max(cur["TOP_CP_CTR"], r["TOP_CP_CTR"])
             cur["TOP_CL_CTR"] = max(cur["TOP_CL_CTR"], r["TOP_CL_CTR"])
-    k0 = {k: v for k, v in k0.items() if ctr_feat[k[0]]["_kc"] is None or ctr_feat[k[0]]["_kc"] >= 0}
+    future = {k for k in k0 if (ctr_feat[k[0]]["_kc"] or 0) < 0}  # created after the closing month
     held = {}
     for r in hold:
         if r["ID_CLT_EXPO"] is not None:
@@ -242,7 +242,7 @@ def model(rows: list[dict], d: dt.date) -> dict:
                       "RT_PAYL3M_BAL0_CLT", "RT_PAYL6M_BAL0_CLT"):
                 f[n] = None
         else:
-            mine = [(cc, t) for (cc, ll), t in k0.items() if ll == l]
+            mine = [(cc, t) for (cc, ll), t in k0.items() if ll == l and (cc, ll) not in future]
             f["NB_CP_CLT"] = sum(t["TOP_CP_CTR"] for _, t in mine)
             f["NB_CL_CLT"] = sum(t["TOP_CL_CTR"] for _, t in mine)
             f["SUM_PAY_L3M_CLT"] = ssum([ctr_feat[cc]["SUM_PAY_L3M_CTR"] for cc, _ in mine])

@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from livret.operators import features as feat
 from tests.feature_model import model
@@ -87,6 +88,37 @@ def test_edge_cases_match_model(spark, small):
     rows.append(_row("A3", "C1", dt.date(2021, 6, 30), AMT_MONTH_PAY_CTR=Decimal("7.77"),
                      ENCOURS_CTR=Decimal("0.00"), CD_PROD_TYPE_CTR="CL", TOP_CL_CTR=1))  # a copy
     rows.append(_row("A3", "C9", dt.date(2021, 6, 30), CD_ROLE="GUARANTOR"))              # not a holder
+    rows.append(_row("A4", "C1", dt.date(2021, 6, 30), DT_CREATION_CTR=dt.date(2021, 8, 2), TOP_CP_CTR=1,
+                     ENCOURS_CTR=Decimal("8.00"), AMT_MONTH_PAY_CTR=Decimal("3.00")))     # created later
     df = spark.createDataFrame(rows, panel.schema)
-    out = feat.risk_features(df, D).collect()
-    _compare(out, model(rows, D), feat.ALL_FEATURES)
+    expected = model(rows, D)
+    _compare(feat.risk_features(df, D).collect(), expected, feat.ALL_FEATURES)
+    assert expected["A4", "C1"]["ANC_CTR"] == -2
+    _compare(feat.family(df, "tenure", D).collect(), expected, feat.FAMILIES["tenure"])
+    del expected["A4", "C1"]
+    _compare(feat.family(df, "client_rollups", D).collect(), expected, feat.FAMILIES["client_rollups"])
+
+
+def test_large_client_is_spread_over_tasks(spark, small, tmp_path):
+    """A client made up for the test holds most contracts: the join with its features is split."""
+    sample = spark.read.parquet(f"{small}/risk_panel.parquet").where("DT_CLOSING = '2021-06-30' AND CD_ROLE = 'HOLDER'").limit(1)
+    number = F.explode(F.sequence(F.lit(1), F.lit(60000)))
+    rows = sample.drop("ID_CONTRACT", "ID_CLT_EXPO").select("*", number.alias("n")).select(
+        "*", F.sha1(F.col("n").cast("string")).alias("ID_CONTRACT"),
+        F.when(F.col("n") % 5 == 0, F.concat(F.lit("C"), "n")).otherwise("LARGE").alias("ID_CLT_EXPO"))
+    rows.repartition(8, "n").write.parquet(str(tmp_path / "panel"))
+    panel = spark.read.parquet(str(tmp_path / "panel"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000", "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = feat.family(panel, "month_counts", D)
+        assert len(df.collect()) == 60000
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
