@@ -41,6 +41,18 @@ FROM {CLOSING} p
 LEFT JOIN x ON p.ID_SOCFIN = x.SOCFIN AND p.CD_ACCOUNTING_PRODNUM = x.CD_ACCOUNTING_PRODNUM
 LEFT JOIN y ON p.ID_SOCFIN = y.SOCFIN"""
 
+ACTIVITY_FLAGS = f"""
+WITH e AS {_ENTRIES},
+auto AS (SELECT p.ID_CONTRACT, p.CD_ROLE, p.DT_CLOSING, p.ENCOURS_CTR, l.PRODNV1,
+           coalesce((SELECT arg_min(struct_pack(g := LIBELRGPT), LIBELSOC) FROM e WHERE SOCFIN = p.ID_SOCFIN
+                     AND e.CD_ACCOUNTING_PRODNUM = p.CD_ACCOUNTING_PRODNUM),
+                    (SELECT arg_min(struct_pack(g := LIBELRGPT), LIBELSOC) FROM e WHERE SOCFIN = p.ID_SOCFIN
+                     AND e.CD_ACCOUNTING_PRODNUM IS NULL)).g AS label
+         FROM {CLOSING} p LEFT JOIN {_LEVELS} l ON p.CD_PROD_COM_CTR = l.CODE)
+SELECT ID_CONTRACT, CD_ROLE, DT_CLOSING, coalesce(ENCOURS_CTR > 0, false)::INTEGER AS TOP_ACTIVITE,
+       (coalesce(label = 'AUTO', false) OR coalesce(PRODNV1 = 'AUTO', false))::INTEGER AS TOP_AMORT_AUTO
+FROM auto"""
+
 OFF_BALANCE_BANDS = f"""
 SELECT ID_CONTRACT, CD_ROLE, DT_CLOSING,
   CAST(coalesce(AMT_OFF_BALANCE_CTR >= 30000, false) AS INTEGER) AS TOP_HB_ELEVE,

@@ -22,6 +22,9 @@ RECOMMENDED_CONF = {
     # The feature projections are wide generated expressions; inferring
     # constraints over them costs planning time and adds no filters.
     "spark.sql.constraintPropagation.enabled": "false",
+    # Wide plans have thousands of column expressions; recording the Python line
+    # of each takes time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -62,6 +62,9 @@ def start_panel_ingest(spark: SparkSession, landing: str, target: str, checkpoin
 
 
 def read_ingested(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
-    """The published panel: every ingested row once, input column order."""
+    """The published panel: every ingested row once, input column order.
+    Nothing is published before the first row has arrived."""
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], schema)
     df = spark.read.parquet(target)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
