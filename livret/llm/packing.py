@@ -111,14 +111,19 @@ def take_slots(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     before = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
     counts = pieces.groupBy("length").count().collect()  # a row per length at most
     plan = plan_slots({r["length"]: r["count"] for r in counts}, capacity)
+    # Pieces in order of length and rank have one number each; this is the first of every length.
+    sizes = np.zeros(capacity + 2, np.int64)
+    for r in counts:
+        sizes[r["length"] + 1] = r["count"]
+    first_of = np.cumsum(sizes)
     ranked = (pieces.join(by_shard.select("shard", "length", before.alias("before")), ["shard", "length"])
               .withColumn("rank", F.col("before") + F.col("place")).drop("shard", "place", "before"))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = plan[:, 0] << 48 | plan[:, 1]
+        keys = first_of[plan[:, 0]] + plan[:, 1]
         for batch in batches:
             length, rank = batch["length"].to_numpy(), batch["rank"].to_numpy()
-            _, first_rank, each, first, offset = plan[np.searchsorted(keys, length << 48 | rank, "right") - 1].T
+            _, first_rank, each, first, offset = plan[np.searchsorted(keys, first_of[length] + rank, "right") - 1].T
             nth = rank - first_rank
             kept = [n for n in batch.schema.names if n != "rank"]
             yield pa.RecordBatch.from_arrays(
