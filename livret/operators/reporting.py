@@ -256,8 +256,7 @@ def join_inner(compte: DataFrame, client: DataFrame) -> DataFrame:
 
 
 def assignments_with_advisor(portefeuille: DataFrame, commercial: DataFrame) -> DataFrame:
-    """Assignments with their advisor's name (advisor table size-checked for
-    broadcast: one advisor may carry a third of the assignments)."""
+    """Assignments with their advisor's name."""
     return portefeuille.join(commercial.select("no_commercial", "nom"),
                              "no_commercial")
 
