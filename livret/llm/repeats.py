@@ -29,7 +29,7 @@ WINDOW_WORDS = 50
 #: Long enough that texts with a phrase in common nearly always share a passage.
 PHRASE_WORDS = 25
 #: Text of one bucket, roughly; a worker holds one bucket at a time.
-BUCKET_BYTES = 16_000_000
+BUCKET_BYTES = 8_000_000
 #: The filter of recurring phrases takes 32 MB at most.  Beyond some 30 million phrases it
 #: lets more windows through to be compared; the result is the same.
 MAX_FILTER_BITS = 28
