@@ -1,7 +1,8 @@
 """Document fingerprints that are Merkle trees, in Spark's own functions only.
 
 A text is cut at blank lines into sections, at line ends into paragraphs, and these
-into short pieces; nothing is left out.  Each node digests its children, so equal roots
+into short pieces; nothing is left out.  A paragraph's first pieces are the shortest, so that
+a short paragraph has several too.  Each node digests its children, so equal roots
 mean equal texts, and unequal branches say where two texts differ.  A fingerprint is
 ``root:section/section``, a section ``paragraph,paragraph`` and a paragraph its pieces'
 digests, 8 hexadecimal digits each.
@@ -16,6 +17,8 @@ from livret.llm.slices import slice_of
 from livret.sources.tables import read_table
 
 PIECE_CHARS = 32
+#: Pieces of 4, 4, 8 and 16 characters come first; the others have ``PIECE_CHARS``.
+PIECE = (r"(?s)\A.{1,4}|(?<=\A.{4}).{1,4}|(?<=\A.{8}).{1,8}|(?<=\A.{16}).{1,16}|" + f".{{1,{PIECE_CHARS}}}")
 #: Documents that one window holds when neighbours are looked up.
 WINDOW_DOCUMENTS = 2000
 
@@ -23,11 +26,10 @@ WINDOW_DOCUMENTS = 2000
 def fingerprint(text: Column) -> Column:
     """Fingerprint of a whole text."""
     def pieces(paragraph: Column) -> Column:
-        cut = F.regexp_extract_all(paragraph, F.lit(f"(?s).{{1,{PIECE_CHARS}}}"), F.lit(0))
-        return F.transform(cut, lambda piece: F.xxhash64(piece))
+        return F.transform(F.regexp_extract_all(paragraph, F.lit(PIECE), F.lit(0)), lambda piece: F.xxhash64(piece))
 
-    tree = F.transform(F.split(text, r"(?<=\n\n)(?!\n)"),
-                       lambda section: F.transform(F.split(section, r"(?<=\n)"), pieces))
+    tree = F.transform(F.split(text, r"(?<=\n\n)(?!\n)"), lambda section: F.transform(
+        F.split(section, r"(?<=\n)"), lambda p: F.struct(F.sha2(p, 256).alias("digest"), pieces(p).alias("pieces"))))
     return _written(tree)
 
 
@@ -37,10 +39,10 @@ def _written(tree: Column) -> Column:
 
     def section_text(section: Column) -> Column:
         return F.array_join(F.transform(section, lambda paragraph: F.array_join(
-            F.transform(paragraph, lambda piece: F.right(hexed(piece), F.lit(8))), "")), ",")
+            F.transform(paragraph["pieces"], lambda piece: F.right(hexed(piece), F.lit(8))), "")), ",")
 
     def digest(section: Column) -> Column:
-        return hexed(F.xxhash64(F.transform(section, lambda paragraph: F.xxhash64(paragraph))))
+        return F.sha2(F.array_join(section["digest"], ""), 256)
 
     # One pass over the tree: each section's own digest, then its branches.
     sections = F.transform(tree, lambda s: F.struct(digest(s).alias("digest"), section_text(s).alias("branches")))

@@ -1,12 +1,14 @@
-"""Word-level BPE ids of whole texts, with each distinct word encoded once.
+"""Token ids of whole texts, with each distinct word encoded once where that is possible.
 
-The tokenizer drops white space and never merges across it, so a text's ids are
-those of its words in a row.  Most words repeat; a worker keeps the ids of the
-words it has seen and only sends new ones through the tokenizer.
+A word-level BPE tokenizer drops white space and never merges across it, so a text's ids
+are those of its words in a row.  Most words repeat; a worker keeps the ids of the
+words it has seen and only sends new ones through the tokenizer.  Texts go whole
+through any other tokenizer.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable
 from functools import lru_cache
@@ -19,18 +21,33 @@ from livret.llm.words import span_codes, word_spans
 
 #: A worker forgets its words beyond this number, which bounds its memory to some 100 MB.
 MAX_WORDS = 3_000_000
+#: How a tokenizer cuts words that can be encoded one by one; it must ignore case and drop the rest.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def encodes_words(tokenizer_path: str) -> bool:
+    """Whether the ids of a text are those of its lower-case words."""
+    with open(tokenizer_path, encoding="utf-8") as file:
+        spec = json.load(file)
+    lowered = [step["type"] for step in (spec["normalizer"] or {}).get("normalizers", [])] == ["NFC", "Replace", "Lowercase"]
+    cut = ((spec["pre_tokenizer"] or {}).get("pretokenizers") or [{}])[0]
+    return lowered and (cut.get("pattern"), cut.get("behavior"), cut.get("invert")) == ({"Regex": WORD_PATTERN}, "Removed", True)
 
 
 class WordEncoder:
     def __init__(self, tokenizer_path: str, max_words: int = MAX_WORDS):
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
+        self._by_word = encodes_words(tokenizer_path)
         self.max_words = max_words
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has; a null text has none."""
         texts = pc.fill_null(texts, "")
+        if not self._by_word:
+            ids = [np.array(self._tokenizer.encode(t, add_special_tokens=False).ids, np.uint32) for t in texts.to_pylist()]
+            return np.concatenate([np.zeros(0, np.uint32), *ids]), np.array([len(i) for i in ids], np.int64)
         # Ids ignore case, but the names of special tokens do not.
         if not pc.any(pc.match_substring(texts, "<|"), min_count=0).as_py():
             texts = pc.ascii_lower(texts)
