@@ -1,13 +1,15 @@
-"""Near-duplicate vectors by comparison inside overlapping clusters.
-
-Vectors with one label are dealt to the clusters whose centres they are most like.  Centres
-are never so alike that they would part a group of near copies.  All vectors of a cluster
-are compared by exact cosine, block by block, so that a large group is spread over many
-tasks.  Of what a block finds, only the number of links of each vector leaves it, and as many
-links as hold its groups together: neither grows with the square of a group.  Labels with few
-vectors are one cluster, so nothing is missed there.  Elsewhere pairs made just alike enough
-tell how far the clusters must overlap, whether or not the table has links, and a sample
-compared with all vectors tells whether real links were missed; the clusters then overlap more.
+"""Near-duplicate vectors by search in a pruned neighbour graph.
+
+Vectors with one label are dealt to the clusters whose centres they are most like, several each,
+and each cluster is cut into blocks.  Every block links its vectors with their nearest ones, less
+those that a nearer one already leads to; a vector's links from all its blocks are united.  Each
+vector then searches the blocks of its clusters: from their medoids it follows links to ever
+nearer vectors, and on from every vector within the threshold until no new one is.  What is found
+is decided by exact cosine.  Only the number of links of each vector leaves a block, and as many
+links as hold its groups together: neither grows with the square of a group.
+
+Pairs made just alike enough tell how far the clusters must overlap, and a sample compared with
+all vectors tells whether links were missed; clusters then overlap more and searches go wider.
 """
 
 from __future__ import annotations
@@ -25,13 +27,21 @@ from livret.sources.tables import read_table
 
 THRESHOLD = 0.93
 CLUSTER_SIZE = 1000
-#: Labels with up to so many vectors are compared whole.
+#: Labels with up to so many vectors are one cluster.
 WHOLE = 20_000
-#: Vectors that the cluster centres are fitted on, vectors searched by brute force, and pairs made to set the overlap.
+#: Vectors that the cluster centres are fitted on, the fewest searched by brute force, and pairs made to set the overlap.
 SAMPLE, AUDITED, MADE = 20_000, 200, 1000
+#: Links that brute force should find; it takes more vectors, up to ``SAMPLE``, until it has.
+AUDITED_LINKS = 50
 RECALL = 0.97
-#: Vectors of a cluster that one task compares with as many others.
+#: Vectors of a cluster in one graph, which as many others search in one task.
 BLOCK = 2048
+#: Nearest vectors considered as neighbours, neighbours kept, and how much nearer a detour must be to replace a link.
+CONSIDERED, DEGREE, DETOUR = 48, 24, 1.2
+#: Links of each vector with any others, without which a search could not enter a group that only links within itself.
+ACROSS = 3
+#: Nearest vectors so far that a search goes on from, entries to a graph, and queries that travel together.
+BEAM, MEDOIDS, TOGETHER = 32, 16, 64
 
 
 def unit(vectors) -> np.ndarray:
@@ -59,6 +69,67 @@ def holding_links(near: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
+def pruned_links(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links, in both directions, between unit vectors and their nearest ones in different directions."""
+    n = min(CONSIDERED, len(rows) - 1)
+    sources = [np.repeat(np.arange(len(rows)), ACROSS)]
+    targets = [np.random.default_rng(0).integers(len(rows), size=ACROSS * len(rows))]
+    for first in range(0, len(rows) if n else 0, 128):
+        own = np.arange(first, min(first + 128, len(rows)))
+        alike = rows[own] @ rows.T
+        alike[np.arange(len(own)), own] = -np.inf
+        nearest = np.argpartition(-alike, n - 1, axis=1)[:, :n]
+        nearest = np.take_along_axis(nearest, np.argsort(-np.take_along_axis(alike, nearest, 1), axis=1), 1)
+        away = 1 - np.take_along_axis(alike, nearest, 1)
+        between = 1 - rows[nearest] @ rows[nearest].transpose(0, 2, 1)
+        open_, kept = np.ones(nearest.shape, bool), np.zeros(nearest.shape, bool)
+        for j in range(n):
+            kept[:, j] = open_[:, j] & (kept.sum(axis=1) < DEGREE)
+            open_ &= ~(kept[:, j, None] & (DETOUR * between[:, j] <= away))
+        row, column = np.nonzero(kept)
+        sources.append(own[row])
+        targets.append(nearest[row, column])
+    one, other = np.concatenate(sources), np.concatenate(targets)
+    return np.concatenate([one, other]), np.concatenate([other, one])
+
+
+def medoids(rows: np.ndarray) -> np.ndarray:
+    """Places of the vectors in the middle of up to ``MEDOIDS`` groups of ``rows``."""
+    seeds = rows[np.random.default_rng(0).permutation(len(rows))[:MEDOIDS]]
+    group = (rows @ seeds.T).argmax(axis=1)
+    means = np.stack([rows[group == g].sum(axis=0) for g in np.unique(group)])
+    return np.unique((means @ rows.T).argmax(axis=1))
+
+
+def search_graph(queries: np.ndarray, rows: np.ndarray, links: tuple[np.ndarray, np.ndarray], threshold: float,
+                 beam: int, same: bool) -> np.ndarray:
+    """Which ``rows`` each query finds within ``threshold``, as a matrix.
+
+    ``same`` says that the queries are the rows, so that each also starts from its own
+    place.  With a ``beam`` of all rows, all are compared.
+    """
+    near, (sources, targets) = np.zeros((len(queries), len(rows)), bool), links
+    entries = medoids(rows) if beam < len(rows) else np.arange(len(rows))
+    for first in range(0, len(queries), TOGETHER):
+        own = queries[first:first + TOGETHER]
+        fresh = np.union1d(entries, np.arange(first, first + len(own))) if same else entries
+        alike = np.full((len(own), len(rows)), -2.0)
+        seen, followed = np.zeros((2, len(rows)), bool)
+        while len(fresh):
+            seen[fresh] = True
+            alike[:, fresh] = own @ rows[fresh].T
+            if seen.all():
+                break
+            least = np.minimum(np.partition(alike, -beam, axis=1)[:, -beam], threshold)
+            follow = (alike >= least[:, None]).any(axis=0) & seen & ~followed
+            followed |= follow
+            reached = np.zeros(len(rows), bool)
+            reached[targets[follow[sources]]] = True
+            fresh = np.flatnonzero(reached & ~seen)
+        near[first:first + TOGETHER] = alike >= threshold
+    return near
+
+
 def cluster_centres(sample: pd.DataFrame, counts: dict, threshold: float, rounds: int = 6) -> dict:
     """Centres of each ``part`` (label and length of the vectors), at most one per ``CLUSTER_SIZE`` vectors.
 
@@ -113,36 +184,49 @@ def near_links(vectors: DataFrame, threshold: float = THRESHOLD) -> tuple[DataFr
     pairs ``a``, ``b`` that connect each group of linked vectors.
     """
     spark = vectors.sparkSession
-    counts = dict(map(tuple, vectors.groupBy("part").count().collect()))
     spread = vectors.orderBy(F.xxhash64("vec_id"), "vec_id")
     sample = spread.limit(SAMPLE).toPandas()
+    sampled = spark.createDataFrame([(p,) for p in sample["part"].unique().tolist()], "part string")  # at most SAMPLE rows
+    counts = dict(map(tuple, vectors.join(F.broadcast(sampled), "part", "left_semi").groupBy("part").count().collect()))
     fitted = cluster_centres(sample, counts, threshold)
     centres = spark.sparkContext.broadcast(fitted)
     overlaps = {part: needed_overlap(unit(own["embedding"]), fitted[part], threshold) for part, own in sample.groupby("part")}
-    audited = spread.limit(AUDITED).toPandas()
-    queries = spark.sparkContext.broadcast({p: (own["vec_id"].to_numpy(), unit(own["embedding"]))
-                                            for p, own in audited.groupby("part")})
 
-    def brute_force(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    audited, true = AUDITED, _brute_force(vectors, sample[:AUDITED], threshold)
+    while true["others"].sum() < AUDITED_LINKS and audited < len(sample):
+        audited *= 10
+        true = _brute_force(vectors, sample[:audited], threshold)
+    beam = BEAM
+    while True:
+        found = _searched(vectors, centres, overlaps, threshold, beam)
+        others = found.where("b IS NULL").groupBy(F.col("a").alias("vec_id")).agg(F.sum("others").alias("others"))
+        hit = (others.join(F.broadcast(spark.createDataFrame(true[["vec_id"]], "vec_id bigint")), "vec_id", "left_semi")
+               .agg(F.sum("others")).first()[0] or 0)
+        whole = beam > 2 * BLOCK and all(overlaps[p] >= len(fitted[p]) for p in fitted)
+        if hit >= RECALL * true["others"].sum() or whole:
+            return others, found.where("b IS NOT NULL").select("a", "b")
+        overlaps, beam = {part: 2 * overlap for part, overlap in overlaps.items()}, 4 * beam
+
+
+def _brute_force(vectors: DataFrame, audited: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """``vec_id`` and ``others`` of the audited vectors that link with any vector."""
+    queries = vectors.sparkSession.sparkContext.broadcast(
+        {p: (own["vec_id"].to_numpy(), unit(own["embedding"])) for p, own in audited.groupby("part")})
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part, own in batch.groupby("part"):
                 if part in queries.value:
                     ids, rows = queries.value[part]
                     near = (rows @ unit(own["embedding"]).T >= threshold) & (ids[:, None] != own["vec_id"].to_numpy())
-                    yield pd.DataFrame({"vec_id": ids, "others": near @ own["copies"].to_numpy()})
+                    linked = near.any(axis=1)
+                    yield pd.DataFrame({"vec_id": ids[linked], "others": near[linked] @ own["copies"].to_numpy()})
 
-    true = (vectors.mapInPandas(brute_force, "vec_id bigint, others bigint").groupBy("vec_id")
-            .agg(F.sum("others").alias("others")).where("others > 0").toPandas())
-    while True:
-        found = _compared(vectors, centres, overlaps, threshold)
-        others = found.where("b IS NULL").groupBy(F.col("a").alias("vec_id")).agg(F.sum("others").alias("others"))
-        hit = others.where(F.col("vec_id").isin(true["vec_id"].tolist())).agg(F.sum("others")).first()[0] or 0
-        if hit >= RECALL * true["others"].sum() or all(overlaps[p] >= len(fitted[p]) for p in fitted):
-            return others, found.where("b IS NOT NULL").select("a", "b")
-        overlaps = {part: 2 * overlap for part, overlap in overlaps.items()}
+    return (vectors.mapInPandas(compare, "vec_id bigint, others bigint").groupBy("vec_id")
+            .agg(F.sum("others").alias("others")).toPandas())
 
 
-def _compared(vectors: DataFrame, centres, overlaps: dict, threshold: float) -> DataFrame:
+def _searched(vectors: DataFrame, centres, overlaps: dict, threshold: float, beam: int) -> DataFrame:
     """Rows ``a``, null, ``others`` count links of ``a``; rows ``a``, ``b``, null hold groups together."""
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -156,14 +240,25 @@ def _compared(vectors: DataFrame, centres, overlaps: dict, threshold: float) ->
                 nearest = np.argpartition(-(unit(own["embedding"]) @ found.T), n - 1, axis=1)[:, :n]
                 yield own.assign(clusters=list(nearest))
 
-    def compare(key: tuple, cell: pd.DataFrame) -> pd.DataFrame:
+    def link(block: pd.DataFrame) -> pd.DataFrame:
+        ids = block["vec_id"].to_numpy()
+        sources, targets = pruned_links(unit(block["embedding"]))
+        order = np.argsort(sources, kind="stable")
+        lists = np.split(ids[targets[order]], np.searchsorted(sources[order], np.arange(1, len(ids))))
+        return pd.DataFrame({"vec_id": ids, "neighbours": lists})
+
+    def search(key: tuple, cell: pd.DataFrame) -> pd.DataFrame:
         _, cluster, low, high = key
         one, two = cell[cell["block"] == low], cell[cell["block"] == high]
         rows, columns = unit(one["embedding"]) if len(one) else None, unit(two["embedding"]) if len(two) else None
         if rows is None or columns is None:
             return pd.DataFrame({"a": [], "b": [], "others": []})
-        near = np.concatenate([rows[at:at + 256] @ columns.T >= threshold for at in range(0, len(rows), 256)])
+        places = pd.Index(two["vec_id"]).get_indexer(np.concatenate(two["neighbours"].to_list()))
+        sources = np.repeat(np.arange(len(two)), two["neighbours"].str.len())
+        links = sources[places >= 0], places[places >= 0]
+        near = search_graph(rows, columns, links, threshold, beam, low == high)
         if low == high:
+            near |= near.T
             np.fill_diagonal(near, False)
         one, two, near = one[near.any(axis=1)], two[near.any(axis=0)], near[near.any(axis=1)][:, near.any(axis=0)]
         if near.size:
@@ -185,13 +280,16 @@ def _compared(vectors: DataFrame, centres, overlaps: dict, threshold: float) ->
     dealt = staged(vectors.mapInPandas(deal, with_fields(vectors.schema, "clusters array<int>")), "clusters")
     placed = dealt.withColumn("cluster", F.explode("clusters"))
     blocks = placed.groupBy("part", "cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    # Every block meets every other block of its cluster, and itself, in a task's worth of rows.
-    cells = (placed.join(F.broadcast(blocks), ["part", "cluster"])
-             .withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+    placed = placed.join(blocks, ["part", "cluster"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+    graph = (placed.select("part", "cluster", "block", "vec_id", "embedding").groupBy("part", "cluster", "block")
+             .applyInPandas(link, "vec_id bigint, neighbours array<bigint>")
+             .groupBy("vec_id").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours")))
+    # Every block is searched by every other block of its cluster, and by itself, in a task's worth of rows.
+    cells = (placed.join(staged(graph, "vector_graph"), "vec_id")
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
-    return staged(cells.select("part", "cluster", "low", "high", "block", "vec_id", "embedding", "copies", "clusters")
-                  .groupBy("part", "cluster", "low", "high").applyInPandas(compare, "a bigint, b bigint, others bigint"),
+    return staged(cells.select("part", "cluster", "low", "high", "block", "vec_id", "embedding", "copies", "clusters", "neighbours")
+                  .groupBy("part", "cluster", "low", "high").applyInPandas(search, "a bigint, b bigint, others bigint"),
                   "near_links")
 
 

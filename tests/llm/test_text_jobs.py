@@ -209,6 +209,18 @@ def test_a_dense_group_is_compared_in_blocks_without_listing_its_pairs(spark, mo
     assert components(links).where("node < 1500").select("component").distinct().count() == 1
 
 
+@pytest.mark.parametrize("same", [True, False])
+def test_graph_search_finds_pairs_and_groups(same):
+    rng = np.random.default_rng(6)
+    groups = rng.normal(size=(40, 32))
+    rows = embeddings.unit(np.concatenate([groups[rng.integers(40, size=1500)] + rng.normal(size=(1500, 32)) * 0.25,
+                                           rng.normal(size=(1500, 32))]))
+    queries = rows if same else embeddings.unit(rows[::2] + rng.normal(size=(1500, 32)) * 0.03)
+    near = embeddings.search_graph(queries, rows, embeddings.pruned_links(rows), 0.93, embeddings.BEAM, same)
+    want = queries @ rows.T >= 0.93
+    assert not (near & ~want).any() and near.sum() >= 0.97 * want.sum() > 3000
+
+
 def test_few_links_among_many_vectors_are_found(spark, monkeypatch):
     rng = np.random.default_rng(5)
     rows = embeddings.unit(rng.normal(size=(6000, 32)))
