@@ -2,8 +2,8 @@
 
 Files arriving in a landing folder are read as a stream.  Each micro-batch
 moves closing dates to their month end, removes repeats within the batch
-and rows already published (an anti join against the published partitions
-of the batch's months only), and writes the rest as partitions
+and rows already published (grouped with the published partitions of the
+batch's months only), and writes the rest as partitions
 ``DT_CLOSING=<month end>/batch=<id>`` with dynamic partition overwrite.
 
 Exactly once: a replayed batch id rewrites its own partitions and never
@@ -23,6 +23,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from livret.sources.registry import path_exists
 
 BATCH_COLUMN = "batch"
+PUBLISHED_COLUMN = "_published"
 
 
 def _publish_batch(target: str, schema: StructType):
@@ -30,19 +31,23 @@ def _publish_batch(target: str, schema: StructType):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.withColumn("DT_CLOSING", F.last_day("DT_CLOSING")).select(*columns).distinct()
+        rows = batch.withColumn("DT_CLOSING", F.last_day("DT_CLOSING")).select(*columns)
         months = [r[0] for r in rows.select("DT_CLOSING").distinct().collect()]
         if not months:
             return
-        fresh = rows
+        rows = rows.withColumn(PUBLISHED_COLUMN, F.lit(False))
         if path_exists(spark, target):
             # A write that was stopped may have left a folder without files.
             old = (spark.read.schema(published).parquet(target)
                    .where(F.col("DT_CLOSING").isin(months) & (F.col(BATCH_COLUMN) < batch_id))
-                   .select(*columns))
-            fresh = rows.join(old, [rows[c].eqNullSafe(old[c]) for c in columns], "left_anti")
-        (fresh.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("DT_CLOSING", BATCH_COLUMN).parquet(target))
+                   .select(*columns, F.lit(True).alias(PUBLISHED_COLUMN)))
+            rows = rows.union(old)
+        # One grouping drops repeats within the batch and rows that are already published.
+        fresh = rows.groupBy(*columns).agg(F.max(PUBLISHED_COLUMN).alias(PUBLISHED_COLUMN)).where(~F.col(PUBLISHED_COLUMN))
+        # Rows of a month come together, or every task would write a small file for each month.
+        (fresh.select(*columns, F.lit(batch_id).alias(BATCH_COLUMN)).hint("rebalance", "DT_CLOSING")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("DT_CLOSING", BATCH_COLUMN).parquet(target))
     return write
 
 

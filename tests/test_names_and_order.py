@@ -82,3 +82,17 @@ def test_nothing_ingested_yet(spark, small, tmp_path):
     panel_ingest.start_panel_ingest(spark, landing, target, str(tmp_path / "progress"), schema).awaitTermination()
     got = panel_ingest.read_ingested(spark, target, schema)
     assert got.count() == 0 and got.columns == schema.names
+
+
+def test_a_month_is_ingested_into_one_file(spark, small, tmp_path):
+    panel = spark.read.parquet(f"{small}/risk_panel.parquet")
+    landing, target = str(tmp_path / "landing"), str(tmp_path / "target")
+    panel.repartition(4).write.parquet(landing)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")  # as on tables too large for their tasks to be merged
+    try:
+        panel_ingest.start_panel_ingest(spark, landing, target, str(tmp_path / "checkpoint"), panel.schema).awaitTermination()
+    finally:
+        spark.conf.set(setting, "true")
+    months = panel.selectExpr("last_day(DT_CLOSING)").distinct().count()
+    assert len(list((tmp_path / "target").rglob("part-*.parquet"))) == months
