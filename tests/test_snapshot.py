@@ -80,3 +80,12 @@ def test_client_histories_take_the_row_ranked_first(spark, odd):
     for c, contract in panel.where(f"CD_ROLE = 'HOLDER' AND {CLOSED}").select("ID_CLT_EXPO", "ID_CONTRACT").collect():
         held.setdefault(c, set()).add(contract)
     assert all([tuple(p) for p in r["SUM_PAY_INTER"]] == [(k, paid[k]) for k in sorted(held[c])] for c, r in got.items())
+
+
+def test_rows_of_a_large_client_are_dealt_over_slices(spark, odd):
+    panel = read_table(spark, odd, "risk_panel")
+    closing = closing_rows(panel, "2021-06-30", ("ID_FACILITY", "ID_CLT_EXPO"))
+    slices = history.client_slices(closing, history.client_histories(panel), 4)
+    assert slices.count() > 0 and slices.where("_slices < 2").count() == 0
+    whole, dealt = history.history_snapshot(panel), history.history_snapshot(panel, payments=4)
+    assert sorted(map(str, dealt.collect())) == sorted(map(str, whole.collect()))
