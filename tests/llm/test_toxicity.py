@@ -23,3 +23,10 @@ def test_every_label_is_learned(spark, table):
     new = spark.createDataFrame([(1, "some zorgle", "en"), (2, "some flowers", "en")], "doc_id bigint, text string, lang string")
     scores = {r.doc_id: r for r in toxicity.score_documents(new, net, thresholds).collect()}
     assert scores[1].rejected and scores[1].toxicity > 0.8 and scores[2].toxicity < 0.2
+
+
+def test_pipeline_drops_what_any_label_shows(spark, table, tmp_path):
+    table.select("doc_id", "toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    documents = table.selectExpr("doc_id", "text", "lang", "'web' AS source", "length(text) AS n_chars")
+    kept = corpus_pipeline.drop_toxic(spark, documents, str(tmp_path))
+    assert kept.where("text LIKE '%zorgle%'").count() == 0 and kept.where("text LIKE '%flowers%'").count() > 8000
