@@ -30,3 +30,13 @@ def test_pipeline_drops_what_any_label_shows(spark, table, tmp_path):
     documents = table.selectExpr("doc_id", "text", "lang", "'web' AS source", "length(text) AS n_chars")
     kept = corpus_pipeline.drop_toxic(spark, documents, str(tmp_path))
     assert kept.where("text LIKE '%zorgle%'").count() == 0 and kept.where("text LIKE '%flowers%'").count() > 8000
+
+
+def test_no_text_is_shuffled_to_find_its_label(spark, table, tmp_path):
+    table.write.parquet(str(tmp_path / "table"))
+    stored = spark.read.parquet(str(tmp_path / "table"))
+    labels = stored.where("doc_id % 3 = 0").select("doc_id", "toxic")
+    words = toxicity.labelled_words(stored.drop("toxic"), labels, 3)
+    assert words.count() == labels.count() and words.rdd.getNumPartitions() == 3
+    below = words._jdf.queryExecution().executedPlan().toString().split("MapInArrow")[1]
+    assert "Exchange" not in below[:below.index("FileScan")]
