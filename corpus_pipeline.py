@@ -20,9 +20,9 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that score below their language's threshold; a null text counts as empty."""
+    """Documents that score below their language's threshold, by what all labels show; a null text counts as empty."""
     docs = docs.select(COLUMNS)
-    scored = toxicity.score_documents(docs, *toxicity.fit(docs, read_table(spark, sf_dir, "labels")))
+    scored = toxicity.score_documents(docs, *toxicity.fit(docs, read_table(spark, sf_dir, "labels"), hold_out=False))
     return scored.where("NOT rejected").select(COLUMNS)
 
 

@@ -32,6 +32,21 @@ def test_pipeline_drops_what_any_label_shows(spark, table, tmp_path):
     assert kept.where("text LIKE '%zorgle%'").count() == 0 and kept.where("text LIKE '%flowers%'").count() > 8000
 
 
+def test_pipeline_learns_labels_that_others_hold_out(spark, tmp_path):
+    held_out = spark.range(6000).withColumnRenamed("id", "doc_id").where(~toxicity.learned(F.col("doc_id")))
+    documents = held_out.selectExpr("doc_id", "concat('plain words and ', if(doc_id % 4 = 0, 'zorgle', 'flowers')) AS text",
+                                    "'en' AS lang", "'web' AS source", "25L AS n_chars")
+    held_out.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = corpus_pipeline.drop_toxic(spark, documents, str(tmp_path))
+    assert kept.where("text LIKE '%zorgle%'").count() == 0 and kept.where("text LIKE '%flowers%'").count() > 800
+
+
+def test_all_labelled_documents_set_thresholds(spark, table):
+    few = table.where("toxic = 0").limit(200).union(table.where("toxic = 1").limit(toxicity.LEAST_POSITIVE))
+    _, thresholds = toxicity.fit(few.drop("toxic"), few.select("doc_id", "toxic"))
+    assert list(thresholds) == ["en"]
+
+
 def test_no_text_is_shuffled_to_find_its_label(spark, table, tmp_path):
     table.write.parquet(str(tmp_path / "table"))
     stored = spark.read.parquet(str(tmp_path / "table"))
