@@ -55,3 +55,28 @@ def test_no_text_is_shuffled_to_find_its_label(spark, table, tmp_path):
     assert words.count() == labels.count() and words.rdd.getNumPartitions() == 3
     below = words._jdf.queryExecution().executedPlan().toString().split("MapInArrow")[1]
     assert "Exchange" not in below[:below.index("FileScan")]
+
+
+def test_more_tasks_do_not_make_more_rows(spark, monkeypatch):
+    """Texts of thousands of words, made up for the test, are learned by one task and by many."""
+    documents = spark.range(1000).selectExpr(
+        "id AS doc_id", "concat_ws(' ', transform(sequence(1, 40), i -> concat('w', (id * 41 + i * 7) % 9000))) AS text", "'en' AS lang")
+    labels = documents.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic")
+    map_in_arrow = type(documents).mapInArrow
+
+    def rows_made(share):
+        made = spark.sparkContext.accumulator(0)
+
+        def counting(rows, function, schema):
+            def counted(batches):
+                for batch in function(batches):
+                    made.add(batch.num_rows)
+                    yield batch
+            return map_in_arrow(rows, counted, schema)
+
+        monkeypatch.setattr(type(documents), "mapInArrow", counting)
+        toxicity.fit(documents, labels, share)
+        return made.value
+
+    alone = rows_made(1000)
+    assert 0 < rows_made(100) < 1.1 * alone
