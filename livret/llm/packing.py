@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from livret.llm.staging import staged, with_fields
 from livret.llm.word_tokens import default_tokenizer, word_encoder
+from livret.llm.words import pieces as text_pieces
 from livret.sources.tables import read_table
 
 CAPACITY = 2048
-BATCH_DOCUMENTS = 1024
+#: Text encoded together, roughly.  It takes many times as much memory, which a worker then keeps.
+PIECE_BYTES = 500_000
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
@@ -39,8 +41,8 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPA
         encoder, shard = word_encoder(tokenizer_path), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for whole in batches:
-            for first in range(0, whole.num_rows, BATCH_DOCUMENTS):
-                batch = whole.slice(first, BATCH_DOCUMENTS)
+            for part in text_pieces(whole["text"], PIECE_BYTES):
+                batch = whole.slice(part.start, part.stop - part.start)
                 ids, sizes = encoder.encode(batch["text"])
                 raw = np.insert(ids, np.cumsum(sizes), end_id).astype("<u4").tobytes()
                 sizes = sizes + 1

@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from livret.llm import packing
 from livret.llm.packing import take_slots
 
 
@@ -28,3 +30,15 @@ def test_pieces_fill_sequences_without_gaps(spark, capacity):
             end += length
         assert end <= capacity
     assert len(sequences) <= -(-sum(lengths) // capacity) * 1.05 + 1
+
+
+def test_a_batch_of_long_texts_is_encoded_in_pieces(spark, monkeypatch):
+    """A worker keeps what memory its largest piece took."""
+    class Encoder:
+        def encode(self, texts):
+            assert texts.nbytes < 1_000_000
+            return np.zeros(len(texts), np.uint32), np.ones(len(texts), np.int64)
+
+    monkeypatch.setattr(packing, "word_encoder", lambda path: Encoder())
+    documents = spark.range(0, 900, 1, 1).selectExpr("id AS doc_id", "repeat('plain words ', 300) AS text")
+    assert packing.token_pieces(documents, "").where("length = 2").count() == 900

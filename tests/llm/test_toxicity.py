@@ -80,3 +80,18 @@ def test_more_tasks_do_not_make_more_rows(spark, monkeypatch):
 
     alone = rows_made(1000)
     assert 0 < rows_made(100) < 1.1 * alone
+
+
+def test_a_batch_of_long_texts_is_hashed_in_pieces(spark, monkeypatch):
+    """A worker keeps what memory its largest piece took."""
+    documents = spark.range(3000).selectExpr("id AS doc_id", "repeat('plain words ', 100) AS text", "'en' AS lang")
+    steps, sizes = [], []
+    frame, word_buckets = type(documents), toxicity.word_buckets
+    run = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda self, step, schema: steps.append((self, step)) or run(self, step, schema))
+    toxicity.labelled_words(documents, documents.selectExpr("doc_id", "0 AS toxic"), 1)
+    [(rows, hashed)] = steps
+    monkeypatch.setattr(toxicity, "word_buckets", lambda texts: sizes.append(texts.nbytes) or word_buckets(texts))
+    found = list(hashed(iter(rows.toArrow().combine_chunks().to_batches())))
+    assert sum(batch.num_rows for batch in found) == 3000
+    assert max(sizes) < 1_000_000 < sum(sizes)
