panel_delivery_diff: compare deliveries in one grouping

Symptom: comparing two deliveries of the panel shuffled about ten times the size of the panel.
Evidence: each delivery was shuffled to group it by key and again for the NULL-safe join of the two: 4 exchanges, 853 MB from 0.09 GB, 686 s of JVM CPU per GB.
Fix: mark the rows of both deliveries and group them by key together, which needs no join and finds NULL keys by itself.
Effect: at 1 GB of input CPU 1049 -> 712 s, shuffle 9.04 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 2.82 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 143 -> 0 MB; at 6 GB of input CPU 4578 -> 3451 s, shuffle 54.71 -> 28.06 GB, spill 0.00 -> 0.00 GB, read 16.94 -> 16.94 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 436 -> 0 MB; with hot keys, at 1 GB of input CPU 912 -> 785 s, shuffle 8.99 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 2.81 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 143 -> 0 MB.

@@ -3,19 +3,23 @@ repeated differently."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PANEL_KEY = ["ID_CONTRACT", "CD_ROLE", "DT_CLOSING"]
 
 
-def _by_key(delivery: DataFrame, key: list[str], others: list[str], count: str, rows: str) -> DataFrame:
-    """Number of rows and the sorted set of different rows per key.  Copies
+def _by_key(old: DataFrame, new: DataFrame, key: list[str], others: list[str]) -> DataFrame:
+    """Numbers of rows (NB_OLD, NB_NEW) and the sorted sets of different rows (_a, _b) per
+    key.  Both deliveries meet in one grouping, so each row is shuffled once.  Copies
     collapse on the map side, so a row repeated very often stays small."""
-    return delivery.groupBy(*key).agg(F.count(F.lit(1)).alias(count),
-                                      F.sort_array(F.collect_set(F.struct(*others))).alias(rows))
+    marked = lambda delivery, is_new: delivery.select(*key, F.lit(is_new).alias("_is_new"), F.struct(*others).alias("_row"))
+    rows = lambda is_new: F.sort_array(F.transform(F.filter("_rows", lambda r: r["_is_new"] == F.lit(is_new)),
+                                                   lambda r: r["_row"]))
+    return (marked(old, False).union(marked(new, True)).groupBy(*key)
+            .agg(F.count_if(~F.col("_is_new")).alias("NB_OLD"), F.count_if("_is_new").alias("NB_NEW"),
+                 F.collect_set(F.struct("_is_new", "_row")).alias("_rows"))
+            .select(*key, "NB_OLD", "NB_NEW", rows(False).alias("_a"), rows(True).alias("_b")))
 
 
 def delivery_diff(old: DataFrame, new: DataFrame, key: list[str] = PANEL_KEY) -> DataFrame:
@@ -29,12 +33,7 @@ def delivery_diff(old: DataFrame, new: DataFrame, key: list[str] = PANEL_KEY) ->
     same columns.
     """
     others = [c for c in old.columns if c not in key]
-    a = _by_key(old, key, others, "_na", "_a")
-    b = _by_key(new, key, others, "_nb", "_b").withColumnsRenamed({k: f"_new_{k}" for k in key})
-    same_key = reduce(lambda x, y: x & y, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in key])
-    both = a.join(b, same_key, "full").select(
-        *[F.coalesce(k, f"_new_{k}").alias(k) for k in key],
-        F.coalesce("_na", F.lit(0)).alias("NB_OLD"), F.coalesce("_nb", F.lit(0)).alias("NB_NEW"), "_a", "_b")
+    both = _by_key(old, new, key, others)
     change = (F.when(F.col("NB_OLD") == 0, "ADDED").when(F.col("NB_NEW") == 0, "REMOVED")
               .when(F.col("_a") != F.col("_b"), "CHANGED").when(F.col("NB_OLD") != F.col("NB_NEW"), "COPIES"))
     values = lambda rows, c: F.sort_array(F.array_distinct(F.transform(rows, lambda r: r[c])))

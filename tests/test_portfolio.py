@@ -81,6 +81,17 @@ def test_delivery_differences(spark):
     assert deliveries.delivery_diff(a, a).count() == 0
 
 
+def test_delivery_differences_shuffle_each_row_once(spark):
+    schema = "ID_CONTRACT string, CD_ROLE string, DT_CLOSING date, amount int"
+    old = [("A", None, D, 1), ("A", "HOLDER", None, 1), (None, None, None, 1), (None, None, None, 2), ("", "", D, 1)]
+    new = [("A", None, D, 2), ("A", "HOLDER", None, 1), (None, None, None, 2), (None, None, None, 1), (None, "", D, 1)]
+    diff = deliveries.delivery_diff(*(spark.createDataFrame(rows, schema) for rows in (old, new)))
+    assert sorted(map(tuple, diff.collect()), key=str) == sorted([
+        ("A", None, D, "CHANGED", ["amount"], 1, 1), ("", "", D, "REMOVED", [], 1, 0), (None, "", D, "ADDED", [], 0, 1)], key=str)
+    planned = diff._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert planned.count("Exchange hashpartitioning") == 1
+
+
 def test_stacked_databases(spark):
     tables = {("east", "t"): [(1, "a"), (1, "a")], ("west", "t"): [(2, None)]}
     read = lambda database, table: spark.createDataFrame(tables[database, table], "n int, s string")
