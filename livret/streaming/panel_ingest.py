@@ -32,18 +32,20 @@ def _publish_batch(target: str, schema: StructType):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.withColumn("DT_CLOSING", F.last_day("DT_CLOSING")).select(*columns)
-        months = [r[0] for r in rows.select("DT_CLOSING").distinct().collect()]
-        if not months:
-            return
-        rows = rows.withColumn(PUBLISHED_COLUMN, F.lit(False))
+        marked = rows.withColumn(PUBLISHED_COLUMN, F.lit(False))
         if path_exists(spark, target):
+            months = [r[0] for r in rows.select("DT_CLOSING").distinct().collect()]
+            if not months:
+                return
             # A write that was stopped may have left a folder without files.
             old = (spark.read.schema(published).parquet(target)
                    .where(F.col("DT_CLOSING").isin(months) & (F.col(BATCH_COLUMN) < batch_id))
                    .select(*columns, F.lit(True).alias(PUBLISHED_COLUMN)))
-            rows = rows.union(old)
+            marked = marked.union(old)
+        elif rows.isEmpty():  # the first load needs no list of its months, which takes a scan
+            return
         # One grouping drops repeats within the batch and rows that are already published.
-        fresh = rows.groupBy(*columns).agg(F.max(PUBLISHED_COLUMN).alias(PUBLISHED_COLUMN)).where(~F.col(PUBLISHED_COLUMN))
+        fresh = marked.groupBy(*columns).agg(F.max(PUBLISHED_COLUMN).alias(PUBLISHED_COLUMN)).where(~F.col(PUBLISHED_COLUMN))
         # Rows of a month come together, or every task would write a small file for each month.
         (fresh.select(*columns, F.lit(batch_id).alias(BATCH_COLUMN)).hint("rebalance", "DT_CLOSING")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

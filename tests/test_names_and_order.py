@@ -5,6 +5,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from livret.functions.text import name_key
 from livret.operators import columns, referentials, reporting, risk_sql
@@ -84,6 +85,23 @@ def test_nothing_ingested_yet(spark, small, tmp_path):
     assert got.count() == 0 and got.columns == schema.names
 
 
+def test_first_load_does_not_list_its_months(spark, small, tmp_path, monkeypatch):
+    panel = spark.read.parquet(f"{small}/risk_panel.parquet").limit(300).localCheckpoint()
+    undated = panel.limit(2).withColumn("DT_CLOSING", F.lit(None).cast("date"))
+    target = str(tmp_path / "target")
+    publish = panel_ingest._publish_batch(target, panel.schema)
+    publish(panel.limit(0), 0)
+    assert panel_ingest.read_ingested(spark, target, panel.schema).count() == 0
+    with monkeypatch.context() as m:
+        m.setattr(type(panel), "collect", lambda df: pytest.fail("scanned for its months"))
+        publish(panel.union(panel).union(undated), 1)
+    publish(panel.limit(0), 2)
+    publish(panel, 3)  # nothing new
+    got = panel_ingest.read_ingested(spark, target, panel.schema)
+    expected = panel.union(undated).withColumn("DT_CLOSING", F.last_day("DT_CLOSING")).distinct()
+    assert got.exceptAll(expected).count() == expected.exceptAll(got).count() == 0
+
+
 def test_a_month_is_ingested_into_one_file(spark, small, tmp_path):
     panel = spark.read.parquet(f"{small}/risk_panel.parquet")
     landing, target = str(tmp_path / "landing"), str(tmp_path / "target")
